@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.plans import quality
+from airmart.plans import pipeline, quality
 from airmart.plans.model import Warehouse
 from airmart.plans.reports import countries, cross, financials, listings, traffic
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
 from airmart.sources.folder import read_prior_dimensions, read_sources
+from airmart.sources.manifest import describe_sources, extract_sources as _extract, folder_manifest
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -91,6 +92,32 @@ def build_fact_country_traffic(spark, folder):
     return warehouse(spark, folder)["fact_world_transport_stats"]
 
 
+# Loads -----------------------------------------------------------------------
+
+
+def extract_sources(spark, folder):
+    """Locate and open all six sources; one row per source with its reader,
+    location and rows read.  A missing or unreadable source raises."""
+    return describe_sources(spark, folder_manifest(folder))
+
+
+def warehouse_load(spark, folder, root=None):
+    """Run the whole batch load into ``root`` (a fresh folder under the
+    session's checkpoint folder by default); rows per written table."""
+    root = root or pipeline.warehouse_root(spark, "warehouse")
+    result = pipeline.run_load(spark, folder_manifest(folder), root, read_prior_dimensions(spark, folder))
+    return result.table_counts(spark)
+
+
+def load_audit(spark, folder, root=None):
+    """Load the six staging tables and report rows read per source and rows
+    written per staging table, counted during the writes."""
+    root = root or pipeline.warehouse_root(spark, "staging")
+    store = pipeline.TableStore(spark, root)
+    raw = _extract(spark, folder_manifest(folder))
+    return pipeline.load_staging(spark, raw, store, "audit").audit(spark)
+
+
 # Cleaning checks ---------------------------------------------------------------
 
 

@@ -56,26 +56,45 @@ class Warehouse:
 
         ``raw`` maps source names (movements, financials, country_traffic,
         aircraft, routes, airports) to raw DataFrames; ``prior`` maps
-        dimension names to their existing rows.
+        dimension names to their existing rows.  Cleaned sources are
+        materialised on first use because staging, dimensions and facts all
+        read them.
         """
-        prior = dict(prior or {})
-        w = cls(spark, {})
         cleaned: dict[str, DataFrame] = {}
 
         def clean(source: str) -> DataFrame:
-            # Cleaned rows feed staging, dimensions and facts: compute once.
             if source not in cleaned:
                 cleaned[source] = materialize(CLEANERS[source](raw[source]))
             return cleaned[source]
 
+        return cls.from_cleaned(spark, clean, [s for s in STAGING_NAMES if s in raw], prior)
+
+    @classmethod
+    def from_cleaned(
+        cls,
+        spark: SparkSession,
+        clean: Callable[[str], DataFrame],
+        sources: list[str],
+        prior: Mapping[str, DataFrame] | None = None,
+    ) -> "Warehouse":
+        """Plan staging, dimensions and facts from cleaned sources.
+
+        ``clean(source)`` returns a source's cleaned rows (for example a
+        staging table already written).  Dimensions are materialised, so a
+        dimension is stored before any fact or report reads it.
+        """
+        prior = dict(prior or {})
+        w = cls(spark, {})
         b: dict[str, Callable[[], DataFrame]] = {}
-        for source, table in STAGING_NAMES.items():
-            if source in raw:
-                b[table] = lambda s=source, t=table: staging_table(clean(s), t)
-        b["dim_date"] = lambda: materialize(dims.build_dim_date(
-            clean("movements"), clean("financials"), clean("country_traffic"), prior.get("dim_date")
-        ))
-        b["dim_airport"] = lambda: materialize(dims.build_dim_airport(clean("movements"), clean("airports"), prior.get("dim_airport")))
+        for source in sources:
+            table = STAGING_NAMES[source]
+            b[table] = lambda s=source, t=table: staging_table(clean(s), t)
+        b["dim_date"] = lambda: materialize(
+            dims.build_dim_date(clean("movements"), clean("financials"), clean("country_traffic"), prior.get("dim_date"))
+        )
+        b["dim_airport"] = lambda: materialize(
+            dims.build_dim_airport(clean("movements"), clean("airports"), prior.get("dim_airport"))
+        )
         b["dim_country"] = lambda: materialize(dims.build_dim_country(clean("country_traffic"), prior.get("dim_country")))
         b["dim_metric"] = lambda: materialize(dims.build_dim_metric(clean("financials"), prior.get("dim_metric")))
         b["dim_aircraft"] = lambda: materialize(dims.build_dim_aircraft(clean("aircraft"), prior.get("dim_aircraft")))
@@ -85,7 +104,6 @@ class Warehouse:
             clean("country_traffic"), w["dim_country"]
         )
         w._builders = b
-        w.cleaned = clean
         return w
 
 

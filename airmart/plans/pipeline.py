@@ -1,0 +1,180 @@
+"""The batch load: sources to staging, dimensions and facts, on disk.
+
+Tables live under a warehouse root, one folder per table.  Every write goes
+to a new version folder (``<root>/<table>/v=<run>``) and only then is the
+table's pointer (``<root>/<table>/_current``) moved to it, so a job that
+fails half-way leaves the previous version in place: an interrupted or
+failed refresh never loses the old facts, and a restart simply runs again.
+
+The order is the one a warehouse needs:
+
+1. every source is located and opened (``extract_sources``) before any
+   write, so a missing source stops the run with nothing written;
+2. the six staging tables are replaced; the rows read and written are
+   counted by ``observe`` during those writes, with no second pass;
+3. the five dimensions are extended (insert-only, over the current version
+   or the prior dimension state) and written;
+4. the three facts are rebuilt from the written staging and dimension
+   tables; a row whose metric or country does not resolve fails the fact's
+   write job, and that table keeps its previous version.
+
+A second run on the same input writes the same content (dimension keys and
+row ids included; only ``load_timestamp`` records the new run).
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from airmart.plans.model import Warehouse
+from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
+from airmart.schemas import DIMENSION_TABLES, FACT_TABLES, TABLE_SCHEMAS
+from airmart.sources.manifest import SourceSpec, extract_sources
+
+
+class TableStore:
+    """Versioned Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _pointer(self, table: str) -> str:
+        return f"{self.root}/{table}/_current"
+
+    def current_version(self, table: str) -> str | None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._pointer(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        row = self.spark.read.text(self._pointer(table)).first()
+        return row[0] if row else None
+
+    def exists(self, table: str) -> bool:
+        return self.current_version(table) is not None
+
+    def read(self, table: str) -> DataFrame:
+        version = self.current_version(table)
+        if version is None:
+            raise KeyError(f"table {table} has no version under {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{table}/{version}")
+
+    def write(self, table: str, df: DataFrame, run_id: str) -> str:
+        """Write a new version, then point the table at it."""
+        version = f"v={run_id}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{version}")
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
+            self._pointer(table)
+        )
+        return version
+
+
+@dataclass
+class LoadResult:
+    """Row counts of one load run."""
+
+    read: dict[str, int]
+    written: dict[str, int]
+
+    def audit(self, spark: SparkSession) -> DataFrame:
+        rows = [("read", f"{s}_raw", n) for s, n in self.read.items()]
+        rows += [("written", t, n) for t, n in self.written.items() if t in STAGING_NAMES.values()]
+        return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint")
+
+    def table_counts(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(list(self.written.items()), "table_name string, row_count bigint")
+
+
+def _read_counting(df: DataFrame, source: str) -> tuple[DataFrame, Observation]:
+    obs = Observation(f"read_{source}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableStore, run_id: str) -> LoadResult:
+    """Clean each source and replace its staging table, counting as it goes.
+
+    Rows read are counted on the raw scan and rows written on the staged
+    rows, by observations attached to the write job itself.
+    """
+    result = LoadResult({}, {})
+    load_ts = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    for source, table in STAGING_NAMES.items():
+        if source not in raw:
+            continue
+        counted, read_obs = _read_counting(raw[source], source)
+        cleaned = CLEANERS[source](counted)
+        staged = staging_table(cleaned, table, load_ts)
+        if source == "airports":
+            # Keep each airport row's list position: later dimension loads
+            # name airports after the first listed row.
+            staged = cleaned.select(*TABLE_SCHEMAS[table].fieldNames(), "list_position")
+        written_obs = Observation(f"written_{table}")
+        store.write(table, staged.observe(written_obs, F.count(F.lit(1)).alias("rows")), run_id)
+        result.read[source] = int(read_obs.get["rows"])
+        result.written[table] = int(written_obs.get["rows"])
+    return result
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    store: TableStore,
+    run_id: str,
+    prior: Mapping[str, DataFrame] | None = None,
+    result: LoadResult | None = None,
+) -> LoadResult:
+    """Extend the dimensions and rebuild the facts from written staging.
+
+    A dimension's existing rows come from its current version, or from
+    ``prior`` on the first run.  Each dimension is written and read back
+    before the facts are built from it.
+    """
+    result = result or LoadResult({}, {})
+    prior = dict(prior or {})
+    existing = {d: store.read(d) if store.exists(d) else prior.get(d) for d in DIMENSION_TABLES}
+
+    def staged(source: str) -> DataFrame:
+        return store.read(STAGING_NAMES[source])
+
+    planned = Warehouse.from_cleaned(spark, staged, [], existing)
+    for dim in DIMENSION_TABLES:
+        obs = Observation(f"written_{dim}")
+        store.write(dim, planned[dim].observe(obs, F.count(F.lit(1)).alias("rows")), run_id)
+        result.written[dim] = int(obs.get["rows"])
+    written = Warehouse.from_tables(spark, {d: store.read(d) for d in DIMENSION_TABLES})
+    facts_from = Warehouse.from_cleaned(spark, staged, [], {})
+    facts_from._built.update({d: written[d] for d in DIMENSION_TABLES})
+    for fact in FACT_TABLES:
+        obs = Observation(f"written_{fact}")
+        store.write(fact, facts_from[fact].observe(obs, F.count(F.lit(1)).alias("rows")), run_id)
+        result.written[fact] = int(obs.get["rows"])
+    return result
+
+
+def run_load(
+    spark: SparkSession,
+    manifest: Mapping[str, SourceSpec],
+    root: str,
+    prior: Mapping[str, DataFrame] | None = None,
+    run_id: str | None = None,
+) -> LoadResult:
+    """The whole batch run: extract, stage, extend dimensions, rebuild facts."""
+    run_id = run_id or uuid.uuid4().hex
+    raw = extract_sources(spark, manifest)
+    store = TableStore(spark, root)
+    result = load_staging(spark, raw, store, run_id)
+    return refresh_warehouse(spark, store, run_id, prior, result)
+
+
+def warehouse_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a warehouse under the session's checkpoint folder."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("no warehouse root given and spark.checkpoint.dir is not set")
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
