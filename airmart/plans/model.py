@@ -76,6 +76,7 @@ class Warehouse:
         clean: Callable[[str], DataFrame],
         sources: list[str],
         prior: Mapping[str, DataFrame] | None = None,
+        materialize_dimensions: bool = True,
     ) -> "Warehouse":
         """Plan staging, dimensions and facts from cleaned sources.
 
@@ -86,18 +87,19 @@ class Warehouse:
         prior = dict(prior or {})
         w = cls(spark, {})
         b: dict[str, Callable[[], DataFrame]] = {}
+        keep = materialize if materialize_dimensions else (lambda df: df)
         for source in sources:
             table = STAGING_NAMES[source]
             b[table] = lambda s=source, t=table: staging_table(clean(s), t)
-        b["dim_date"] = lambda: materialize(
+        b["dim_date"] = lambda: keep(
             dims.build_dim_date(clean("movements"), clean("financials"), clean("country_traffic"), prior.get("dim_date"))
         )
-        b["dim_airport"] = lambda: materialize(
+        b["dim_airport"] = lambda: keep(
             dims.build_dim_airport(clean("movements"), clean("airports"), prior.get("dim_airport"))
         )
-        b["dim_country"] = lambda: materialize(dims.build_dim_country(clean("country_traffic"), prior.get("dim_country")))
-        b["dim_metric"] = lambda: materialize(dims.build_dim_metric(clean("financials"), prior.get("dim_metric")))
-        b["dim_aircraft"] = lambda: materialize(dims.build_dim_aircraft(clean("aircraft"), prior.get("dim_aircraft")))
+        b["dim_country"] = lambda: keep(dims.build_dim_country(clean("country_traffic"), prior.get("dim_country")))
+        b["dim_metric"] = lambda: keep(dims.build_dim_metric(clean("financials"), prior.get("dim_metric")))
+        b["dim_aircraft"] = lambda: keep(dims.build_dim_aircraft(clean("aircraft"), prior.get("dim_aircraft")))
         b["fact_passenger_movements"] = lambda: facts.build_fact_movements(clean("movements"), w["dim_airport"])
         b["fact_airline_financials"] = lambda: facts.build_fact_financials(clean("financials"), w["dim_metric"])
         b["fact_world_transport_stats"] = lambda: facts.build_fact_country_traffic(

@@ -25,6 +25,7 @@ row ids included; only ``load_timestamp`` records the new run).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -44,11 +45,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, str | None] = {}
 
     def _pointer(self, table: str) -> str:
         return f"{self.root}/{table}/_current"
 
     def current_version(self, table: str) -> str | None:
+        if table not in self._versions:
+            self._versions[table] = self._read_pointer(table)
+        return self._versions[table]
+
+    def _read_pointer(self, table: str) -> str | None:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self._pointer(table))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,6 +80,7 @@ class TableStore:
         self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
             self._pointer(table)
         )
+        self._versions[table] = version
         return version
 
 
@@ -105,9 +113,8 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
     """
     result = LoadResult({}, {})
     load_ts = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-    for source, table in STAGING_NAMES.items():
-        if source not in raw:
-            continue
+
+    def stage(source: str, table: str) -> None:
         counted, read_obs = _read_counting(raw[source], source)
         cleaned = CLEANERS[source](counted)
         staged = staging_table(cleaned, table, load_ts)
@@ -119,6 +126,11 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
         store.write(table, staged.observe(written_obs, F.count(F.lit(1)).alias("rows")), run_id)
         result.read[source] = int(read_obs.get["rows"])
         result.written[table] = int(written_obs.get["rows"])
+
+    # The six sources are independent: their jobs run side by side.
+    _in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw])
+    result.read = {s: result.read[s] for s in STAGING_NAMES if s in result.read}
+    result.written = {t: result.written[t] for t in STAGING_NAMES.values() if t in result.written}
     return result
 
 
@@ -142,21 +154,35 @@ def refresh_warehouse(
     def staged(source: str) -> DataFrame:
         return store.read(STAGING_NAMES[source])
 
-    planned = Warehouse.from_cleaned(spark, staged, [], existing)
-    for dim in DIMENSION_TABLES:
-        obs = Observation(f"written_{dim}")
-        store.write(dim, planned[dim].observe(obs, F.count(F.lit(1)).alias("rows")), run_id)
-        result.written[dim] = int(obs.get["rows"])
-    written = Warehouse.from_tables(spark, {d: store.read(d) for d in DIMENSION_TABLES})
+    for source in STAGING_NAMES:
+        store.current_version(STAGING_NAMES[source])
+    planned = Warehouse.from_cleaned(spark, staged, [], existing, materialize_dimensions=False)
+    counts: dict[str, int] = {}
+
+    def write(table: str, df: DataFrame) -> None:
+        obs = Observation(f"written_{table}")
+        store.write(table, df.observe(obs, F.count(F.lit(1)).alias("rows")), run_id)
+        counts[table] = int(obs.get["rows"])
+
+    # Dimensions are independent of each other; facts read the written ones.
+    _in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in DIMENSION_TABLES])
     facts_from = Warehouse.from_cleaned(spark, staged, [], {})
-    facts_from._built.update({d: written[d] for d in DIMENSION_TABLES})
-    for fact in FACT_TABLES:
-        obs = Observation(f"written_{fact}")
-        store.write(fact, facts_from[fact].observe(obs, F.count(F.lit(1)).alias("rows")), run_id)
-        result.written[fact] = int(obs.get["rows"])
+    facts_from._built.update({d: store.read(d) for d in DIMENSION_TABLES})
+    _in_parallel([(lambda f=f: write(f, facts_from[f]), ()) for f in FACT_TABLES])
+    for table in DIMENSION_TABLES + FACT_TABLES:
+        result.written[table] = counts[table]
     return result
 
 
+def _in_parallel(calls) -> None:
+    """Run independent Spark jobs from a few driver threads; re-raise the
+    first failure after all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, min(6, len(calls)))) as pool:
+        futures = [pool.submit(fn, *args) for fn, args in calls]
+    for fut in futures:
+        fut.result()
+
+
 def run_load(
     spark: SparkSession,
     manifest: Mapping[str, SourceSpec],

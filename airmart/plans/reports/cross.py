@@ -13,11 +13,10 @@ from airmart.plans.reports.common import ratio, same_name, scalar
 from airmart.plans.reports.countries import HOME
 from airmart.plans.reports.financials import _rows as financial_rows
 
-P = F.col("passengers")
 
 
 def _yearly_traffic(w) -> DataFrame:
-    per_date = w["fact_passenger_movements"].groupBy("date_key").agg(F.sum(P).alias("p"))
+    per_date = w["fact_passenger_movements"].groupBy("date_key").agg(F.sum(F.col("passengers")).alias("p"))
     return per_date.join(w["dim_date"].select("date_key", "year"), "date_key").groupBy("year").agg(
         F.sum("p").cast("bigint").alias("total_passengers")
     )

@@ -23,7 +23,6 @@ from airmart.plans.reports.common import (
     sum_or_zero,
 )
 
-V = F.col("value")
 MONEY_SUM = "decimal(30,2)"
 
 
@@ -55,8 +54,8 @@ def _revenue_and_loss(rows: DataFrame, revenue: str, loss: str) -> DataFrame:
     return (
         rows.groupBy("year")
         .agg(
-            sum_or_zero(_is("Revenue"), V).cast(MONEY_SUM).alias(revenue),
-            sum_or_zero(_is("Operating Loss"), V).cast(MONEY_SUM).alias(loss),
+            sum_or_zero(_is("Revenue"), F.col("value")).cast(MONEY_SUM).alias(revenue),
+            sum_or_zero(_is("Operating Loss"), F.col("value")).cast(MONEY_SUM).alias(loss),
         )
         .orderBy("year")
     )
@@ -106,7 +105,7 @@ def financial_totals_in_currency(w, currency: str = "USD") -> DataFrame:
         _rows(w, with_date=False)
         .where((F.col("metric_category") == "Financial") & (F.col("currency") == currency))
         .groupBy("metric_name")
-        .agg(F.sum(V).cast(MONEY_SUM).alias("total_usd_value"))
+        .agg(F.sum(F.col("value")).cast(MONEY_SUM).alias("total_usd_value"))
         .orderBy("metric_name")
     )
 
@@ -130,7 +129,7 @@ def revenue_per_passenger(w, year: int = 2023, currency: str = "LKR") -> DataFra
     currency (head counts carry a currency tag too)."""
     rows = _year_currency(w, year, currency)
     return rows.agg(
-        ratio(F.sum(F.when(_is("Revenue"), V)), F.sum(F.when(_is("Passengers"), V))).alias("lkr_revenue_per_passenger")
+        ratio(F.sum(F.when(_is("Revenue"), F.col("value"))), F.sum(F.when(_is("Passengers"), F.col("value")))).alias("lkr_revenue_per_passenger")
     )
 
 
@@ -141,7 +140,7 @@ def revenue_per_passenger_strict(w, year: int = 2023, currency: str = "LKR") ->
 
     def single(metric: str) -> Column:
         n = F.count(F.when(_is(metric), F.lit(1)))
-        only = F.max(F.when(_is(metric), V))
+        only = F.max(F.when(_is(metric), F.col("value")))
         return F.when(n > 1, F.raise_error(F.lit(f"more than one {metric} figure for the year"))).otherwise(only)
 
     return rows.agg(ratio(single("Revenue"), single("Passengers")).alias("lkr_revenue_per_passenger"))
@@ -160,7 +159,7 @@ def employee_trend(w) -> DataFrame:
 def average_load_factor(w, years: int = 5) -> DataFrame:
     """Mean passenger load factor over the calendar's most recent years."""
     rows = _rows(w).where(_is("Passenger Load Factor") & (F.col("year") > latest_calendar_year(w) - years))
-    return rows.agg(F.avg(V).cast("double").alias("average_load_factor"))
+    return rows.agg(F.avg(F.col("value")).cast("double").alias("average_load_factor"))
 
 
 def cargo_revenue_share(w) -> DataFrame:
@@ -169,8 +168,8 @@ def cargo_revenue_share(w) -> DataFrame:
         _rows(w)
         .groupBy("year")
         .agg(
-            sum_or_zero(_is("Revenue"), V).cast(MONEY_SUM).alias("passenger_revenue"),
-            sum_or_zero(_is("Cargo Revenue"), V).cast(MONEY_SUM).alias("cargo_revenue"),
+            sum_or_zero(_is("Revenue"), F.col("value")).cast(MONEY_SUM).alias("passenger_revenue"),
+            sum_or_zero(_is("Cargo Revenue"), F.col("value")).cast(MONEY_SUM).alias("cargo_revenue"),
         )
         .where(F.col("passenger_revenue") > 0)
         .select(
@@ -190,7 +189,7 @@ def worst_loss_year(w) -> DataFrame:
     return (
         _rows(w)
         .where(_is("Operating Loss"))
-        .orderBy(V.asc(), F.col("year").asc())
+        .orderBy(F.col("value").asc(), F.col("year").asc())
         .limit(1)
         .select("year", F.col("value").alias("operating_loss"))
     )

@@ -21,8 +21,6 @@ from airmart.plans.reports.common import (
     scalar,
 )
 
-P = F.col("passengers")
-M = F.col("aircraft_movements")
 
 
 def _facts(w) -> DataFrame:
@@ -37,7 +35,7 @@ def _per_date(w, facts: DataFrame | None = None, *extra_keys: str) -> DataFrame:
     """Fact sums per date (and extra keys), joined to the calendar."""
     facts = _facts(w) if facts is None else facts
     sums = facts.groupBy("date_key", *extra_keys).agg(
-        F.sum(P).alias("passengers"), F.sum(M).alias("aircraft_movements"), F.count(F.lit(1)).alias("rows")
+        F.sum(F.col("passengers")).alias("passengers"), F.sum(F.col("aircraft_movements")).alias("aircraft_movements"), F.count(F.lit(1)).alias("rows")
     )
     return sums.join(w["dim_date"], "date_key")
 
@@ -46,7 +44,7 @@ def _per_airport(w, facts: DataFrame | None = None) -> DataFrame:
     """Fact sums per airport member (rows with no airport drop out)."""
     facts = _facts(w) if facts is None else facts
     sums = facts.where(F.col("airport_key").isNotNull()).groupBy("airport_key").agg(
-        F.sum(P).alias("total_passengers"), F.sum(M).alias("total_movements")
+        F.sum(F.col("passengers")).alias("total_passengers"), F.sum(F.col("aircraft_movements")).alias("total_movements")
     )
     return sums.join(w["dim_airport"], "airport_key")
 
@@ -66,7 +64,7 @@ def quarterly_traffic(w) -> DataFrame:
     return (
         _per_date(w)
         .groupBy("year", "quarter")
-        .agg(F.sum(P).cast("bigint").alias("total_passengers"))
+        .agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"))
         .orderBy("year", "quarter")
     )
 
@@ -78,7 +76,7 @@ def monthly_traffic(w, airport: str = "QZH", year: int = 2023) -> DataFrame:
         _per_date(w, facts)
         .where(F.col("year") == year)
         .groupBy("year", F.col("month").alias("month_number"), "month_name")
-        .agg(F.sum(P).cast("bigint").alias("total_passengers"))
+        .agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"))
         .orderBy("month_number")
     )
 
@@ -89,7 +87,7 @@ def busiest_months(w, airport: str = "QZH", n: int = 3) -> DataFrame:
     return (
         _per_date(w, facts)
         .groupBy("year", "month", "month_name")
-        .agg(F.sum(P).cast("bigint").alias("total_passengers"))
+        .agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"))
         .orderBy(F.col("total_passengers").desc_nulls_last(), "year", "month_name")
         .limit(n)
         .select("year", "month_name", "total_passengers")
@@ -109,7 +107,7 @@ def airport_market_share(w) -> DataFrame:
 
 def passengers_per_movement(w) -> DataFrame:
     """Passengers per aircraft movement at each airport (rows with movements)."""
-    facts = _facts(w).where(M > 0)
+    facts = _facts(w).where(F.col("aircraft_movements") > 0)
     return (
         _per_airport(w, facts)
         .select(
@@ -133,7 +131,7 @@ def _yearly_with_previous(yearly: DataFrame, default: Column | None = None) -> D
 def airport_yoy_growth(w, airport: str = "QZH") -> DataFrame:
     """Growth on the previous year that has data, at one airport."""
     facts = _facts(w).join(_airport_keys(w, airport).select("airport_key"), "airport_key", "left_semi")
-    yearly = _per_date(w, facts).groupBy("year").agg(F.sum(P).cast("bigint").alias("total_passengers"))
+    yearly = _per_date(w, facts).groupBy("year").agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"))
     return (
         _yearly_with_previous(yearly)
         .where(F.col("previous_year_passengers") > 0)
@@ -167,7 +165,7 @@ def low_traffic_airports(w, year: int = 2023, quarter: int = 1, threshold: int =
 def yearly_traffic(w) -> DataFrame:
     """Passengers per year, all traffic rows."""
     return (
-        _per_date(w).groupBy("year").agg(F.sum(P).cast("bigint").alias("total_passengers")).orderBy("year")
+        _per_date(w).groupBy("year").agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers")).orderBy("year")
     )
 
 
@@ -199,7 +197,7 @@ def latest_year_monthly_traffic(w, airport: str = "QZH") -> DataFrame:
         _per_date(w, facts)
         .where(F.col("year") == latest_calendar_year(w))
         .groupBy("month", "month_name")
-        .agg(F.sum(P).cast("bigint").alias("monthly_passengers"))
+        .agg(F.sum(F.col("passengers")).cast("bigint").alias("monthly_passengers"))
         .orderBy("month")
         .select("month_name", "monthly_passengers")
     )
@@ -208,7 +206,7 @@ def latest_year_monthly_traffic(w, airport: str = "QZH") -> DataFrame:
 def national_yoy_growth(w) -> DataFrame:
     """Growth of all traffic on the previous year present; every year listed,
     the first with a previous total of 0 and no growth."""
-    yearly = _per_date(w).groupBy("year").agg(F.sum(P).cast("bigint").alias("total_passengers"))
+    yearly = _per_date(w).groupBy("year").agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"))
     return (
         _yearly_with_previous(yearly, default=F.lit(0))
         .select(
@@ -228,7 +226,7 @@ def national_yoy_growth(w) -> DataFrame:
 
 def passengers_per_flight_by_name(w) -> DataFrame:
     """Passengers per movement per airport name, rounded to a whole number."""
-    facts = _facts(w).where(M > 0)
+    facts = _facts(w).where(F.col("aircraft_movements") > 0)
     return (
         _by_airport_name(w, facts)
         .select(
@@ -247,7 +245,7 @@ def _day_type() -> Column:
 
 def weekend_split(w) -> DataFrame:
     """Passengers on weekend dates against weekday dates."""
-    return _per_date(w).groupBy(_day_type()).agg(F.sum(P).cast("bigint").alias("total_passengers"))
+    return _per_date(w).groupBy(_day_type()).agg(F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"))
 
 
 def weekend_split_by_airport(w) -> DataFrame:
@@ -257,8 +255,8 @@ def weekend_split_by_airport(w) -> DataFrame:
         per_date.join(w["dim_airport"].select("airport_key", "iata_code"), "airport_key")
         .groupBy(F.col("iata_code").alias("airport"), _day_type())
         .agg(
-            F.sum(P).cast("bigint").alias("total_passengers"),
-            F.sum(M).cast("bigint").alias("total_movements"),
+            F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"),
+            F.sum(F.col("aircraft_movements")).cast("bigint").alias("total_movements"),
         )
         .orderBy(F.col("airport").asc(), F.col("total_passengers").desc_nulls_last(), "day_type")
     )
@@ -296,8 +294,8 @@ def _hub_yearly(w, airport: str) -> DataFrame:
     per = _per_date(w, facts, "airport_key").join(w["dim_airport"].select("airport_key", "iata_code"), "airport_key")
     is_hub = same_code("iata_code", airport)
     return per.groupBy("year").agg(
-        F.sum(P).cast("bigint").alias("total_passengers"),
-        F.sum(F.when(is_hub, P).otherwise(F.lit(0))).cast("bigint").alias("hub_passengers"),
+        F.sum(F.col("passengers")).cast("bigint").alias("total_passengers"),
+        F.sum(F.when(is_hub, F.col("passengers")).otherwise(F.lit(0))).cast("bigint").alias("hub_passengers"),
     )
 
 
@@ -336,7 +334,7 @@ def approx_top_airports(w, n: int = 10) -> DataFrame:
         _facts(w)
         .where(F.col("airport_key").isNotNull())
         .groupBy("airport_key")
-        .agg(F.sum(P).alias("estimated_passengers"))
+        .agg(F.sum(F.col("passengers")).alias("estimated_passengers"))
         .where(F.col("estimated_passengers").isNotNull())
     )
     top = totals.orderBy(F.col("estimated_passengers").desc(), "airport_key").limit(n)

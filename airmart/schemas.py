@@ -10,11 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S = T.StringType()
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "decimal(20,2)": T.DecimalType(20, 2),
+}
 
 
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A StructType from ``"name type, name type, ..."`` (the types above)."""
+    fields = []
+    for part in spec.replace("decimal(20,2)", "decimal(20;2)").split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ.replace(";", ",")], True))
+    return T.StructType(fields)
 
 
 # Sheet columns of each raw source, in file order; all strings.
