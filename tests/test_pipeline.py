@@ -1,0 +1,70 @@
+"""The batch load: reruns, failures and missing sources."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from airmart.plans import pipeline
+from airmart.schemas import ALL_TABLES
+from airmart.sources.folder import read_prior_dimensions
+from airmart.sources.manifest import SourceError, SourceSpec, folder_manifest
+
+
+def _content(store, table):
+    return store.read(table).drop("load_timestamp")
+
+
+def test_rerun_changes_nothing(spark, sf_small, scratch):
+    root = f"{scratch}/wh"
+    prior = read_prior_dimensions(spark, sf_small)
+    first = pipeline.run_load(spark, folder_manifest(sf_small), root, prior)
+    before = {t: _content(pipeline.TableStore(spark, root), t).collect() for t in ALL_TABLES}
+    second = pipeline.run_load(spark, folder_manifest(sf_small), root, prior)
+    store = pipeline.TableStore(spark, root)
+    assert first.written == second.written
+    for t in ALL_TABLES:
+        assert sorted(map(tuple, _content(store, t).collect()), key=str) == sorted(map(tuple, before[t]), key=str), t
+
+
+def test_failed_fact_refresh_keeps_old_facts(spark, sf_small, scratch):
+    root = f"{scratch}/wh"
+    prior = read_prior_dimensions(spark, sf_small)
+    pipeline.run_load(spark, folder_manifest(sf_small), root, prior)
+    store = pipeline.TableStore(spark, root)
+    old_facts = sorted(map(tuple, store.read("fact_world_transport_stats").collect()))
+    old_keys = sorted(map(tuple, store.read("dim_country").collect()), key=str)
+
+    # A made-up delivery: a new code under an existing country's name cannot
+    # become a member (names are unique), so its fact row cannot resolve.
+    raw = spark.read.parquet(os.path.join(sf_small, "country_traffic_raw.parquet"))
+    bad = raw.unionByName(spark.createDataFrame([("2020", "Tavaria", "ZZQ", "5")], raw.schema))
+    bad_path = f"{scratch}/bad_country.parquet"
+    bad.write.parquet(bad_path)
+    manifest = dict(folder_manifest(sf_small))
+    manifest["country_traffic"] = SourceSpec(bad_path)
+    with pytest.raises(Exception):
+        pipeline.run_load(spark, manifest, root, prior)
+    after = pipeline.TableStore(spark, root)
+    assert sorted(map(tuple, after.read("fact_world_transport_stats").collect())) == old_facts
+    assert sorted(map(tuple, after.read("dim_country").collect()), key=str) == old_keys
+
+
+def test_missing_source_stops_before_any_write(spark, sf_small, scratch):
+    root = f"{scratch}/wh"
+    manifest = dict(folder_manifest(sf_small))
+    manifest["routes"] = SourceSpec(f"{scratch}/nowhere/routes_raw.parquet")
+    with pytest.raises(SourceError):
+        pipeline.run_load(spark, manifest, root)
+    assert not os.path.exists(root)
+
+
+def test_audit_counts_match_sources(spark, sf_small, scratch):
+    from airmart.jobs import load_audit
+
+    rows = {(r.stage, r.table_name): r.row_count for r in load_audit(spark, sf_small, f"{scratch}/stage").collect()}
+    assert len(rows) == 12
+    raw_count = spark.read.parquet(os.path.join(sf_small, "movements_raw.parquet")).count()
+    assert rows[("read", "movements_raw")] == raw_count
+    assert rows[("written", "stg_movements")] <= raw_count
