@@ -10,9 +10,9 @@ The rules, applied to the value stripped of outer white space:
 * what remains must be a signed decimal number; it is rounded half up to
   DECIMAL(20,2).  Otherwise value and currency are both NULL.
 
-``keep_decimal_point=False`` also deletes every ``.``, which is how the
-original loader behaved (``'USD 1,234.50'`` became 123450); it is kept for
-comparison with figures produced that way.
+``keep_decimal_point=False`` also deletes every ``.`` (``'USD 1,234.50'``
+becomes 123450), the rule some older figures were loaded with; it is kept so
+such figures can be reproduced and compared.
 """
 
 from __future__ import annotations

@@ -6,16 +6,19 @@ first pattern of ``PERIOD_FORMATS`` that consumes the whole text, stripped of
 outer white space, as a real calendar date.  Month names are English in any
 case, and forms without a day mean the first of the month.
 
-Each pattern is matched by an anchored regular expression over the text's
-shape; the captured year, month and day are then checked against the
-proleptic Gregorian calendar with plain arithmetic.  This gives the same
-answers as trying date parsers one after another, without a failed parse
-per pattern and row.
+The text is first rewritten to a canonical ``kind:year-month-day`` string by
+the first anchored regular expression that matches its layout (one CASE,
+one ``regexp_replace``), and the canonical string is then read by a single
+date parse.  The kind says how: ``N`` numeric month, ``A`` month-first that
+may fall back to day-first, ``S`` short month name, ``F`` short or full
+month name.  Only texts that name impossible dates make the parser fail and
+fall back, so the cost per row is one match and one parse, and the whole
+expression stays small enough for whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmart.functions.text import WHITE_SPACE_CLASS, _col
@@ -37,80 +40,70 @@ PERIOD_FORMATS = (
     "yyyyMMdd",
 )
 
-# English month names, short and full, as the MMM and MMMM patterns read them.
-SHORT_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-FULL_MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
-
-_Y = r"([0-9]{4})"
-_M1 = r"([0-9]{1,2})"
-_M2 = r"([0-9]{2})"
-_NAME = r"([A-Za-z]+)"
-
-# (regex, group of year, group of month, group of day or None, month kind)
-# month kind: "num", "short" (MMM) or "short_or_full" (MMM then MMMM).
-_SHAPES = (
-    (rf"^{_Y}-{_M1}-{_M1}$", 1, 2, 3, "num"),
-    (rf"^{_Y}-{_M2}-{_M2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", 1, 2, 3, "num"),
-    (rf"^{_Y}/{_M1}/{_M1}$", 1, 2, 3, "num"),
-    (rf"^{_Y}-{_M1}$", 1, 2, None, "num"),
-    (rf"^{_Y}/{_M1}$", 1, 2, None, "num"),
-    (rf"^{_M1}/{_M1}/{_Y}$", 3, 1, 2, "num"),
-    (rf"^{_M1}/{_M1}/{_Y}$", 3, 2, 1, "num"),
-    (rf"^{_M1}/{_Y}$", 2, 1, None, "num"),
-    (rf"^{_NAME} {_Y}$", 2, 1, None, "short_or_full"),
-    (rf"^{_NAME}-{_Y}$", 2, 1, None, "short"),
-    (rf"^{_M1}-{_NAME}-{_Y}$", 3, 2, 1, "short"),
-    (rf"^{_Y}{_M2}{_M2}$", 1, 2, 3, "num"),
+_WS = WHITE_SPACE_CLASS
+_Y = "([0-9]{4})"
+_N = "([0-9]{1,2})"
+_NN = "([0-9]{2})"
+_NAME = "([A-Za-z]{3,9})"
+_SHORT = "([A-Za-z]{3})"
+
+# (layout, canonical rewrite) in pattern order; M/d/yyyy and d/M/yyyy share
+# one layout (kind A), and MMM yyyy / MMMM yyyy share one (kind F).
+_LAYOUTS = (
+    (f"{_Y}-{_N}-{_N}", "N:$1-$2-$3"),
+    (f"{_Y}-{_NN}-{_NN} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", "N:$1-$2-$3"),
+    (f"{_Y}/{_N}/{_N}", "N:$1-$2-$3"),
+    (f"{_Y}-{_N}", "N:$1-$2-1"),
+    (f"{_Y}/{_N}", "N:$1-$2-1"),
+    (f"{_N}/{_N}/{_Y}", "A:$3-$1-$2"),
+    (f"{_N}/{_Y}", "N:$2-$1-1"),
+    (f"{_NAME} {_Y}", "F:$2-$1-1"),
+    (f"{_SHORT}-{_Y}", "S:$2-$1-1"),
+    (f"{_N}-{_SHORT}-{_Y}", "S:$3-$2-$1"),
+    (f"{_Y}{_NN}{_NN}", "N:$1-$2-$3"),
 )
 
 
-def _month_number(name: Column, kind: str) -> Column:
-    numbers = {n: i + 1 for i, n in enumerate(SHORT_MONTHS)}
-    if kind != "short":
-        numbers.update({n: i + 1 for i, n in enumerate(FULL_MONTHS)})
-    pairs = []
-    for n, m in numbers.items():
-        pairs += [F.lit(n), F.lit(m)]
-    return F.try_element_at(F.create_map(*pairs), F.lower(name))
+def canonical_period(c: Column | str) -> Column:
+    """``kind:yyyy-M-d`` for a period whose layout is accepted, else NULL."""
+    text = _col(c)
+    out = None
+    for layout, rewrite in _LAYOUTS:
+        regex = f"^{_WS}*{layout}{_WS}*$"
+        branch = F.regexp_replace(text, regex, rewrite)
+        out = (F.when if out is None else out.when)(text.rlike(regex), branch)
+    return out
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Days in a month of the proleptic Gregorian calendar."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+def _date_of_canonical(canon: Column) -> Column:
+    kind = F.substring(canon, 1, 1)
+    body = F.substring(canon, 3, 64)
     return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
+        F.when(kind == "N", F.try_to_date(body, "yyyy-M-d"))
+        .when(kind == "A", F.coalesce(F.try_to_date(body, "yyyy-M-d"), F.try_to_date(body, "yyyy-d-M")))
+        .when(kind == "S", F.try_to_date(body, "yyyy-MMM-d"))
+        .when(kind == "F", F.coalesce(F.try_to_date(body, "yyyy-MMM-d"), F.try_to_date(body, "yyyy-MMMM-d")))
     )
 
 
-def valid_date_key(year: Column, month: Column, day: Column) -> Column:
-    """``yyyyMMdd`` when (year, month, day) is a real date, else NULL."""
-    ok = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
-    return F.when(ok, year * 10000 + month * 100 + day)
+def _key_of_date(d: Column) -> Column:
+    return F.date_format(d, "yyyyMMdd").try_cast("int")
 
 
 def parse_period(c: Column | str) -> Column:
     """The ``yyyyMMdd`` integer date key of a period, or NULL."""
-    text = _col(c)
-    attempts = []
-    for shape, gy, gm, gd, kind in _SHAPES:
-        # Outer white space is allowed around every shape.
-        regex = f"^{WHITE_SPACE_CLASS}*" + shape[1:-1] + f"{WHITE_SPACE_CLASS}*$"
-        year = F.regexp_extract(text, regex, gy).try_cast("int")
-        if kind == "num":
-            month = F.regexp_extract(text, regex, gm).try_cast("int")
-        else:
-            month = _month_number(F.regexp_extract(text, regex, gm), kind)
-        day = F.regexp_extract(text, regex, gd).try_cast("int") if gd else F.lit(1)
-        attempts.append(F.when(text.rlike(regex), valid_date_key(year, month, day)))
-    return F.coalesce(*attempts).try_cast("int")
+    return _key_of_date(_date_of_canonical(canonical_period(c)))
+
+
+def with_period_key(df: DataFrame, period: str, out: str = "date_key") -> DataFrame:
+    """``df`` plus ``out``, the date key of column ``period``, with the
+    canonical text computed once per row."""
+    staged = df.select("*", canonical_period(F.col(period)).alias("_period_canonical"))
+    return staged.withColumn(out, _key_of_date(_date_of_canonical(F.col("_period_canonical")))).drop(
+        "_period_canonical"
+    )
 
 
 def parse_period_date(c: Column | str) -> Column:
     """The date a period names, or NULL."""
-    key = parse_period(c)
-    return F.when(key.isNotNull(), F.make_date(F.floor(key / 10000).cast("int"), F.floor(key / 100) % 100, key % 100))
+    return _date_of_canonical(canonical_period(c))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from airmart.functions.money import parse_money
 from airmart.functions.numbers import COUNT_JUNK, PASSENGER_JUNK, parse_marked_year, parse_whole_number
-from airmart.functions.periods import parse_period
+from airmart.functions.periods import with_period_key
 from airmart.functions.text import clean_text, null_if_blank, strip_ws
 from airmart.operators.dedup import distinct_rows, first_per_group
 from airmart.operators.keys import source_row_ids
@@ -47,8 +47,8 @@ def _distinct_raw(raw: DataFrame, source: str) -> DataFrame:
 
 def clean_movements(raw: DataFrame) -> DataFrame:
     """Traffic rows: one per distinct raw record whose period can be read."""
-    rows = _distinct_raw(raw, "movements").select(
-        parse_period("period").alias("date_key"),
+    rows = with_period_key(_distinct_raw(raw, "movements"), "period").select(
+        "date_key",
         clean_text("airport_iata").alias("airport_iata"),
         parse_whole_number(clean_text("passengers"), PASSENGER_JUNK, "bigint").alias("passengers"),
         parse_whole_number(clean_text("aircraft_movements"), COUNT_JUNK, "int").alias("aircraft_movements"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airmart.functions.numbers import COUNT_JUNK, PASSENGER_JUNK, parse_whole_number
-from airmart.functions.periods import parse_period
+from airmart.functions.periods import with_period_key
 from airmart.functions.text import clean_text
 from airmart.schemas import RAW_SCHEMAS, SHEET_COLUMNS
 
@@ -34,8 +34,8 @@ BATCH_ROW_BITS = 42
 
 def clean_movement_rows(raw: DataFrame) -> DataFrame:
     """Typed staging columns of raw traffic rows (no de-duplication)."""
-    return raw.select(
-        parse_period("period").alias("date_key"),
+    return with_period_key(raw, "period").select(
+        "date_key",
         clean_text("airport_iata").alias("airport_iata"),
         parse_whole_number(clean_text("passengers"), PASSENGER_JUNK, "bigint").alias("passengers"),
         parse_whole_number(clean_text("aircraft_movements"), COUNT_JUNK, "int").alias("aircraft_movements"),
