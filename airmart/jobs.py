@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.plans import pipeline, quality
+from airmart.plans import loader, quality
 from airmart.plans.model import Warehouse
 from airmart.plans.reports import countries, cross, financials, listings, traffic
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
@@ -20,9 +20,15 @@ from airmart.sources.folder import read_prior_dimensions, read_sources
 from airmart.sources.manifest import describe_sources, extract_sources as _extract, folder_manifest
 
 
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse planned from the folder's sources and prior dimensions."""
-    return Warehouse.from_sources(spark, read_sources(spark, folder), read_prior_dimensions(spark, folder))
+def warehouse(spark: SparkSession, folder: str, strict_facts: bool = False) -> Warehouse:
+    """The warehouse planned from the folder's sources and prior dimensions.
+
+    Reports read fact rows that resolve their dimensions; the fact jobs
+    below plan with ``strict_facts`` and fail on a row that does not.
+    """
+    return Warehouse.from_sources(
+        spark, read_sources(spark, folder), read_prior_dimensions(spark, folder), strict_facts=strict_facts
+    )
 
 
 def _staging(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -81,15 +87,15 @@ def build_dim_aircraft(spark, folder):
 
 
 def build_fact_movements(spark, folder):
-    return warehouse(spark, folder)["fact_passenger_movements"]
+    return warehouse(spark, folder, strict_facts=True)["fact_passenger_movements"]
 
 
 def build_fact_financials(spark, folder):
-    return warehouse(spark, folder)["fact_airline_financials"]
+    return warehouse(spark, folder, strict_facts=True)["fact_airline_financials"]
 
 
 def build_fact_country_traffic(spark, folder):
-    return warehouse(spark, folder)["fact_world_transport_stats"]
+    return warehouse(spark, folder, strict_facts=True)["fact_world_transport_stats"]
 
 
 # Loads -----------------------------------------------------------------------
@@ -104,18 +110,18 @@ def extract_sources(spark, folder):
 def warehouse_load(spark, folder, root=None):
     """Run the whole batch load into ``root`` (a fresh folder under the
     session's checkpoint folder by default); rows per written table."""
-    root = root or pipeline.warehouse_root(spark, "warehouse")
-    result = pipeline.run_load(spark, folder_manifest(folder), root, read_prior_dimensions(spark, folder))
+    root = root or loader.warehouse_root(spark, "warehouse")
+    result = loader.run_load(spark, folder_manifest(folder), root, read_prior_dimensions(spark, folder))
     return result.table_counts(spark)
 
 
 def load_audit(spark, folder, root=None):
     """Load the six staging tables and report rows read per source and rows
     written per staging table, counted during the writes."""
-    root = root or pipeline.warehouse_root(spark, "staging")
-    store = pipeline.TableStore(spark, root)
+    root = root or loader.warehouse_root(spark, "staging")
+    store = loader.TableStore(spark, root)
     raw = _extract(spark, folder_manifest(folder))
-    return pipeline.load_staging(spark, raw, store, "audit").audit(spark)
+    return loader.load_staging(spark, raw, store, "audit").audit(spark)
 
 
 # Cleaning checks ---------------------------------------------------------------

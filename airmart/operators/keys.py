@@ -102,7 +102,7 @@ def source_row_ids(df: DataFrame, file_col: str, row_col: str, id_col: str) -> D
         row.between(0, 2**ROW_BITS - 1), row
     ).otherwise(F.raise_error(F.lit(f"{row_col} outside [0, 2^{ROW_BITS}) cannot form a row id")))
     return (
-        df.join(numbered, F.col(file_col).eqNullSafe(F.col("_file")), "left")
+        df.join(numbered, F.col(file_col) == F.col("_file"), "left")
         .withColumn(id_col, F.shiftleft(F.col("_file_no"), ROW_BITS) + checked.cast("bigint"))
         .drop("_file", "_file_no")
     )

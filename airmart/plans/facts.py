@@ -7,8 +7,11 @@ measured size is under the broadcast threshold and keeps a shuffle join
 otherwise (with skew splitting for a hot airport).
 
 A movement without an airport keeps a NULL ``airport_key``.  Financial and
-country rows must resolve their metric and country: a row that does not
-fails the job, so nothing is written and the previous fact stays.
+country rows must resolve their metric and country: with ``strict`` (the
+fact jobs and the load) a row that does not fails the job, so nothing is
+written and the previous fact stays; without it (reports planned straight
+from raw sources) such rows are left out, as the reports' inner joins to
+the dimension would leave them out anyway.
 """
 
 from __future__ import annotations
@@ -30,24 +33,35 @@ def build_fact_movements(movements: DataFrame, dim_airport: DataFrame) -> DataFr
     )
 
 
-def build_fact_financials(financials: DataFrame, dim_metric: DataFrame) -> DataFrame:
+def _resolved(joined: DataFrame, strict: bool, checks: dict[str, tuple]) -> list:
+    if strict:
+        return [require_present(expr, message).alias(name) for name, (expr, message) in checks.items()]
+    return [expr.alias(name) for name, (expr, _message) in checks.items()]
+
+
+def build_fact_financials(financials: DataFrame, dim_metric: DataFrame, strict: bool = True) -> DataFrame:
     keys = dim_metric.select(ci_ai("metric_name").alias("_k"), "metric_key")
-    joined = financials.withColumn("_k", ci_ai("metric")).join(keys, "_k", "left")
-    return joined.select(
-        "financial_id",
-        require_present(annual_date_key("year"), "financial year has no date key").alias("date_key"),
-        require_present(F.col("metric_key"), "financial row has no metric in dim_metric").alias("metric_key"),
-        "value",
-        "currency",
+    joined = financials.withColumn("_k", ci_ai("metric")).join(keys, "_k", "left" if strict else "inner")
+    date_key, metric_key = _resolved(
+        joined,
+        strict,
+        {
+            "date_key": (annual_date_key("year"), "financial year has no date key"),
+            "metric_key": (F.col("metric_key"), "financial row has no metric in dim_metric"),
+        },
     )
+    return joined.select("financial_id", date_key, metric_key, "value", "currency")
 
 
-def build_fact_country_traffic(country_traffic: DataFrame, dim_country: DataFrame) -> DataFrame:
+def build_fact_country_traffic(country_traffic: DataFrame, dim_country: DataFrame, strict: bool = True) -> DataFrame:
     keys = dim_country.select(ci_ai("country_code").alias("_k"), "country_key")
-    joined = country_traffic.withColumn("_k", ci_ai("country_code")).join(keys, "_k", "left")
-    return joined.select(
-        F.col("transport_id").alias("stat_id"),
-        require_present(annual_date_key("year"), "country year has no date key").alias("date_key"),
-        require_present(F.col("country_key"), "country row has no country in dim_country").alias("country_key"),
-        "passengers",
+    joined = country_traffic.withColumn("_k", ci_ai("country_code")).join(keys, "_k", "left" if strict else "inner")
+    date_key, country_key = _resolved(
+        joined,
+        strict,
+        {
+            "date_key": (annual_date_key("year"), "country year has no date key"),
+            "country_key": (F.col("country_key"), "country row has no country in dim_country"),
+        },
     )
+    return joined.select(F.col("transport_id").alias("stat_id"), date_key, country_key, "passengers")

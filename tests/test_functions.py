@@ -1,4 +1,7 @@
-"""Cleaning expressions on hand-made values, including awkward ones."""
+"""Cleaning expressions on hand-made values, including awkward ones.
+
+Every value here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from airmart.plans import pipeline
+from airmart.plans import loader
 from airmart.schemas import ALL_TABLES
 from airmart.sources.folder import read_prior_dimensions
 from airmart.sources.manifest import SourceError, SourceSpec, folder_manifest
@@ -19,10 +19,10 @@ def _content(store, table):
 def test_rerun_changes_nothing(spark, sf_small, scratch):
     root = f"{scratch}/wh"
     prior = read_prior_dimensions(spark, sf_small)
-    first = pipeline.run_load(spark, folder_manifest(sf_small), root, prior)
-    before = {t: _content(pipeline.TableStore(spark, root), t).collect() for t in ALL_TABLES}
-    second = pipeline.run_load(spark, folder_manifest(sf_small), root, prior)
-    store = pipeline.TableStore(spark, root)
+    first = loader.run_load(spark, folder_manifest(sf_small), root, prior)
+    before = {t: _content(loader.TableStore(spark, root), t).collect() for t in ALL_TABLES}
+    second = loader.run_load(spark, folder_manifest(sf_small), root, prior)
+    store = loader.TableStore(spark, root)
     assert first.written == second.written
     for t in ALL_TABLES:
         assert sorted(map(tuple, _content(store, t).collect()), key=str) == sorted(map(tuple, before[t]), key=str), t
@@ -31,8 +31,8 @@ def test_rerun_changes_nothing(spark, sf_small, scratch):
 def test_failed_fact_refresh_keeps_old_facts(spark, sf_small, scratch):
     root = f"{scratch}/wh"
     prior = read_prior_dimensions(spark, sf_small)
-    pipeline.run_load(spark, folder_manifest(sf_small), root, prior)
-    store = pipeline.TableStore(spark, root)
+    loader.run_load(spark, folder_manifest(sf_small), root, prior)
+    store = loader.TableStore(spark, root)
     old_facts = sorted(map(tuple, store.read("fact_world_transport_stats").collect()))
     old_keys = sorted(map(tuple, store.read("dim_country").collect()), key=str)
 
@@ -45,8 +45,8 @@ def test_failed_fact_refresh_keeps_old_facts(spark, sf_small, scratch):
     manifest = dict(folder_manifest(sf_small))
     manifest["country_traffic"] = SourceSpec(bad_path)
     with pytest.raises(Exception):
-        pipeline.run_load(spark, manifest, root, prior)
-    after = pipeline.TableStore(spark, root)
+        loader.run_load(spark, manifest, root, prior)
+    after = loader.TableStore(spark, root)
     assert sorted(map(tuple, after.read("fact_world_transport_stats").collect())) == old_facts
     assert sorted(map(tuple, after.read("dim_country").collect()), key=str) == old_keys
 
@@ -56,7 +56,7 @@ def test_missing_source_stops_before_any_write(spark, sf_small, scratch):
     manifest = dict(folder_manifest(sf_small))
     manifest["routes"] = SourceSpec(f"{scratch}/nowhere/routes_raw.parquet")
     with pytest.raises(SourceError):
-        pipeline.run_load(spark, manifest, root)
+        loader.run_load(spark, manifest, root)
     assert not os.path.exists(root)
 
 

@@ -1,4 +1,7 @@
-"""Table operators: numbering, de-duplication, insert-only dimensions."""
+"""Table operators: numbering, de-duplication, insert-only dimensions.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Every report against its DuckDB restatement, over a loaded warehouse.
 
 The warehouse is loaded once from the smallest test tables with the batch
-pipeline, and each report runs over the written tables; the DuckDB SQL
+loader, and each report runs over the written tables; the DuckDB SQL
 rebuilds the same tables from the raw sources on its own.
 """
 
@@ -14,7 +14,7 @@ import tempfile
 
 import pytest
 
-from airmart.plans import pipeline, warehouse_sql
+from airmart.plans import loader, warehouse_sql
 from airmart.plans.model import Warehouse
 from airmart.plans.reports import countries, cross, financials, listings, report_sql, traffic
 from airmart.schemas import ALL_TABLES
@@ -79,8 +79,8 @@ def same_rows(got, expected) -> bool:
 @pytest.fixture(scope="module")
 def loaded(spark, sf_small):
     root = f"{tempfile.mkdtemp(prefix='airmart-test-')}/warehouse"
-    pipeline.run_load(spark, folder_manifest(sf_small), root, read_prior_dimensions(spark, sf_small))
-    store = pipeline.TableStore(spark, root)
+    loader.run_load(spark, folder_manifest(sf_small), root, read_prior_dimensions(spark, sf_small))
+    store = loader.TableStore(spark, root)
     return Warehouse.from_tables(spark, {t: store.read(t) for t in ALL_TABLES})
 
 
