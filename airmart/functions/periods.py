@@ -6,14 +6,13 @@ first pattern of ``PERIOD_FORMATS`` that consumes the whole text, stripped of
 outer white space, as a real calendar date.  Month names are English in any
 case, and forms without a day mean the first of the month.
 
-The text is first rewritten to a canonical ``kind:year-month-day`` string by
-the first anchored regular expression that matches its layout (one CASE,
-one ``regexp_replace``), and the canonical string is then read by a single
-date parse.  The kind says how: ``N`` numeric month, ``A`` month-first that
-may fall back to day-first, ``S`` short month name, ``F`` short or full
-month name.  Only texts that name impossible dates make the parser fail and
-fall back, so the cost per row is one match and one parse, and the whole
-expression stays small enough for whole-stage code generation.
+The text is rewritten to a numeric ``year-month-day`` string by the first
+anchored regular expression that matches its layout (one CASE; month names
+become numbers inside the matching branch), and that string is read by a
+single date parse with one fixed format.  Only a month-first text that names
+no real date is tried again day-first.  The cost per row is one layout match
+and one parse, and the expression stays small enough for whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -47,63 +46,91 @@ _NN = "([0-9]{2})"
 _NAME = "([A-Za-z]{3,9})"
 _SHORT = "([A-Za-z]{3})"
 
-# (layout, canonical rewrite) in pattern order; M/d/yyyy and d/M/yyyy share
-# one layout (kind A), and MMM yyyy / MMMM yyyy share one (kind F).
+# English month names as the MMM (short) and MMMM (full) patterns read them.
+SHORT_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+FULL_MONTHS = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+
+# (layout, year group, month group, day group or None, month kind) in pattern
+# order.  M/d/yyyy and d/M/yyyy share a layout: it is read month-first, and
+# day-first only when month-first names no real date.  MMM yyyy and MMMM
+# yyyy share one too ("any": a short or a full name).
 _LAYOUTS = (
-    (f"{_Y}-{_N}-{_N}", "N:$1-$2-$3"),
-    (f"{_Y}-{_NN}-{_NN} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", "N:$1-$2-$3"),
-    (f"{_Y}/{_N}/{_N}", "N:$1-$2-$3"),
-    (f"{_Y}-{_N}", "N:$1-$2-1"),
-    (f"{_Y}/{_N}", "N:$1-$2-1"),
-    (f"{_N}/{_N}/{_Y}", "A:$3-$1-$2"),
-    (f"{_N}/{_Y}", "N:$2-$1-1"),
-    (f"{_NAME} {_Y}", "F:$2-$1-1"),
-    (f"{_SHORT}-{_Y}", "S:$2-$1-1"),
-    (f"{_N}-{_SHORT}-{_Y}", "S:$3-$2-$1"),
-    (f"{_Y}{_NN}{_NN}", "N:$1-$2-$3"),
+    (f"{_Y}-{_N}-{_N}", 1, 2, 3, "num"),
+    (f"{_Y}-{_NN}-{_NN} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", 1, 2, 3, "num"),
+    (f"{_Y}/{_N}/{_N}", 1, 2, 3, "num"),
+    (f"{_Y}-{_N}", 1, 2, None, "num"),
+    (f"{_Y}/{_N}", 1, 2, None, "num"),
+    (f"{_N}/{_N}/{_Y}", 3, 1, 2, "num"),
+    (f"{_N}/{_Y}", 2, 1, None, "num"),
+    (f"{_NAME} {_Y}", 2, 1, None, "any"),
+    (f"{_SHORT}-{_Y}", 2, 1, None, "short"),
+    (f"{_N}-{_SHORT}-{_Y}", 3, 2, 1, "short"),
+    (f"{_Y}{_NN}{_NN}", 1, 2, 3, "num"),
 )
+_DAY_FIRST = (f"{_N}/{_N}/{_Y}", 3, 2, 1, "num")
+
+
+def _month_map(kind: str) -> Column:
+    names = {n: i + 1 for i, n in enumerate(SHORT_MONTHS)}
+    if kind == "any":
+        names.update({n: i + 1 for i, n in enumerate(FULL_MONTHS)})
+    pairs = []
+    for name, number in names.items():
+        pairs += [F.lit(name), F.lit(str(number))]
+    return F.create_map(*pairs)
+
+
+def _anchored(layout: str) -> str:
+    return f"^{_WS}*{layout}{_WS}*$"
+
+
+def _numeric(text: Column, layout: str, gy: int, gm: int, gd, kind: str) -> Column:
+    """``year-month-day`` text of one layout's groups (month names mapped)."""
+    regex = _anchored(layout)
+    if kind == "num":
+        month = F.regexp_extract(text, regex, gm)
+    else:
+        month = F.try_element_at(_month_map(kind), F.lower(F.regexp_extract(text, regex, gm)))
+    day = F.regexp_extract(text, regex, gd) if gd else F.lit("1")
+    return F.concat_ws("-", F.regexp_extract(text, regex, gy), month, day)
 
 
 def canonical_period(c: Column | str) -> Column:
-    """``kind:yyyy-M-d`` for a period whose layout is accepted, else NULL."""
+    """``year-month-day`` text by the first accepted layout, else NULL."""
     text = _col(c)
     out = None
-    for layout, rewrite in _LAYOUTS:
-        regex = f"^{_WS}*{layout}{_WS}*$"
-        branch = F.regexp_replace(text, regex, rewrite)
-        out = (F.when if out is None else out.when)(text.rlike(regex), branch)
+    for layout, gy, gm, gd, kind in _LAYOUTS:
+        branch = _numeric(text, layout, gy, gm, gd, kind)
+        if kind != "num":
+            branch = F.when(F.try_element_at(_month_map(kind), F.lower(F.regexp_extract(text, _anchored(layout), gm))).isNotNull(), branch)
+        out = (F.when if out is None else out.when)(text.rlike(_anchored(layout)), branch)
     return out
 
 
-def _date_of_canonical(canon: Column) -> Column:
-    kind = F.substring(canon, 1, 1)
-    body = F.substring(canon, 3, 64)
-    return (
-        F.when(kind == "N", F.try_to_date(body, "yyyy-M-d"))
-        .when(kind == "A", F.coalesce(F.try_to_date(body, "yyyy-M-d"), F.try_to_date(body, "yyyy-d-M")))
-        .when(kind == "S", F.try_to_date(body, "yyyy-MMM-d"))
-        .when(kind == "F", F.coalesce(F.try_to_date(body, "yyyy-MMM-d"), F.try_to_date(body, "yyyy-MMMM-d")))
-    )
+def _day_first(c: Column | str) -> Column:
+    text = _col(c)
+    layout, gy, gm, gd, kind = _DAY_FIRST
+    return F.when(text.rlike(_anchored(layout)), _numeric(text, layout, gy, gm, gd, kind))
 
 
-def _key_of_date(d: Column) -> Column:
-    return F.date_format(d, "yyyyMMdd").try_cast("int")
+def parse_period_date(c: Column | str) -> Column:
+    """The date a period names, or NULL."""
+    return F.coalesce(
+        F.try_to_date(canonical_period(c), "yyyy-M-d"),
+        F.try_to_date(_day_first(c), "yyyy-M-d"),
+    )
 
 
 def parse_period(c: Column | str) -> Column:
     """The ``yyyyMMdd`` integer date key of a period, or NULL."""
-    return _key_of_date(_date_of_canonical(canonical_period(c)))
+    return F.date_format(parse_period_date(c), "yyyyMMdd").try_cast("int")
 
 
 def with_period_key(df: DataFrame, period: str, out: str = "date_key") -> DataFrame:
-    """``df`` plus ``out``, the date key of column ``period``, with the
-    canonical text computed once per row."""
-    staged = df.select("*", canonical_period(F.col(period)).alias("_period_canonical"))
-    return staged.withColumn(out, _key_of_date(_date_of_canonical(F.col("_period_canonical")))).drop(
-        "_period_canonical"
-    )
+    """``df`` plus ``out``, the date key of column ``period``."""
+    return df.withColumn(out, parse_period(F.col(period)))
 
 
-def parse_period_date(c: Column | str) -> Column:
-    """The date a period names, or NULL."""
-    return _date_of_canonical(canonical_period(c))
