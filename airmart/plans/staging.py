@@ -54,8 +54,13 @@ def clean_movements(raw: DataFrame) -> DataFrame:
         parse_whole_number(clean_text("aircraft_movements"), COUNT_JUNK, "int").alias("aircraft_movements"),
         clean_text("country").alias("country"),
         F.col(LINEAGE).alias("movement_id"),
+        "_copies",
     )
-    return rows.where(F.col("date_key").isNotNull())
+    # The filter names an aggregate output, so it stays above the
+    # de-duplication: each distinct record's period is read once, after the
+    # shuffle, instead of every raw copy's in the scan.
+    kept = F.when(F.col("_copies") > 0, F.col("date_key")).isNotNull()
+    return rows.where(kept).drop("_copies")
 
 
 def financial_fields(df: DataFrame, keep_decimal_point: bool = True) -> DataFrame:
