@@ -168,7 +168,9 @@ def refresh_warehouse(
     _in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in DIMENSION_TABLES])
     facts_from = Warehouse.from_cleaned(spark, staged, [], {})
     facts_from._built.update({d: store.read(d) for d in DIMENSION_TABLES})
-    _in_parallel([(lambda f=f: write(f, facts_from[f]), ()) for f in FACT_TABLES])
+    # Facts are written sorted by date within each file, so the Parquet
+    # row-group statistics let date-range reports skip other periods.
+    _in_parallel([(lambda f=f: write(f, facts_from[f].sortWithinPartitions("date_key")), ()) for f in FACT_TABLES])
     for table in DIMENSION_TABLES + FACT_TABLES:
         result.written[table] = counts[table]
     return result

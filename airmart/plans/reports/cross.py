@@ -45,7 +45,10 @@ def reconcile_sources(w, home: str = HOME) -> DataFrame:
 
 
 def _traffic_in(w, year: int):
-    return scalar(_yearly_traffic(w).where(F.col("year") == year).select("total_passengers"))
+    in_year = w["fact_passenger_movements"].where(F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231))
+    per_date = in_year.groupBy("date_key").agg(F.sum(F.col("passengers")).alias("p"))
+    yearly = per_date.join(w["dim_date"].where(F.col("year") == year).select("date_key"), "date_key")
+    return scalar(yearly.agg(F.sum("p").cast("bigint")))
 
 
 def carrier_share(w, year: int = 2022) -> DataFrame:

@@ -27,6 +27,13 @@ def _facts(w) -> DataFrame:
     return w["fact_passenger_movements"]
 
 
+def _in_year(facts: DataFrame, year: int) -> DataFrame:
+    """Fact rows whose date key falls in ``year``: a literal range on the
+    fact's own column, which reaches the Parquet scan and lets row-group
+    statistics of date-sorted fact files skip other years."""
+    return facts.where(F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231))
+
+
 def _airport_keys(w, airport: str) -> DataFrame:
     return w["dim_airport"].where(same_code("iata_code", airport)).select("airport_key", "iata_code")
 
@@ -71,7 +78,7 @@ def quarterly_traffic(w) -> DataFrame:
 
 def monthly_traffic(w, airport: str = "QZH", year: int = 2023) -> DataFrame:
     """Monthly passengers at one airport in one year, in month order."""
-    facts = _facts(w).join(_airport_keys(w, airport).select("airport_key"), "airport_key", "left_semi")
+    facts = _in_year(_facts(w), year).join(_airport_keys(w, airport).select("airport_key"), "airport_key", "left_semi")
     return (
         _per_date(w, facts)
         .where(F.col("year") == year)
@@ -151,7 +158,7 @@ def airport_yoy_growth(w, airport: str = "QZH") -> DataFrame:
 def quarter_movements(w, year: int = 2023, quarter: int = 1) -> DataFrame:
     """Aircraft movements per airport in one quarter."""
     dates = w["dim_date"].where((F.col("year") == year) & (F.col("quarter") == quarter)).select("date_key")
-    facts = _facts(w).join(dates, "date_key", "left_semi")
+    facts = _in_year(_facts(w), year).join(dates, "date_key", "left_semi")
     return _per_airport(w, facts).select(
         F.col("iata_code").alias("airport"), F.col("total_movements").cast("bigint").alias("q1_movements")
     )
