@@ -139,8 +139,15 @@ def parse_count_values(spark, folder):
     return quality.parse_count_values(read_sources(spark, folder, ["movements"])["movements"])
 
 
-def cleaning_rejects(spark, folder):
-    return quality.cleaning_rejects(read_sources(spark, folder, ["movements", "financials", "country_traffic"]))
+def cleaning_rejects(spark, folder, root=None):
+    """Write the rejected raw rows, with their source columns, to a
+    quarantine table under ``root`` (a fresh folder under the session's
+    checkpoint folder by default) and count them from that table."""
+    root = root or loader.warehouse_root(spark, "quarantine")
+    store = loader.TableStore(spark, root)
+    raw = read_sources(spark, folder, ["movements", "financials", "country_traffic"])
+    store.write(loader.QUARANTINE_TABLE, quality.rejected_rows(raw), "rejects")
+    return quality.count_rejects(store.read(loader.QUARANTINE_TABLE))
 
 
 def check_constraints(spark, folder):

@@ -10,8 +10,10 @@ The order is the one a warehouse needs:
 
 1. every source is located and opened (``extract_sources``) before any
    write, so a missing source stops the run with nothing written;
-2. the six staging tables are replaced; the rows read and written are
-   counted by ``observe`` during those writes, with no second pass;
+2. the six staging tables are replaced, and the raw rows cleaning drops are
+   written to a quarantine table with their source columns; the rows read
+   and written are counted by ``observe`` during those writes, with no
+   second pass;
 3. the five dimensions are extended (insert-only, over the current version
    or the prior dimension state) and written;
 4. the three facts are rebuilt from the written staging and dimension
@@ -39,6 +41,10 @@ from airmart.schemas import DIMENSION_TABLES, FACT_TABLES, TABLE_SCHEMAS
 from airmart.sources.manifest import SourceSpec, extract_sources
 
 
+# Raw rows that cleaning drops, with their source columns and the reason.
+QUARANTINE_TABLE = "quarantine_rows"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -127,8 +133,16 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
         result.read[source] = int(read_obs.get["rows"])
         result.written[table] = int(written_obs.get["rows"])
 
-    # The six sources are independent: their jobs run side by side.
-    _in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw])
+    def quarantine() -> None:
+        from airmart.plans.quality import rejected_rows
+
+        sources = {s: raw[s] for s in ("movements", "financials", "country_traffic") if s in raw}
+        if sources:
+            store.write(QUARANTINE_TABLE, rejected_rows(sources), run_id)
+
+    # The six sources and the quarantine are independent: their jobs run
+    # side by side.
+    _in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw] + [(quarantine, ())])
     result.read = {s: result.read[s] for s in STAGING_NAMES if s in result.read}
     result.written = {t: result.written[t] for t in STAGING_NAMES.values() if t in result.written}
     return result
