@@ -68,11 +68,19 @@ def regional_share(
     w, home: str = HOME, countries: Sequence[str] = NEIGHBOURS, year: int = 2022
 ) -> DataFrame:
     """The home country's single figure as a percentage of the listed
-    countries' total in one year; fails when home has two figures."""
+    countries' total in one year; fails when home has two figures.
+
+    One aggregate over the year's rows: home's row count and value, and the
+    listed countries' sum.
+    """
     rows = _rows(w).where(F.col("year") == year)
-    home_value = scalar(rows.where(same_name("country_name", home)).select("passengers"))
-    total = rows.where(name_in("country_name", countries)).agg(F.sum("passengers").alias("s"))
-    return total.select(ratio(home_value * F.lit(100.0), F.col("s")).alias("home_percentage"))
+    is_home = same_name("country_name", home)
+    home_rows = F.count(F.when(is_home, F.lit(1)))
+    home_value = F.when(
+        home_rows > 1, F.raise_error(F.lit(f"{home} has more than one passenger figure in {year}"))
+    ).otherwise(F.max(F.when(is_home, F.col("passengers"))))
+    total = F.sum(F.when(name_in("country_name", countries), F.col("passengers")))
+    return rows.agg(ratio(home_value * F.lit(100.0), total).alias("home_percentage"))
 
 
 def countries_missing_year(w, present: int = 2018, missing: int = 2019) -> DataFrame:

@@ -123,3 +123,29 @@ def test_strict_ratio_fails_when_ambiguous(loaded):
             financials.revenue_per_passenger_strict(loaded).collect()
     else:
         financials.revenue_per_passenger_strict(loaded).collect()
+
+
+def test_regional_share_on_a_single_home_figure(loaded, duck):
+    fold = "lower(strip_accents({}))"
+    base = (
+        "FROM fact_world_transport_stats f JOIN dim_country c USING (country_key) JOIN dim_date d USING (date_key) "
+    )
+    years = duck.execute(
+        warehouse_sql.with_tables(
+            f"SELECT d.year {base} WHERE {fold.format('c.country_name')} = 'tavaria' "
+            "GROUP BY d.year HAVING count(*) = 1 ORDER BY d.year LIMIT 1"
+        )
+    ).fetchall()
+    if not years:
+        pytest.skip("no year with a single home figure")
+    year = years[0][0]
+    names = "('tavaria', 'velmoria', 'quessa')"
+    expected = duck.execute(
+        warehouse_sql.with_tables(
+            f"SELECT CAST(max(CASE WHEN {fold.format('c.country_name')} = 'tavaria' THEN f.passengers END) AS DOUBLE) * 100 "
+            f"/ nullif(CAST(sum(CASE WHEN {fold.format('c.country_name')} IN {names} THEN f.passengers END) AS DOUBLE), 0) "
+            f"{base} WHERE d.year = {year}"
+        )
+    ).fetchall()
+    got = [tuple(r) for r in countries.regional_share(loaded, year=year).collect()]
+    assert same_rows(got, expected)
