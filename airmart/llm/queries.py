@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm import language_id, quality_classifier, quality_rules
+from airmart.llm import bpe, language_id, packing, quality_classifier, quality_rules
 from airmart.llm.scratch import stored
 from airmart.llm.text_stats import with_counts
 
@@ -47,3 +47,11 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~_held_out()))
     found = docs.select("doc_id", _held_out().alias("held_out"), model.predict(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in sequences of 1024 tokens, with a checksum of each piece."""
+    pieces = packing.pack(_table(spark, sf_dir, "documents"), bpe.vocabulary())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
