@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm import bpe, language_id, packing, quality_classifier, quality_rules
+from airmart.llm import bpe, language_id, packing, quality_classifier, quality_rules, similar_sets
 from airmart.llm.scratch import stored
 from airmart.llm.text_stats import with_counts
 
@@ -55,3 +55,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document."""
+    return similar_sets.similar_documents(_table(spark, sf_dir, "documents"))
