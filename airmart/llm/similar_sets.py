@@ -149,12 +149,12 @@ def _shared(indexed: DataFrame) -> DataFrame:
 
 
 def _families(shared: DataFrame) -> DataFrame:
-    """``node`` and ``family``: nodes that share a fair part of their keys with one centre."""
+    """``node`` and ``family``: nodes that share a fifteenth of their keys or more with one centre."""
     centre = F.min_by("node", F.xxhash64("node"))
     centres = shared.groupBy("key").agg(centre.alias("centre"))
     n_keys = shared.groupBy("node").agg(F.count("*").alias("n_keys"))
     common = shared.join(centres, "key").groupBy("node", "centre").agg(F.count("*").alias("n"))
-    close = common.join(n_keys, "node").where(F.col("n") * 5 >= F.col("n_keys"))
+    close = common.join(n_keys, "node").where(F.col("n") * 15 >= F.col("n_keys"))
     found = components(close.select(F.col("node").alias("a"), F.col("centre").alias("b")))
     return found.select("node", F.col("component").alias("family"))
 
@@ -199,7 +199,7 @@ def forest(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return found
 
 
-def _family_links(members: DataFrame, most: int = 4_000_000) -> DataFrame:
+def _family_links(members: DataFrame, most: int = 2_000_000) -> DataFrame:
     """Links within families, from ``node``, ``family``, ``n_shingles`` and ``elements``.
 
     A family of more than ``most`` elements is split into blocks by hash, and
