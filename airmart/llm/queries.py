@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm import bpe, language_id, packing, quality_classifier, quality_rules, similar_sets
+from airmart.llm import bpe, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets
 from airmart.llm.scratch import stored
 from airmart.llm.text_stats import with_counts
 
@@ -60,3 +60,16 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return similar_sets.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What removing passages of 200 repeated bytes does to every document."""
+    cut = repeated_text.remove_repeats(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("repeats.spans", F.lit(0).cast("bigint"), lambda n, span: n + span["length"])
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats.spans").cast("bigint").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
