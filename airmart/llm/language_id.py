@@ -159,7 +159,7 @@ def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
             )
 
     # One task holds the sample, which is bounded whatever the corpus.
-    trained = sample.coalesce(1).mapInPandas(train, "weights binary, idf binary, temperature double").collect()
+    trained = sample.repartition(1).mapInPandas(train, "weights binary, idf binary, temperature double").collect()
     if not trained:
         raise ValueError("training needs documents with letters")
     weights = np.frombuffer(trained[0]["weights"], np.float32).reshape(_BUCKETS, -1)

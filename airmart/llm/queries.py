@@ -7,11 +7,13 @@ input row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm import bpe, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets
-from airmart.llm.scratch import stored
+from airmart.llm import bpe, html_text, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets, similar_vectors, unigram, warc
+from airmart.llm.scratch import new_path, stored
 from airmart.llm.text_stats import with_counts
 
 
@@ -73,3 +75,37 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("repeats.spans").cast("bigint").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return similar_vectors.link_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and describe each capture."""
+    path = new_path(spark, "archive")
+    warc.write_archive(_table(spark, sf_dir, "pages"), path)
+    about = F.filter("others", lambda r: r["type"] == "metadata")[0]["block"].cast("string")
+    numbers = [F.regexp_extract(about, rf"(?m)^{name}: (-?\d+)", 1).cast("bigint") for name in ("page-id", "payload-length")]
+    response = F.regexp_extract("refers_to", r"capture:(-?\d+):", 1)
+    return warc.captures(warc.read_records(spark, path)).select(
+        numbers[0].alias("page_id"),
+        numbers[1].alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", response.cast("bigint")).alias("refers_to"),
+    )
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = html_text.extract(_table(spark, sf_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def unigram_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The vocabulary pieces of every document and the text that they decode to."""
+    docs = _table(spark, sf_dir, "documents")
+    vocabulary = unigram.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return unigram.encode_documents(docs, vocabulary).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "log_score", "decoded")

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airmart.llm.scratch import stored
+from airmart.llm.scratch import join_known, stored
 from airmart.llm.shingles import _BASE, _VALUES, blocks, mix, powers
 
 LENGTH = 200
@@ -146,13 +146,6 @@ def _repeated(texts: DataFrame, places: Callable[[int, bytes], np.ndarray], size
     )
 
 
-def _about(docs: DataFrame, about: DataFrame, how: str, small: int = 64 << 20) -> DataFrame:
-    """Join what is known of some documents to their texts, without moving the texts where that is small."""
-    held = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in about.dtypes if kind == "binary") + F.lit(16)
-    size = about.agg(F.sum(held)).first()[0] or 0
-    return docs.join(F.broadcast(about) if size <= small else about, "doc_id", how)
-
-
 def find(docs: DataFrame) -> DataFrame:
     """What ``cut`` needs to know: ``doc_id``, ``copied``, ``near`` and ``found``.
 
@@ -165,11 +158,11 @@ def find(docs: DataFrame) -> DataFrame:
     groups = whole.groupBy("x", "y", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copied = stored(whole.join(groups, ["x", "y", "n"]).select("doc_id", (F.col("doc_id") == F.col("first")).alias("first")), "copied-texts")
     parts = (whole.agg(F.sum("n")).first()[0] or 0) // (8 << 20) + 8
-    single = _about(docs, copied.where(~F.col("first")).select("doc_id"), "left_anti")
+    single = join_known(docs, copied.where(~F.col("first")).select("doc_id"), "left_anti")
     sample = single.withColumn("state", F.lit(b""))
     near = _repeated(sample, lambda n, _: sampled(n), LENGTH - PERIOD + 1, 4, parts)
     near = stored(near.withColumnRenamed("runs", "near"), "repeated-samples")
-    rest = _about(single, near, "inner").withColumnRenamed("near", "state")
+    rest = join_known(single, near, "inner").withColumnRenamed("near", "state")
     found = _repeated(rest, lambda n, state: candidates(n, state) if n >= LENGTH else np.zeros(0, np.int64), LENGTH, 7, parts)
     found = found.withColumnRenamed("runs", "found").join(near, "doc_id")
     all_of_it = copied.select("doc_id", F.lit(True).alias("copied"))
@@ -209,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["spans", "kept"])
 
     about = find(docs).withColumnsRenamed({c: f"_{c}" for c in ("copied", "near", "found")})
-    joined = _about(docs.drop("repeats"), about, "left")
+    joined = join_known(docs.drop("repeats"), about, "left")
     return joined.withColumn("repeats", cut("text", "_copied", "_near", "_found")).drop("_copied", "_near", "_found")
 
 

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _made: list[str] = []
 
@@ -38,6 +39,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_known(docs: DataFrame, known: DataFrame, how: str, key: str = "doc_id", small: int = 64 << 20) -> DataFrame:
+    """Join what is known about some documents to the documents themselves.
+
+    ``known`` goes to all tasks if it measures at most ``small`` bytes, which
+    leaves the texts where they are; beyond that both sides are shuffled.
+    """
+    sized = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in known.dtypes if kind in ("binary", "string"))
+    size = known.agg(F.sum(F.lit(16) + sized)).first()[0] or 0
+    return docs.join(F.broadcast(known) if size <= small else known, key, how)
+
+
 def clear(spark: SparkSession) -> None:
     """Remove the tables that this process has written here.
 

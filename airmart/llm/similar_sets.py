@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmart.llm.components import components
-from airmart.llm.scratch import stored
+from airmart.llm.scratch import join_known, stored
 from airmart.llm.shingles import blocks, mix, shingle_sets
 
 _TINY = 8  # sets below this size differ from a partner in one element at most
@@ -159,11 +159,9 @@ def _families(shared: DataFrame) -> DataFrame:
     return found.select("node", F.col("component").alias("family"))
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, small: int = 2_000_000) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node`` and its elements, from the text of one document of each wanted node."""
-    if wanted.count() <= small:  # two numbers a row, so at most 32 MB
-        wanted = F.broadcast(wanted)
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+    texts = join_known(docs.select("doc_id", "text"), wanted, "inner").select("node", "text")
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
