@@ -31,10 +31,10 @@ def available_reports() -> dict:
     return out
 
 
-def _value(text: str):
-    parts = text.split(",")
-    conv = [int(p) if p.lstrip("-").isdigit() else p for p in parts]
-    return conv if len(conv) > 1 else conv[0]
+def _value(text: str, default):
+    """A parameter as its default's type: a list where the report takes several values."""
+    values = [int(p) if p.lstrip("-").isdigit() else p for p in text.split(",")]
+    return values if isinstance(default, (list, tuple)) else values[0]
 
 
 def main(argv=None) -> int:
@@ -47,7 +47,8 @@ def main(argv=None) -> int:
     report.add_argument("name")
     report.add_argument("--root", required=True)
     report.add_argument("--param", action="append", default=[])
-    report.add_argument("--rows", type=int, default=50)
+    report.add_argument("--rows", type=int, help="print at most this many rows; all by default")
+    report.add_argument("--output", help="write the whole result as CSV into this new folder instead")
     sub.add_parser("list", help="list the reports")
     args = parser.parse_args(argv)
 
@@ -78,8 +79,17 @@ def main(argv=None) -> int:
         return 2
     store = loader.TableStore(spark, args.root)
     w = Warehouse.from_tables(spark, {t: store.read(t) for t in ALL_TABLES})
+    known = inspect.signature(reports[args.name]).parameters
     params = dict(p.split("=", 1) for p in args.param)
-    reports[args.name](w, **{k: _value(v) for k, v in params.items()}).show(args.rows, truncate=False)
+    unknown = sorted(set(params) - set(known))
+    if unknown:
+        print(f"unknown parameters of {args.name}: {', '.join(unknown)}", file=sys.stderr)
+        return 2
+    result = reports[args.name](w, **{k: _value(v, known[k].default) for k, v in params.items()})
+    if args.output:
+        result.write.option("header", True).csv(args.output)
+    else:
+        result.show(result.count() if args.rows is None else args.rows, truncate=False)
     return 0
 
 

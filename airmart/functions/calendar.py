@@ -22,11 +22,11 @@ def annual_date_key(year: Column | str) -> Column:
 def date_of_key(key: Column | str) -> Column:
     """The calendar date of a ``yyyyMMdd`` key, or NULL when it names none.
 
-    Keys of years 0 to 9999 are read; the text is zero-padded to eight digits
-    so that year 202 reads as 0202.
+    Keys of years 0 to 9999 are read, zero-padded to eight digits so that year
+    202 reads as 0202.  A later year has no date: SQL dates end with 9999.
     """
     k = _col(key)
-    return F.when(k >= 0, F.try_to_date(F.lpad(k.cast("string"), 8, "0"), "yyyyMMdd"))
+    return F.when(k.between(0, 99991231), F.try_to_date(F.lpad(k.cast("string"), 8, "0"), "yyyyMMdd"))
 
 
 def calendar_columns(key: Column | str) -> list[Column]:

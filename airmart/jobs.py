@@ -20,14 +20,14 @@ from airmart.sources.folder import read_prior_dimensions, read_sources
 from airmart.sources.manifest import describe_sources, extract_sources as _extract, folder_manifest
 
 
-def warehouse(spark: SparkSession, folder: str, strict_facts: bool = False) -> Warehouse:
+def warehouse(spark: SparkSession, folder: str, unresolved: str = "drop") -> Warehouse:
     """The warehouse planned from the folder's sources and prior dimensions.
 
     Reports read fact rows that resolve their dimensions; the fact jobs
-    below plan with ``strict_facts`` and fail on a row that does not.
+    below plan with "fail" and stop at a row that does not.
     """
     return Warehouse.from_sources(
-        spark, read_sources(spark, folder), read_prior_dimensions(spark, folder), strict_facts=strict_facts
+        spark, read_sources(spark, folder), read_prior_dimensions(spark, folder), unresolved=unresolved
     )
 
 
@@ -87,15 +87,15 @@ def build_dim_aircraft(spark, folder):
 
 
 def build_fact_movements(spark, folder):
-    return warehouse(spark, folder, strict_facts=True)["fact_passenger_movements"]
+    return warehouse(spark, folder, unresolved="fail")["fact_passenger_movements"]
 
 
 def build_fact_financials(spark, folder):
-    return warehouse(spark, folder, strict_facts=True)["fact_airline_financials"]
+    return warehouse(spark, folder, unresolved="fail")["fact_airline_financials"]
 
 
 def build_fact_country_traffic(spark, folder):
-    return warehouse(spark, folder, strict_facts=True)["fact_world_transport_stats"]
+    return warehouse(spark, folder, unresolved="fail")["fact_world_transport_stats"]
 
 
 # Loads -----------------------------------------------------------------------
@@ -121,7 +121,9 @@ def load_audit(spark, folder, root=None):
     root = root or loader.warehouse_root(spark, "staging")
     store = loader.TableStore(spark, root)
     raw = _extract(spark, folder_manifest(folder))
-    return loader.load_staging(spark, raw, store, "audit").audit(spark)
+    audit = loader.load_staging(spark, raw, store, "audit").audit(spark)
+    store.publish()
+    return audit
 
 
 # Cleaning checks ---------------------------------------------------------------
@@ -147,11 +149,12 @@ def cleaning_rejects(spark, folder, root=None):
     store = loader.TableStore(spark, root)
     raw = read_sources(spark, folder, ["movements", "financials", "country_traffic"])
     store.write(loader.QUARANTINE_TABLE, quality.rejected_rows(raw), "rejects")
+    store.publish()
     return quality.count_rejects(store.read(loader.QUARANTINE_TABLE))
 
 
 def check_constraints(spark, folder):
-    return quality.check_constraints(warehouse(spark, folder))
+    return quality.check_constraints(warehouse(spark, folder, unresolved="keep"))
 
 
 # Airport traffic -------------------------------------------------------------

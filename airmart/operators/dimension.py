@@ -41,7 +41,6 @@ def greedy_unique_members(
     candidates: DataFrame,
     match_keys: Sequence[str],
     order: str,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Candidates accepted by inserting them one at a time in ``order``.
 
@@ -67,9 +66,7 @@ def greedy_unique_members(
     remaining = materialize(remaining)
 
     accepted_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         # First among the candidates sharing each of its keys?
         first = F.lit(True)
         for k in match_keys:
@@ -85,8 +82,6 @@ def greedy_unique_members(
         status = materialize(status)
         accepted_parts.append(status.where(F.col("_status") == "accepted").drop("_status"))
         remaining = status.where(F.col("_status") == "pending").drop("_status")
-    else:
-        raise RuntimeError("greedy_unique_members did not converge")
 
     if not accepted_parts:
         return candidates.limit(0)

@@ -33,18 +33,18 @@ def build_fact_movements(movements: DataFrame, dim_airport: DataFrame) -> DataFr
     )
 
 
-def _resolved(joined: DataFrame, strict: bool, checks: dict[str, tuple]) -> list:
-    if strict:
+def _resolved(joined: DataFrame, unresolved: str, checks: dict[str, tuple]) -> list:
+    if unresolved == "fail":
         return [require_present(expr, message).alias(name) for name, (expr, message) in checks.items()]
     return [expr.alias(name) for name, (expr, _message) in checks.items()]
 
 
-def build_fact_financials(financials: DataFrame, dim_metric: DataFrame, strict: bool = True) -> DataFrame:
+def build_fact_financials(financials: DataFrame, dim_metric: DataFrame, unresolved: str = "fail") -> DataFrame:
     keys = dim_metric.select(ci_ai("metric_name").alias("_k"), "metric_key")
-    joined = financials.withColumn("_k", ci_ai("metric")).join(keys, "_k", "left" if strict else "inner")
+    joined = financials.withColumn("_k", ci_ai("metric")).join(keys, "_k", "inner" if unresolved == "drop" else "left")
     date_key, metric_key = _resolved(
         joined,
-        strict,
+        unresolved,
         {
             "date_key": (annual_date_key("year"), "financial year has no date key"),
             "metric_key": (F.col("metric_key"), "financial row has no metric in dim_metric"),
@@ -53,12 +53,12 @@ def build_fact_financials(financials: DataFrame, dim_metric: DataFrame, strict:
     return joined.select("financial_id", date_key, metric_key, "value", "currency")
 
 
-def build_fact_country_traffic(country_traffic: DataFrame, dim_country: DataFrame, strict: bool = True) -> DataFrame:
+def build_fact_country_traffic(country_traffic: DataFrame, dim_country: DataFrame, unresolved: str = "fail") -> DataFrame:
     keys = dim_country.select(ci_ai("country_code").alias("_k"), "country_key")
-    joined = country_traffic.withColumn("_k", ci_ai("country_code")).join(keys, "_k", "left" if strict else "inner")
+    joined = country_traffic.withColumn("_k", ci_ai("country_code")).join(keys, "_k", "inner" if unresolved == "drop" else "left")
     date_key, country_key = _resolved(
         joined,
-        strict,
+        unresolved,
         {
             "date_key": (annual_date_key("year"), "country year has no date key"),
             "country_key": (F.col("country_key"), "country row has no country in dim_country"),

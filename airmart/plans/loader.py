@@ -1,10 +1,9 @@
 """The batch load: sources to staging, dimensions and facts, on disk.
 
 Tables live under a warehouse root, one folder per table.  Every write goes
-to a new version folder (``<root>/<table>/v=<run>``) and only then is the
-table's pointer (``<root>/<table>/_current``) moved to it, so a job that
-fails half-way leaves the previous version in place: an interrupted or
-failed refresh never loses the old facts, and a restart simply runs again.
+to a new version folder (``<root>/<table>/v=<run>``).  Only when all tables of
+a load are written do readers see any of them (``TableStore.publish``), so an
+interrupted or failed load changes nothing, and a restart simply runs again.
 
 The order is the one a warehouse needs:
 
@@ -17,8 +16,8 @@ The order is the one a warehouse needs:
 3. the five dimensions are extended (insert-only, over the current version
    or the prior dimension state) and written;
 4. the three facts are rebuilt from the written staging and dimension
-   tables; a row whose metric or country does not resolve fails the fact's
-   write job, and that table keeps its previous version.
+   tables; a row whose metric or country does not resolve fails the load;
+5. all new versions become current together.
 
 A second run on the same input writes the same content (dimension keys and
 row ids included; only ``load_timestamp`` records the new run).
@@ -44,50 +43,57 @@ from airmart.sources.manifest import SourceSpec, extract_sources
 # Raw rows that cleaning drops, with their source columns and the reason.
 QUARANTINE_TABLE = "quarantine_rows"
 
+CATALOG_SCHEMA = "table_name string, version string"
+
 
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Versioned Parquet tables under one root folder.
+
+    ``write`` adds a version that only this store sees.  ``publish`` makes all
+    versions written so far current in one step: it adds a catalog, a small
+    table that names the version of every table, and readers use the newest
+    complete catalog.  A crash at any moment leaves the last one in force.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, str | None] = {}
-
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}/_current"
-
-    def current_version(self, table: str) -> str | None:
-        if table not in self._versions:
-            self._versions[table] = self._read_pointer(table)
-        return self._versions[table]
-
-    def _read_pointer(self, table: str) -> str | None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._pointer(table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        row = self.spark.read.text(self._pointer(table)).first()
-        return row[0] if row else None
+        self._number = 0
+        self._versions: dict[str, str] | None = None
+
+    def _current(self) -> dict[str, str]:
+        if self._versions is None:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_catalog")
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            entries = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+            complete = [p for p in entries if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+            self._versions = {}
+            if complete:
+                newest = max(complete, key=lambda p: p.getName())
+                self._number = int(newest.getName().partition("-")[0])
+                rows = self.spark.read.schema(CATALOG_SCHEMA).json(newest.toString()).collect()
+                self._versions = {r["table_name"]: r["version"] for r in rows}
+        return self._versions
 
     def exists(self, table: str) -> bool:
-        return self.current_version(table) is not None
+        return table in self._current()
 
     def read(self, table: str) -> DataFrame:
-        version = self.current_version(table)
-        if version is None:
+        if not self.exists(table):
             raise KeyError(f"table {table} has no version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{table}/{version}")
+        return self.spark.read.parquet(f"{self.root}/{table}/{self._current()[table]}")
 
-    def write(self, table: str, df: DataFrame, run_id: str) -> str:
-        """Write a new version, then point the table at it."""
-        version = f"v={run_id}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{version}")
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
-            self._pointer(table)
-        )
-        self._versions[table] = version
-        return version
+    def write(self, table: str, df: DataFrame, run_id: str) -> None:
+        """Write a new version of one table."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={run_id}")
+        self._current()[table] = f"v={run_id}"
+
+    def publish(self) -> None:
+        """Make every version that this store has written current."""
+        rows = self.spark.createDataFrame(sorted(self._current().items()), CATALOG_SCHEMA)
+        self._number += 1
+        rows.coalesce(1).write.json(f"{self.root}/_catalog/{self._number:012d}-{uuid.uuid4().hex}")
 
 
 @dataclass
@@ -168,8 +174,6 @@ def refresh_warehouse(
     def staged(source: str) -> DataFrame:
         return store.read(STAGING_NAMES[source])
 
-    for source in STAGING_NAMES:
-        store.current_version(STAGING_NAMES[source])
     planned = Warehouse.from_cleaned(spark, staged, [], existing, materialize_dimensions=False)
     counts: dict[str, int] = {}
 
@@ -210,8 +214,9 @@ def run_load(
     run_id = run_id or uuid.uuid4().hex
     raw = extract_sources(spark, manifest)
     store = TableStore(spark, root)
-    result = load_staging(spark, raw, store, run_id)
-    return refresh_warehouse(spark, store, run_id, prior, result)
+    result = refresh_warehouse(spark, store, run_id, prior, load_staging(spark, raw, store, run_id))
+    store.publish()
+    return result
 
 
 def warehouse_root(spark: SparkSession, name: str) -> str:

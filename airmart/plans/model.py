@@ -51,7 +51,7 @@ class Warehouse:
         spark: SparkSession,
         raw: Mapping[str, DataFrame],
         prior: Mapping[str, DataFrame] | None = None,
-        strict_facts: bool = True,
+        unresolved: str = "fail",
     ) -> "Warehouse":
         """Plan every table from raw sources and the prior dimension state.
 
@@ -68,7 +68,7 @@ class Warehouse:
                 cleaned[source] = materialize(CLEANERS[source](raw[source]))
             return cleaned[source]
 
-        return cls.from_cleaned(spark, clean, [s for s in STAGING_NAMES if s in raw], prior, strict_facts=strict_facts)
+        return cls.from_cleaned(spark, clean, [s for s in STAGING_NAMES if s in raw], prior, unresolved=unresolved)
 
     @classmethod
     def from_cleaned(
@@ -78,15 +78,16 @@ class Warehouse:
         sources: list[str],
         prior: Mapping[str, DataFrame] | None = None,
         materialize_dimensions: bool = True,
-        strict_facts: bool = True,
+        unresolved: str = "fail",
     ) -> "Warehouse":
         """Plan staging, dimensions and facts from cleaned sources.
 
         ``clean(source)`` returns a source's cleaned rows (for example a
         staging table already written).  Dimensions are materialised, so a
-        dimension is stored before any fact or report reads it.  With
-        ``strict_facts`` a financial or country row that does not resolve its
-        dimension fails the fact; without, the row is left out.
+        dimension is stored before any fact or report reads it.  A financial
+        or country row that does not resolve its dimension fails the fact, is
+        left out or is kept with a NULL key, as ``unresolved`` says: "fail",
+        "drop" or "keep".
         """
         prior = dict(prior or {})
         w = cls(spark, {})
@@ -105,9 +106,9 @@ class Warehouse:
         b["dim_metric"] = lambda: keep(dims.build_dim_metric(clean("financials"), prior.get("dim_metric")))
         b["dim_aircraft"] = lambda: keep(dims.build_dim_aircraft(clean("aircraft"), prior.get("dim_aircraft")))
         b["fact_passenger_movements"] = lambda: facts.build_fact_movements(clean("movements"), w["dim_airport"])
-        b["fact_airline_financials"] = lambda: facts.build_fact_financials(clean("financials"), w["dim_metric"], strict_facts)
+        b["fact_airline_financials"] = lambda: facts.build_fact_financials(clean("financials"), w["dim_metric"], unresolved)
         b["fact_world_transport_stats"] = lambda: facts.build_fact_country_traffic(
-            clean("country_traffic"), w["dim_country"], strict_facts
+            clean("country_traffic"), w["dim_country"], unresolved
         )
         w._builders = b
         return w

@@ -32,18 +32,22 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def exact_percentage(numerator: Column, denominator: Column) -> Column:
-    """``numerator * 100 / denominator`` in decimal arithmetic.
+def rounded_percentage(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """``numerator * 100 / denominator``, rounded once, half away from zero.
 
-    Used before ``ROUND`` so that halves round half away from zero as the
-    exact value says, not as its binary approximation would; NULL when the
-    denominator is 0 or either side is NULL.
+    The quotient is found by whole-number division, so no digit is lost before
+    it is rounded: 12.3449999 gives 12.34.  NULL when the denominator is 0 or
+    either side is NULL.
     """
-    return F.try_divide(numerator.cast("decimal(28,2)") * F.lit(100), denominator.cast("decimal(28,2)"))
+    n, d = numerator.cast("decimal(28,2)"), denominator.cast("decimal(28,2)")
+    twice = F.abs(d) * F.lit(2)
+    scaled = F.abs(n) * F.lit(200 * 10**places) + F.abs(d)
+    steps = ((scaled - scaled % twice) / twice).cast("double") / F.lit(float(10**places))
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -steps).otherwise(steps))
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` in decimal arithmetic (see above)."""
+    """``numerator / denominator`` in decimal arithmetic."""
     return F.try_divide(numerator.cast("decimal(28,2)"), denominator.cast("decimal(28,2)"))
 
 
@@ -52,6 +56,11 @@ def rounded(value: Column, places: int) -> Column:
     return F.round(value, places).cast("double")
 
 
+def with_year(facts: DataFrame) -> DataFrame:
+    """Fact rows that have a date, with its ``year``, which the key itself gives."""
+    return facts.where(F.col("date_key").isNotNull()).withColumn("year", F.floor(F.col("date_key") / 10000).cast("int"))
+
+
 def scalar(df: DataFrame) -> Column:
     """The single value of a one-row, one-column DataFrame, as a column.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airmart.plans.reports.common import latest_calendar_year, name_in, ratio, rounded, same_name, scalar
+from airmart.plans.reports.common import latest_calendar_year, name_in, ratio, rounded, same_name, scalar, with_year
 
 PEERS = ("Tavaria", "Velmoria", "Quessa", "Brannock Islands")
 PEERS_WITH_LATEST = ("Tavaria", "Velmoria", "Quessa", "Brannock Islands", "Sorvel")
@@ -27,7 +27,7 @@ def _rows(w, with_date: bool = True) -> DataFrame:
         w["dim_country"].select("country_key", "country_name"), "country_key"
     )
     if with_date:
-        rows = rows.join(w["dim_date"].select("date_key", "year"), "date_key")
+        rows = with_year(rows)
     return rows
 
 
@@ -76,11 +76,11 @@ def regional_share(
     rows = _rows(w).where(F.col("year") == year)
     is_home = same_name("country_name", home)
     home_rows = F.count(F.when(is_home, F.lit(1)))
-    home_value = F.when(
-        home_rows > 1, F.raise_error(F.lit(f"{home} has more than one passenger figure in {year}"))
-    ).otherwise(F.max(F.when(is_home, F.col("passengers"))))
+    home_value = F.max(F.when(is_home, F.col("passengers")))
     total = F.sum(F.when(name_in("country_name", countries), F.col("passengers")))
-    return rows.agg(ratio(home_value * F.lit(100.0), total).alias("home_percentage"))
+    error = F.raise_error(F.lit(f"{home} has more than one passenger figure in {year}"))
+    share = F.when(F.col("n") > 1, error).otherwise(ratio(F.col("own") * F.lit(100.0), F.col("total")))
+    return rows.agg(home_rows.alias("n"), home_value.alias("own"), total.alias("total")).select(share.alias("home_percentage"))
 
 
 def countries_missing_year(w, present: int = 2018, missing: int = 2019) -> DataFrame:
@@ -91,7 +91,7 @@ def countries_missing_year(w, present: int = 2018, missing: int = 2019) -> DataF
 
 
 def _latest_fact_year(w) -> Column:
-    return scalar(w["fact_world_transport_stats"].join(w["dim_date"], "date_key").agg(F.max("year")))
+    return scalar(with_year(w["fact_world_transport_stats"]).agg(F.max("year")))
 
 
 def _peers_in(w, year: Column, countries: Sequence[str]) -> DataFrame:

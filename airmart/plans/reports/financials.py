@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmart.plans.reports.common import (
-    exact_percentage,
     latest_calendar_year,
     ratio,
-    rounded,
+    rounded_percentage,
     same_name,
     scalar,
     sum_or_zero,
+    with_year,
 )
 
 MONEY_SUM = "decimal(30,2)"
@@ -32,7 +32,7 @@ def _rows(w, with_date: bool = True) -> DataFrame:
         w["dim_metric"].select("metric_key", "metric_name", "metric_category"), "metric_key"
     )
     if with_date:
-        rows = rows.join(w["dim_date"].select("date_key", "year"), "date_key")
+        rows = with_year(rows)
     return rows
 
 
@@ -138,12 +138,17 @@ def revenue_per_passenger_strict(w, year: int = 2023, currency: str = "LKR") ->
     has two or more figures, NULL when either has none."""
     rows = _year_currency(w, year, currency)
 
-    def single(metric: str) -> Column:
-        n = F.count(F.when(_is(metric), F.lit(1)))
-        only = F.max(F.when(_is(metric), F.col("value")))
-        return F.when(n > 1, F.raise_error(F.lit(f"more than one {metric} figure for the year"))).otherwise(only)
+    def figures(metric: str) -> list[Column]:
+        own = F.when(_is(metric), F.struct("value"))
+        return [F.count(own).alias(f"n_{metric}"), F.max(own)["value"].alias(metric)]
 
-    return rows.agg(ratio(single("Revenue"), single("Passengers")).alias("lkr_revenue_per_passenger"))
+    # Both counts are tested before anything is divided: a missing figure on
+    # one side must not hide an ambiguous one on the other.
+    value = ratio(F.col("Revenue"), F.col("Passengers"))
+    for metric in ("Revenue", "Passengers"):
+        error = F.raise_error(F.lit(f"more than one {metric} figure for the year"))
+        value = F.when(F.col(f"n_{metric}") > 1, error).otherwise(value)
+    return rows.agg(*figures("Revenue"), *figures("Passengers")).select(value.alias("lkr_revenue_per_passenger"))
 
 
 def employee_trend(w) -> DataFrame:
@@ -176,7 +181,7 @@ def cargo_revenue_share(w) -> DataFrame:
             "year",
             "passenger_revenue",
             "cargo_revenue",
-            rounded(exact_percentage(F.col("cargo_revenue"), F.col("passenger_revenue")), 2).alias(
+            rounded_percentage(F.col("cargo_revenue"), F.col("passenger_revenue")).alias(
                 "cargo_as_pct_of_passenger_revenue"
             ),
         )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from airmart.functions.text import ci_ai
 from airmart.plans.reports.common import (
-    exact_percentage,
     exact_ratio,
+    rounded_percentage,
     latest_calendar_year,
     ratio,
     rounded,
@@ -220,11 +220,8 @@ def national_yoy_growth(w) -> DataFrame:
             "year",
             "total_passengers",
             "previous_year_passengers",
-            rounded(
-                exact_percentage(
-                    F.col("total_passengers") - F.col("previous_year_passengers"), F.col("previous_year_passengers")
-                ),
-                2,
+            rounded_percentage(
+                F.col("total_passengers") - F.col("previous_year_passengers"), F.col("previous_year_passengers")
             ).alias("growth_percentage"),
         )
         .orderBy("year")
@@ -307,7 +304,7 @@ def _hub_yearly(w, airport: str) -> DataFrame:
 
 
 def _hub_percentage() -> Column:
-    return rounded(exact_percentage(F.col("hub_passengers"), F.col("total_passengers")), 2).alias("hub_percentage")
+    return rounded_percentage(F.col("hub_passengers"), F.col("total_passengers")).alias("hub_percentage")
 
 
 def hub_share(w, airport: str = "QZH") -> DataFrame:

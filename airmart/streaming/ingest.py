@@ -19,6 +19,7 @@ batch that ran but was not committed is rewritten, not duplicated.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from airmart.functions.numbers import COUNT_JUNK, PASSENGER_JUNK, parse_whole_number
 from airmart.functions.periods import with_period_key
 from airmart.functions.text import clean_text
+from airmart.operators.keys import number_in_order
 from airmart.schemas import RAW_SCHEMAS, SHEET_COLUMNS
 
-# Bits left for the row number inside one micro-batch.
-BATCH_ROW_BITS = 42
+# Bits left for the row number inside one micro-batch.  Rows of a batch are
+# numbered without gaps, so 2**36 rows a batch and 2**27 batches fit.
+BATCH_ROW_BITS = 36
 
 
 def clean_movement_rows(raw: DataFrame) -> DataFrame:
@@ -43,24 +46,21 @@ def clean_movement_rows(raw: DataFrame) -> DataFrame:
     ).where(F.col("date_key").isNotNull())
 
 
-def arriving_movements(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def arriving_movements(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw traffic files under ``source`` as a stream, de-duplicated."""
-    raw = (
-        spark.readStream.schema(RAW_SCHEMAS["movements"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS["movements"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(source)
     return raw.dropDuplicates(SHEET_COLUMNS["movements"])
 
 
 def _append_batch(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        mono = F.monotonically_increasing_id()
-        row = F.when(mono < 2**BATCH_ROW_BITS, mono).otherwise(
-            F.raise_error(F.lit("micro-batch too large for its row ids"))
-        )
-        out = clean_movement_rows(batch).select(
-            (F.lit(batch_id).cast("bigint") * F.lit(2**BATCH_ROW_BITS) + row).alias("movement_id"),
+        rows = clean_movement_rows(batch).persist(StorageLevel.DISK_ONLY)
+        numbered = number_in_order(rows, rows.columns, "_row")
+        out = numbered.select(
+            (F.lit(batch_id).cast("bigint") * F.lit(2**BATCH_ROW_BITS) + F.col("_row")).alias("movement_id"),
             "date_key",
             "airport_iata",
             "passengers",
@@ -69,6 +69,7 @@ def _append_batch(sink: str):
             F.current_timestamp().alias("load_timestamp"),
         )
         out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        rows.unpersist()
 
     return write
 
@@ -78,7 +79,7 @@ def start_movement_ingest(
     source: str,
     sink: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` processes what has arrived

@@ -49,7 +49,7 @@ def start_monthly_totals(
     source: str,
     sink: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     totals = monthly_airport_totals(clean_movement_rows(arriving_movements(spark, source, files_per_batch)))
