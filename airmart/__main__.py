@@ -15,21 +15,7 @@ import argparse
 import inspect
 import sys
 
-from airmart.plans.reports import countries, cross, financials, listings, traffic
-
-REPORT_MODULES = (traffic, financials, countries, cross, listings)
-
-
-def available_reports() -> dict:
-    out = {}
-    for module in REPORT_MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params and params[0] == "w":
-                    out[name] = fn
-    return out
-
+from airmart.plans.reports.catalog import available_reports
 
 def _value(text: str, default):
     """A parameter as its default's type: a list where the report takes several values."""

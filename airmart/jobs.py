@@ -10,11 +10,14 @@ defaults; call the functions in ``airmart.plans.reports`` for others.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.plans import loader, quality
 from airmart.plans.model import Warehouse
-from airmart.plans.reports import countries, cross, financials, listings, traffic
+from airmart.plans.reports.catalog import available_reports
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
 from airmart.sources.folder import read_prior_dimensions, read_sources
 from airmart.sources.manifest import describe_sources, extract_sources as _extract, folder_manifest
@@ -36,66 +39,52 @@ def _staging(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return staging_table(CLEANERS[source](raw), STAGING_NAMES[source])
 
 
-# Staging -------------------------------------------------------------------
-
-
-def load_staging_movements(spark, folder):
-    return _staging(spark, folder, "movements")
-
-
-def load_staging_financials(spark, folder):
-    return _staging(spark, folder, "financials")
-
-
-def load_staging_country_traffic(spark, folder):
-    return _staging(spark, folder, "country_traffic")
-
-
-def load_staging_aircraft(spark, folder):
-    return _staging(spark, folder, "aircraft")
-
-
-def load_staging_routes(spark, folder):
-    return _staging(spark, folder, "routes")
-
-
-def load_staging_airports(spark, folder):
-    return _staging(spark, folder, "airports")
-
-
-# Dimensions and facts --------------------------------------------------------
-
-
-def build_dim_date(spark, folder):
-    return warehouse(spark, folder)["dim_date"]
-
-
-def build_dim_airport(spark, folder):
-    return warehouse(spark, folder)["dim_airport"]
+def _written(spark: SparkSession, table: str, df: DataFrame, root: str | None) -> DataFrame:
+    """Replace one table under ``root`` and return it; a failed write leaves the old version."""
+    store = loader.TableStore(spark, root or loader.warehouse_root(spark, "warehouse"))
+    store.write(table, df, uuid.uuid4().hex)
+    store.publish()
+    return store.read(table)
 
 
-def build_dim_country(spark, folder):
-    return warehouse(spark, folder)["dim_country"]
+# Each job below builds one table and writes it under ``root``, by default a
+# fresh folder under the session's checkpoint folder.
 
 
-def build_dim_metric(spark, folder):
-    return warehouse(spark, folder)["dim_metric"]
+def _staging_job(source: str) -> Callable[..., DataFrame]:
+    table = STAGING_NAMES[source]
 
+    def job(spark, folder, root=None):
+        raw = read_sources(spark, folder, [source])[source]
+        return _written(spark, table, staging_table(CLEANERS[source](raw), table), root)
 
-def build_dim_aircraft(spark, folder):
-    return warehouse(spark, folder)["dim_aircraft"]
+    job.__name__, job.__doc__ = f"load_staging_{source}", f"Clean the {source} source and replace {table}."
+    return job
 
 
-def build_fact_movements(spark, folder):
-    return warehouse(spark, folder, unresolved="fail")["fact_passenger_movements"]
+def _table_job(name: str, table: str) -> Callable[..., DataFrame]:
+    def job(spark, folder, root=None):
+        return _written(spark, table, warehouse(spark, folder, unresolved="fail")[table], root)
 
+    job.__name__, job.__doc__ = name, f"Build {table} from the sources and write it."
+    return job
 
-def build_fact_financials(spark, folder):
-    return warehouse(spark, folder, unresolved="fail")["fact_airline_financials"]
 
+load_staging_movements = _staging_job("movements")
+load_staging_financials = _staging_job("financials")
+load_staging_country_traffic = _staging_job("country_traffic")
+load_staging_aircraft = _staging_job("aircraft")
+load_staging_routes = _staging_job("routes")
+load_staging_airports = _staging_job("airports")
 
-def build_fact_country_traffic(spark, folder):
-    return warehouse(spark, folder, unresolved="fail")["fact_world_transport_stats"]
+build_dim_date = _table_job("build_dim_date", "dim_date")
+build_dim_airport = _table_job("build_dim_airport", "dim_airport")
+build_dim_country = _table_job("build_dim_country", "dim_country")
+build_dim_metric = _table_job("build_dim_metric", "dim_metric")
+build_dim_aircraft = _table_job("build_dim_aircraft", "dim_aircraft")
+build_fact_movements = _table_job("build_fact_movements", "fact_passenger_movements")
+build_fact_financials = _table_job("build_fact_financials", "fact_airline_financials")
+build_fact_country_traffic = _table_job("build_fact_country_traffic", "fact_world_transport_stats")
 
 
 # Loads -----------------------------------------------------------------------
@@ -157,236 +146,16 @@ def check_constraints(spark, folder):
     return quality.check_constraints(warehouse(spark, folder, unresolved="keep"))
 
 
-# Airport traffic -------------------------------------------------------------
-
-
-def airport_totals(spark, folder):
-    return traffic.airport_totals(warehouse(spark, folder))
-
-
-def quarterly_traffic(spark, folder):
-    return traffic.quarterly_traffic(warehouse(spark, folder))
-
-
-def monthly_traffic(spark, folder):
-    return traffic.monthly_traffic(warehouse(spark, folder))
-
-
-def busiest_months(spark, folder):
-    return traffic.busiest_months(warehouse(spark, folder))
-
-
-def airport_market_share(spark, folder):
-    return traffic.airport_market_share(warehouse(spark, folder))
-
-
-def passengers_per_movement(spark, folder):
-    return traffic.passengers_per_movement(warehouse(spark, folder))
-
-
-def airport_yoy_growth(spark, folder):
-    return traffic.airport_yoy_growth(warehouse(spark, folder))
-
-
-def low_traffic_airports(spark, folder):
-    return traffic.low_traffic_airports(warehouse(spark, folder))
-
-
-def quarter_movements(spark, folder):
-    return traffic.quarter_movements(warehouse(spark, folder))
-
-
-def yearly_traffic(spark, folder):
-    return traffic.yearly_traffic(warehouse(spark, folder))
-
-
-def airport_totals_by_name(spark, folder):
-    return traffic.airport_totals_by_name(warehouse(spark, folder))
-
-
-def latest_year_monthly_traffic(spark, folder):
-    return traffic.latest_year_monthly_traffic(warehouse(spark, folder))
-
-
-def national_yoy_growth(spark, folder):
-    return traffic.national_yoy_growth(warehouse(spark, folder))
-
-
-def passengers_per_flight_by_name(spark, folder):
-    return traffic.passengers_per_flight_by_name(warehouse(spark, folder))
-
-
-def weekend_split(spark, folder):
-    return traffic.weekend_split(warehouse(spark, folder))
-
-
-def weekend_split_by_airport(spark, folder):
-    return traffic.weekend_split_by_airport(warehouse(spark, folder))
-
-
-def busiest_days(spark, folder):
-    return traffic.busiest_days(warehouse(spark, folder))
-
-
-def peak_quarter(spark, folder):
-    return traffic.peak_quarter(warehouse(spark, folder))
-
-
-def traffic_date_range(spark, folder):
-    return traffic.traffic_date_range(warehouse(spark, folder))
-
-
-def hub_share(spark, folder):
-    return traffic.hub_share(warehouse(spark, folder))
-
-
-def hub_share_all_years(spark, folder):
-    return traffic.hub_share_all_years(warehouse(spark, folder))
-
-
-def approx_top_airports(spark, folder):
-    return traffic.approx_top_airports(warehouse(spark, folder))
-
-
-# Airline financials ----------------------------------------------------------
-
-
-def metrics_for_years(spark, folder):
-    return financials.metrics_for_years(warehouse(spark, folder))
-
-
-def revenue_vs_loss(spark, folder):
-    return financials.revenue_vs_loss(warehouse(spark, folder))
-
-
-def revenue_vs_loss_in_currencies(spark, folder):
-    return financials.revenue_vs_loss_in_currencies(warehouse(spark, folder))
-
-
-def revenue_vs_loss_financial(spark, folder):
-    return financials.revenue_vs_loss_financial(warehouse(spark, folder))
-
-
-def operational_metrics(spark, folder):
-    return financials.operational_metrics(warehouse(spark, folder))
-
-
-def latest_operational_metrics(spark, folder):
-    return financials.latest_operational_metrics(warehouse(spark, folder))
-
-
-def financial_totals_in_currency(spark, folder):
-    return financials.financial_totals_in_currency(warehouse(spark, folder))
-
-
-def rows_in_currency(spark, folder):
-    return financials.rows_in_currency(warehouse(spark, folder))
-
-
-def revenue_per_passenger(spark, folder):
-    return financials.revenue_per_passenger(warehouse(spark, folder))
-
-
-def revenue_per_passenger_strict(spark, folder):
-    return financials.revenue_per_passenger_strict(warehouse(spark, folder))
-
-
-def employee_trend(spark, folder):
-    return financials.employee_trend(warehouse(spark, folder))
-
-
-def average_load_factor(spark, folder):
-    return financials.average_load_factor(warehouse(spark, folder))
-
-
-def cargo_revenue_share(spark, folder):
-    return financials.cargo_revenue_share(warehouse(spark, folder))
-
-
-def worst_loss_year(spark, folder):
-    return financials.worst_loss_year(warehouse(spark, folder))
-
-
-# Country comparison ----------------------------------------------------------
-
-
-def peer_series(spark, folder):
-    return countries.peer_series(warehouse(spark, folder))
-
-
-def fastest_growing_countries(spark, folder):
-    return countries.fastest_growing_countries(warehouse(spark, folder))
-
-
-def regional_share(spark, folder):
-    return countries.regional_share(warehouse(spark, folder))
-
-
-def countries_missing_year(spark, folder):
-    return countries.countries_missing_year(warehouse(spark, folder))
-
-
-def peers_latest_fact_year(spark, folder):
-    return countries.peers_latest_fact_year(warehouse(spark, folder))
-
-
-def peers_latest_calendar_year(spark, folder):
-    return countries.peers_latest_calendar_year(warehouse(spark, folder))
-
-
-def top_countries_latest_fact_year(spark, folder):
-    return countries.top_countries_latest_fact_year(warehouse(spark, folder))
-
-
-def top_countries_latest_calendar_year(spark, folder):
-    return countries.top_countries_latest_calendar_year(warehouse(spark, folder))
-
-
-def country_vs_world(spark, folder):
-    return countries.country_vs_world(warehouse(spark, folder))
-
-
-def country_totals(spark, folder):
-    return countries.country_totals(warehouse(spark, folder))
-
-
-# Across facts ------------------------------------------------------------------
-
-
-def reconcile_sources(spark, folder):
-    return cross.reconcile_sources(warehouse(spark, folder))
-
-
-def carrier_share(spark, folder):
-    return cross.carrier_share(warehouse(spark, folder))
-
-
-def carrier_share_first_value(spark, folder):
-    return cross.carrier_share_first_value(warehouse(spark, folder))
-
-
-def revenue_vs_traffic(spark, folder):
-    return cross.revenue_vs_traffic(warehouse(spark, folder))
-
-
-def revenue_traffic_correlation(spark, folder):
-    return cross.revenue_traffic_correlation(warehouse(spark, folder))
-
-
-# Dimension listings ------------------------------------------------------------
-
-
-def metric_catalog(spark, folder):
-    return listings.metric_catalog(warehouse(spark, folder))
-
+# Reports -----------------------------------------------------------------------
 
-def country_count(spark, folder):
-    return listings.country_count(warehouse(spark, folder))
 
+def _over_folder(report: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark, folder):
+        return report(warehouse(spark, folder))
 
-def fleet_listing(spark, folder):
-    return listings.fleet_listing(warehouse(spark, folder))
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
 
 
-def fleet_by_manufacturer(spark, folder):
-    return listings.fleet_by_manufacturer(warehouse(spark, folder))
+# Each report of the library is a job of the same name.
+globals().update({name: _over_folder(report) for name, report in available_reports().items()})

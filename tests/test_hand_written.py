@@ -7,10 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from airmart import jobs
 from airmart.functions.calendar import annual_date_key, date_of_key
 from airmart.operators.dimension import greedy_unique_members
+from airmart.plans.loader import TableStore
 from airmart.plans.model import Warehouse
 from airmart.plans.reports import countries, financials
+from airmart.plans.reports.catalog import available_reports
 from airmart.plans.reports.common import rounded_percentage
 from airmart.sources.folder import read_prior_dimensions, read_sources
 from airmart.streaming.ingest import _append_batch
@@ -99,3 +102,15 @@ def test_members_unique_in_both_keys(spark):
         "o",
     )
     assert sorted((r["code"], r["name"]) for r in members.collect()) == [("a", "x"), ("b", "y")]
+
+
+def test_jobs_write_their_tables(spark, sf_small, scratch):
+    for job, table in ((jobs.build_dim_metric, "dim_metric"), (jobs.load_staging_aircraft, "stg_aircraft")):
+        first = sorted(map(str, job(spark, sf_small, scratch).drop("load_timestamp").collect()))
+        again = sorted(map(str, job(spark, sf_small, scratch).drop("load_timestamp").collect()))
+        stored = TableStore(spark, scratch).read(table).drop("load_timestamp")
+        assert first == again == sorted(map(str, stored.collect())) and first
+
+
+def test_every_report_is_a_job():
+    assert all(callable(getattr(jobs, name)) for name in available_reports())
