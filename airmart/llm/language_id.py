@@ -91,12 +91,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _train(texts: list[str], labels: np.ndarray, languages: list[str]) -> LanguageModel:
-    grams = [ngrams(t) for t in texts]
+    # Small types: the sample's vectors stay in memory through all epochs.
+    vectors = [(b.astype(np.uint16), n.astype(np.float32)) for b, n in map(ngrams, texts)]
     seen = np.zeros(_BUCKETS)
-    for buckets, _ in grams:
+    for buckets, _ in vectors:
         seen[buckets] += 1
     idf = np.log((1 + len(texts)) / (1 + seen)) + 1
-    vectors = [_vector(b, n, idf) for b, n in grams]
+    for i, (buckets, found) in enumerate(vectors):
+        vectors[i] = buckets, _vector(buckets, found, idf)[1].astype(np.float32)
     held = np.arange(len(texts)) % 5 == 4
     z, n = np.zeros((2, _BUCKETS, len(languages)))
 

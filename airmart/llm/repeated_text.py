@@ -38,7 +38,7 @@ PERIOD = 73
 COVER = np.array([1, 2, 4, 8, 16, 32, 37, 55, 64])
 
 _BYTES = np.concatenate([_VALUES[:65], mix(_VALUES[97:123], 6), _VALUES[91:]])  # upper case counts here
-_BLOCK = 1 << 21
+_BLOCK = 1 << 20
 _SENT = "part int, chunk bigint, names binary, at binary, docs binary, ends binary, known binary"
 
 
@@ -203,14 +203,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     about = find(docs).withColumnsRenamed({c: f"_{c}" for c in ("copied", "near", "found")})
     joined = join_known(docs.drop("repeats"), about, "left")
-    return joined.withColumn("repeats", cut("text", "_copied", "_near", "_found")).drop("_copied", "_near", "_found")
+    # Not deterministic, for the planner: so a filter on the result doesn't run it twice.
+    return joined.withColumn("repeats", cut.asNondeterministic()("text", "_copied", "_near", "_found")).drop("_copied", "_near", "_found")
 
 
 def kept_text(repeats: Column) -> Column:
-    """The remaining text; characters that a cut has split go as well."""
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: data.decode("utf-8", "ignore"))
-
-    return decoded(repeats["kept"])
+    """The remaining text; characters that a cut has split go, as do replacement characters."""
+    return F.replace(F.make_valid_utf8(repeats["kept"].cast("string")), F.lit("\ufffd"), F.lit(""))

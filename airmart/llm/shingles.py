@@ -7,6 +7,8 @@ word is the difference of two running sums, so no Python code runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -43,20 +45,21 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE, n)[:n], powers(pow(_BASE, -1, 2**64), n)
 
 
-def blocks(texts: pa.Array, most: int = 1 << 20) -> list[tuple[int, list[bytes]]]:
+def blocks(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Groups of whole texts in UTF-8 of about ``most`` bytes: first row, texts.
 
     Bounds the memory that a batch needs; a longer text is a group of its own.
     """
-    found, own, size, first = [], [], 0, 0
+    own, size, first = [], 0, 0
     for i, text in enumerate(texts.cast(pa.large_binary())):
         data = text.as_py() or b""
         if own and size + len(data) > most:
-            found.append((first, own))
+            yield first, own
             own, size, first = [], 0, i
         own.append(data)
         size += len(data)
-    return [*found, (first, own)] if own else found
+    if own:
+        yield first, own
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
