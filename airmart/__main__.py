@@ -5,7 +5,8 @@
     python -m airmart list
 
 ``--sources`` is a folder of ``<source>_raw.parquet`` tables (and optional
-``prior_dim_*`` tables).  Report parameters are passed as ``name=value``;
+``prior_dim_*`` tables); ``--source movements='/landing/traffic/*.xlsx'`` takes
+one source from workbooks, JSON or another table instead.  Report parameters are passed as ``name=value``;
 integers are converted, and comma-separated values become lists.
 """
 
@@ -29,7 +30,14 @@ def main(argv=None) -> int:
     load = sub.add_parser("load", help="load sources into a warehouse root")
     load.add_argument("--sources", required=True)
     load.add_argument("--root", required=True)
-    report = sub.add_parser("report", help="run a report over a loaded warehouse")
+    load.add_argument(
+        "--source",
+        action="append",
+        default=[],
+        metavar="NAME=LOCATION",
+        help="read this source from elsewhere: .parquet, .json or .xlsx, also as a glob",
+    )
+    report =sub.add_parser("report", help="run a report over a loaded warehouse")
     report.add_argument("name")
     report.add_argument("--root", required=True)
     report.add_argument("--param", action="append", default=[])
@@ -50,13 +58,18 @@ def main(argv=None) -> int:
     from airmart.plans.model import Warehouse
     from airmart.schemas import ALL_TABLES
     from airmart.sources.folder import read_prior_dimensions
-    from airmart.sources.manifest import folder_manifest
+    from airmart.sources.manifest import SourceSpec, folder_manifest
 
+    if args.command == "load":
+        manifest = folder_manifest(args.sources)
+        elsewhere = dict(s.partition("=")[::2] for s in args.source)
+        if unknown := sorted(set(elsewhere) - set(manifest)):
+            print(f"unknown sources: {', '.join(unknown)}", file=sys.stderr)
+            return 2
+        manifest |= {name: SourceSpec(location) for name, location in elsewhere.items()}
     spark = SparkSession.builder.appName(f"airmart-{args.command}").getOrCreate()
     if args.command == "load":
-        result = loader.run_load(
-            spark, folder_manifest(args.sources), args.root, read_prior_dimensions(spark, args.sources)
-        )
+        result = loader.run_load(spark, manifest, args.root, read_prior_dimensions(spark, args.sources))
         for table, rows in result.written.items():
             print(f"{table}\t{rows}")
         return 0
