@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
+from airmart.__main__ import main
 from airmart.plans import loader
-from airmart.schemas import ALL_TABLES
+from airmart.schemas import ALL_TABLES, SHEET_COLUMNS
 from airmart.sources.folder import read_prior_dimensions
 from airmart.sources.manifest import SourceError, SourceSpec, folder_manifest
+from tests.test_sources import _xlsx as workbook
+
+# Cell style 1 shows a date.
+DATE_STYLE = (
+    '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
+)
 
 
 def _content(store, table):
@@ -68,3 +77,21 @@ def test_audit_counts_match_sources(spark, sf_small, scratch):
     raw_count = spark.read.parquet(os.path.join(sf_small, "movements_raw.parquet")).count()
     assert rows[("read", "movements_raw")] == raw_count
     assert rows[("written", "stg_movements")] <= raw_count
+
+
+def test_command_line_loads_workbooks_and_json(spark, sf_small, scratch):
+    # Made-up delivery: one traffic row with a real date cell, and one airport.
+    columns = SHEET_COLUMNS["movements"]
+    values = {"airport_iata": "QZH", "passengers": "120", "aircraft_movements": "3", "country": "Tavaria"}
+    header = "".join(f'<c t="inlineStr"><is><t>{c}</t></is></c>' for c in columns)
+    row = "".join('<c s="1"><v>44259</v></c>' if c == "period" else f'<c t="inlineStr"><is><t>{values[c]}</t></is></c>' for c in columns)
+    with open(f"{scratch}/traffic.xlsx", "wb") as fh:
+        fh.write(workbook([], f'<row r="1">{header}</row><row r="2">{row}</row>', DATE_STYLE))
+    with open(f"{scratch}/airports.json", "w", encoding="utf-8") as fh:
+        json.dump([{"iata": "QZH", "name": "Made-up Field", "city": "Nowhere"}], fh)
+    sources = [f"movements={scratch}/*.xlsx", f"airports={scratch}/airports.json"]
+    root = f"{scratch}/wh"
+    assert main(["load", "--sources", sf_small, "--root", root, "--source", sources[0], "--source", sources[1]]) == 0
+    loaded = loader.TableStore(spark, root).read("fact_passenger_movements").collect()
+    assert [(r.date_key, r.passengers) for r in loaded] == [(20210304, 120)]
+    assert main(["load", "--sources", sf_small, "--root", root, "--source", "ships=x.json"]) == 2
