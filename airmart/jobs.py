@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airmart.operators.materialize import temporary_copies
 from airmart.plans import loader, quality
 from airmart.plans.model import Warehouse
 from airmart.plans.reports.catalog import available_reports
@@ -56,7 +57,8 @@ def _staging_job(source: str) -> Callable[..., DataFrame]:
 
     def job(spark, folder, root=None):
         raw = read_sources(spark, folder, [source])[source]
-        return _written(spark, table, staging_table(CLEANERS[source](raw), table), root)
+        with temporary_copies(spark):
+            return _written(spark, table, staging_table(CLEANERS[source](raw), table), root)
 
     job.__name__, job.__doc__ = f"load_staging_{source}", f"Clean the {source} source and replace {table}."
     return job
@@ -64,7 +66,8 @@ def _staging_job(source: str) -> Callable[..., DataFrame]:
 
 def _table_job(name: str, table: str) -> Callable[..., DataFrame]:
     def job(spark, folder, root=None):
-        return _written(spark, table, warehouse(spark, folder, unresolved="fail")[table], root)
+        with temporary_copies(spark):
+            return _written(spark, table, warehouse(spark, folder, unresolved="fail")[table], root)
 
     job.__name__, job.__doc__ = name, f"Build {table} from the sources and write it."
     return job

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airmart.operators.keys import number_bounded
+from airmart.operators.keys import number_in_order
 from airmart.operators.materialize import materialize
 
 
@@ -27,11 +27,9 @@ def append_new_members(
 
     New keys are consecutive in ``order``, so the same input always yields
     the same keys.  ``columns`` is the dimension's column list, key first.
-    The new members of one load are bounded by the dimension's domain
-    (airports, countries, metrics, models), so they are numbered in one task.
     """
     start = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
-    keyed = number_bounded(new, order, key_col, start=start)
+    keyed = number_in_order(materialize(new), order, key_col, start=start)
     cols = [F.col(c) for c in columns]
     return existing.select(*cols).unionByName(keyed.select(*cols))
 

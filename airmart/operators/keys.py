@@ -14,13 +14,14 @@ and reused by both branches, so counts and numbers always see the same
 partitions.
 
 ``number_bounded`` does the same with one ordered window in one task.  It
-is for sets whose size a domain bounds - the source files of a load, the new
-members of a dimension - where it saves the range sampling and offset jobs.
+is for small sets, such as the source files of a load, where it saves the
+range sampling and offset jobs.
 
 ``source_row_ids`` builds 64-bit ids from a row's origin: the ordinal of its
 source file among all source files, shifted left 32 bits, plus its row number
 in that file.  It needs no sort of the rows themselves, only of the distinct
-file names.
+file names.  That list is stored first, so Spark knows its size and sends it to
+the rows instead of shuffling them by file.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airmart.operators.materialize import materialize
+
 # Rows of one source file must number below 2**ROW_BITS.
 ROW_BITS = 32
 
@@ -81,7 +84,7 @@ def number_bounded(
     id_col: str,
     start: Column | int = 0,
 ) -> DataFrame:
-    """As ``number_in_order``, for a set bounded by its domain (one task)."""
+    """As ``number_in_order``, for a small set (one task)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     start_col = F.lit(start) if isinstance(start, int) else start
     rank = F.row_number().over(Window.orderBy(*order_cols))
@@ -96,7 +99,7 @@ def source_row_ids(df: DataFrame, file_col: str, row_col: str, id_col: str) -> D
     ``[0, 2**32)``; a row outside it fails the job rather than risk a clash.
     """
     files = df.select(F.col(file_col).alias("_file")).distinct()
-    numbered = number_bounded(files, ["_file"], "_file_no")
+    numbered = materialize(number_bounded(files, ["_file"], "_file_no"))
     row = F.col(row_col).cast("bigint")
     checked = F.when(
         row.between(0, 2**ROW_BITS - 1), row

@@ -11,9 +11,37 @@ that reads the stored result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# What removes the copies made inside the innermost ``temporary_copies``.
+_removals: ContextVar[list[Callable[[], object]] | None] = ContextVar("removals", default=None)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every copy that ``materialize`` makes in it.
+
+    For jobs that write their result before the block ends.  A thread started
+    in the block belongs to it only if it runs in a copy of its context.
+    """
+    own: list[Callable[[], object]] = []
+    token = _removals.set(own)
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+        for remove in own:
+            remove()
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -27,10 +55,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = spark.sparkContext.getCheckpointDir()
+    removals = _removals.get()
     if folder:
         path = f"{folder.rstrip('/')}/airmart-{uuid.uuid4().hex}"
+        if removals is not None:
+            removals.append(lambda: _remove_folder(spark, path))
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if removals is not None:
+        removals.append(stored.unpersist)
     stored.count()
     return stored

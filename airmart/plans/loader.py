@@ -26,6 +26,7 @@ row ids included; only ``load_timestamp`` records the new run).
 from __future__ import annotations
 
 import uuid
+from contextvars import copy_context
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from collections.abc import Mapping
@@ -34,8 +35,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airmart.operators.materialize import materialize, temporary_copies
 from airmart.plans.model import Warehouse
-from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
+from airmart.plans.quality import rejected_rows
+from airmart.plans.staging import CLEANERS, STAGING_NAMES, distinct_raw, staging_table
 from airmart.schemas import DIMENSION_TABLES, FACT_TABLES, TABLE_SCHEMAS
 from airmart.sources.manifest import SourceSpec, extract_sources
 
@@ -121,13 +124,21 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
     """Clean each source and replace its staging table, counting as it goes.
 
     Rows read are counted on the raw scan and rows written on the staged
-    rows, by observations attached to the write job itself.
+    rows, by observations attached to the write job itself.  A source whose
+    rows cleaning can reject is de-duplicated once, for its staging table and
+    the quarantine.
     """
     result = LoadResult({}, {})
     load_ts = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    distinct: dict[str, DataFrame] = {}
 
-    def stage(source: str, table: str) -> None:
+    def deduplicate(source: str) -> None:
         counted, read_obs = _read_counting(raw[source], source)
+        distinct[source] = materialize(distinct_raw(counted, source))
+        result.read[source] = int(read_obs.get["rows"])
+
+    def stage(source: str, table: str) -> None:
+        counted, read_obs = (distinct[source], None) if source in distinct else _read_counting(raw[source], source)
         cleaned = CLEANERS[source](counted)
         staged = staging_table(cleaned, table, load_ts)
         if source == "airports":
@@ -136,19 +147,18 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
             staged = cleaned.select(*TABLE_SCHEMAS[table].fieldNames(), "list_position")
         written_obs = Observation(f"written_{table}")
         store.write(table, staged.observe(written_obs, F.count(F.lit(1)).alias("rows")), run_id)
-        result.read[source] = int(read_obs.get["rows"])
+        if read_obs:
+            result.read[source] = int(read_obs.get["rows"])
         result.written[table] = int(written_obs.get["rows"])
 
     def quarantine() -> None:
-        from airmart.plans.quality import rejected_rows
-
-        sources = {s: raw[s] for s in ("movements", "financials", "country_traffic") if s in raw}
-        if sources:
-            store.write(QUARANTINE_TABLE, rejected_rows(sources), run_id)
+        if distinct:
+            store.write(QUARANTINE_TABLE, rejected_rows(distinct), run_id)
 
-    # The six sources and the quarantine are independent: their jobs run
-    # side by side.
-    _in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw] + [(quarantine, ())])
+    # The sources and the quarantine are independent: their jobs run side by side.
+    with temporary_copies(spark):
+        _in_parallel([(deduplicate, (s,)) for s in ("movements", "financials", "country_traffic") if s in raw])
+        _in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw] + [(quarantine, ())])
     result.read = {s: result.read[s] for s in STAGING_NAMES if s in result.read}
     result.written = {t: result.written[t] for t in STAGING_NAMES.values() if t in result.written}
     return result
@@ -198,7 +208,7 @@ def _in_parallel(calls) -> None:
     """Run independent Spark jobs from a few driver threads; re-raise the
     first failure after all have finished."""
     with ThreadPoolExecutor(max_workers=max(1, min(6, len(calls)))) as pool:
-        futures = [pool.submit(fn, *args) for fn, args in calls]
+        futures = [pool.submit(copy_context().run, fn, *args) for fn, args in calls]
     for fut in futures:
         fut.result()
 
@@ -214,7 +224,9 @@ def run_load(
     run_id = run_id or uuid.uuid4().hex
     raw = extract_sources(spark, manifest)
     store = TableStore(spark, root)
-    result = refresh_warehouse(spark, store, run_id, prior, load_staging(spark, raw, store, run_id))
+    staged = load_staging(spark, raw, store, run_id)
+    with temporary_copies(spark):
+        result = refresh_warehouse(spark, store, run_id, prior, staged)
     store.publish()
     return result
 

@@ -50,12 +50,24 @@ def metrics_for_years(w, years: Sequence[int] = (2022, 2023)) -> DataFrame:
     )
 
 
-def _revenue_and_loss(rows: DataFrame, revenue: str, loss: str) -> DataFrame:
+def _figures(w, **metrics: str) -> DataFrame:
+    """Fact rows with their year and one flag per metric.
+
+    Names are compared in the metric table, once per metric instead of once
+    per figure.
+    """
+    flags = w["dim_metric"].select("metric_key", "metric_category", *[_is(m).alias(c) for c, m in metrics.items()])
+    return with_year(w["fact_airline_financials"].join(flags, "metric_key"))
+
+
+def _revenue_and_loss(w, revenue: str, loss: str, only: Column | None = None) -> DataFrame:
+    rows = _figures(w, is_revenue="Revenue", is_loss="Operating Loss")
     return (
-        rows.groupBy("year")
+        (rows if only is None else rows.where(only))
+        .groupBy("year")
         .agg(
-            sum_or_zero(_is("Revenue"), F.col("value")).cast(MONEY_SUM).alias(revenue),
-            sum_or_zero(_is("Operating Loss"), F.col("value")).cast(MONEY_SUM).alias(loss),
+            sum_or_zero(F.col("is_revenue"), F.col("value")).cast(MONEY_SUM).alias(revenue),
+            sum_or_zero(F.col("is_loss"), F.col("value")).cast(MONEY_SUM).alias(loss),
         )
         .orderBy("year")
     )
@@ -63,19 +75,17 @@ def _revenue_and_loss(rows: DataFrame, revenue: str, loss: str) -> DataFrame:
 
 def revenue_vs_loss(w) -> DataFrame:
     """Yearly revenue beside operating loss, every year with a figure."""
-    return _revenue_and_loss(_rows(w), "revenue", "operating_loss")
+    return _revenue_and_loss(w, "revenue", "operating_loss")
 
 
 def revenue_vs_loss_in_currencies(w, currencies: Sequence[str] = ("LKR", "USD")) -> DataFrame:
     """As ``revenue_vs_loss`` over rows in the listed currencies only."""
-    rows = _rows(w).where(F.col("currency").isin(*currencies))
-    return _revenue_and_loss(rows, "total_revenue", "total_operating_loss")
+    return _revenue_and_loss(w, "total_revenue", "total_operating_loss", F.col("currency").isin(*currencies))
 
 
 def revenue_vs_loss_financial(w) -> DataFrame:
     """As ``revenue_vs_loss`` over Financial-category metrics only."""
-    rows = _rows(w).where(F.col("metric_category") == "Financial")
-    return _revenue_and_loss(rows, "total_revenue", "operating_loss")
+    return _revenue_and_loss(w, "total_revenue", "operating_loss", F.col("metric_category") == "Financial")
 
 
 def operational_metrics(w, year: int = 2022) -> DataFrame:
@@ -120,26 +130,23 @@ def rows_in_currency(w, currency: str = "USD") -> DataFrame:
     )
 
 
-def _year_currency(w, year: int, currency: str) -> DataFrame:
-    return _rows(w).where((F.col("year") == year) & (F.col("currency") == currency))
-
-
 def revenue_per_passenger(w, year: int = 2023, currency: str = "LKR") -> DataFrame:
     """Summed revenue over summed carried passengers for one year and
     currency (head counts carry a currency tag too)."""
-    rows = _year_currency(w, year, currency)
-    return rows.agg(
-        ratio(F.sum(F.when(_is("Revenue"), F.col("value"))), F.sum(F.when(_is("Passengers"), F.col("value")))).alias("lkr_revenue_per_passenger")
-    )
+    rows = _figures(w, is_revenue="Revenue", is_passengers="Passengers")
+    revenue, passengers = (F.sum(F.when(F.col(c), F.col("value"))) for c in ("is_revenue", "is_passengers"))
+    rows = rows.where((F.col("year") == year) & (F.col("currency") == currency))
+    return rows.agg(ratio(revenue, passengers).alias("lkr_revenue_per_passenger"))
 
 
 def revenue_per_passenger_strict(w, year: int = 2023, currency: str = "LKR") -> DataFrame:
     """Revenue per passenger from single figures; fails when either metric
     has two or more figures, NULL when either has none."""
-    rows = _year_currency(w, year, currency)
+    rows = _figures(w, is_Revenue="Revenue", is_Passengers="Passengers")
+    rows = rows.where((F.col("year") == year) & (F.col("currency") == currency))
 
     def figures(metric: str) -> list[Column]:
-        own = F.when(_is(metric), F.struct("value"))
+        own = F.when(F.col(f"is_{metric}"), F.struct("value"))
         return [F.count(own).alias(f"n_{metric}"), F.max(own)["value"].alias(metric)]
 
     # Both counts are tested before anything is divided: a missing figure on
@@ -170,11 +177,11 @@ def average_load_factor(w, years: int = 5) -> DataFrame:
 def cargo_revenue_share(w) -> DataFrame:
     """Cargo revenue as a percentage of passenger revenue, per year."""
     return (
-        _rows(w)
+        _figures(w, is_revenue="Revenue", is_cargo="Cargo Revenue")
         .groupBy("year")
         .agg(
-            sum_or_zero(_is("Revenue"), F.col("value")).cast(MONEY_SUM).alias("passenger_revenue"),
-            sum_or_zero(_is("Cargo Revenue"), F.col("value")).cast(MONEY_SUM).alias("cargo_revenue"),
+            sum_or_zero(F.col("is_revenue"), F.col("value")).cast(MONEY_SUM).alias("passenger_revenue"),
+            sum_or_zero(F.col("is_cargo"), F.col("value")).cast(MONEY_SUM).alias("cargo_revenue"),
         )
         .where(F.col("passenger_revenue") > 0)
         .select(

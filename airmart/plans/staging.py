@@ -41,13 +41,20 @@ def with_lineage(raw: DataFrame) -> DataFrame:
     return source_row_ids(raw, "source_file", "source_row", LINEAGE)
 
 
-def _distinct_raw(raw: DataFrame, source: str) -> DataFrame:
+def distinct_raw(raw: DataFrame, source: str) -> DataFrame:
+    """One row per distinct raw record, with the row id of its earliest copy.
+
+    Rows that this function has returned before pass unchanged, so a job can
+    store them once and hand them to several readers.
+    """
+    if {LINEAGE, "_copies"} <= set(raw.columns):
+        return raw
     return distinct_rows(with_lineage(raw), SHEET_COLUMNS[source], LINEAGE)
 
 
 def clean_movements(raw: DataFrame) -> DataFrame:
     """Traffic rows: one per distinct raw record whose period can be read."""
-    rows = with_period_key(_distinct_raw(raw, "movements"), "period").select(
+    rows = with_period_key(distinct_raw(raw, "movements"), "period").select(
         "date_key",
         clean_text("airport_iata").alias("airport_iata"),
         parse_whole_number(clean_text("passengers"), PASSENGER_JUNK, "bigint").alias("passengers"),
@@ -82,14 +89,14 @@ def financial_fields(df: DataFrame, keep_decimal_point: bool = True) -> DataFram
 
 def clean_financials(raw: DataFrame) -> DataFrame:
     """Annual-report lines with a readable year and amount."""
-    rows = financial_fields(_distinct_raw(raw, "financials"))
+    rows = financial_fields(distinct_raw(raw, "financials"))
     rows = rows.where(F.col("year").isNotNull() & F.col("value").isNotNull())
     return rows.select(F.col(LINEAGE).alias("financial_id"), "year", "metric", "value", "currency", "notes")
 
 
 def clean_country_traffic(raw: DataFrame) -> DataFrame:
     """Per-country yearly passengers; only an unreadable year drops a row."""
-    rows = _distinct_raw(raw, "country_traffic").select(
+    rows = distinct_raw(raw, "country_traffic").select(
         parse_marked_year("year", "a").alias("year"),
         clean_text("country_name").alias("country_name"),
         clean_text("country_code").alias("country_code"),
@@ -101,7 +108,7 @@ def clean_country_traffic(raw: DataFrame) -> DataFrame:
 
 def clean_aircraft(raw: DataFrame) -> DataFrame:
     """Aircraft models; seats parse as a whole number with nothing deleted."""
-    return _distinct_raw(raw, "aircraft").select(
+    return distinct_raw(raw, "aircraft").select(
         clean_text("model").alias("aircraft_model"),
         clean_text("manufacturer").alias("manufacturer"),
         parse_whole_number(clean_text("seats"), "", "int").alias("seat_capacity"),

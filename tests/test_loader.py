@@ -37,6 +37,13 @@ def test_rerun_changes_nothing(spark, sf_small, scratch):
         assert sorted(map(tuple, _content(store, t).collect()), key=str) == sorted(map(tuple, before[t]), key=str), t
 
 
+def test_load_leaves_no_temporary_copies(spark, sf_small, scratch):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    loader.run_load(spark, folder_manifest(sf_small), f"{scratch}/wh", read_prior_dimensions(spark, sf_small))
+    assert not {f for f in set(os.listdir(folder)) - before if f.startswith("airmart-")}
+
+
 def test_failed_fact_refresh_keeps_old_facts(spark, sf_small, scratch):
     root = f"{scratch}/wh"
     prior = read_prior_dimensions(spark, sf_small)

@@ -116,7 +116,7 @@ def test_report_order(loaded):
 
 
 def test_strict_ratio_fails_when_ambiguous(loaded):
-    rows = financials._year_currency(loaded, 2023, "LKR")
+    rows = financials._rows(loaded).where("year = 2023 AND currency = 'LKR'")
     many = rows.where(financials._is("Passengers")).count()
     if many > 1:
         with pytest.raises(Exception):
