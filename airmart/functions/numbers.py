@@ -46,6 +46,8 @@ def parse_marked_year(c: Column | str, marker: str) -> Column:
     """Delete each occurrence of the footnote ``marker``, strip, parse an int.
 
     ``'2021x'`` with marker ``'x'`` gives 2021 and ``'202x'`` gives 202; the
-    marker is matched case-sensitively, so ``'2021X'`` is NULL.
+    marker is matched case-sensitively, so ``'2021X'`` is NULL.  Unlike a
+    count, a year has no fraction: ``'2021.0'`` is NULL.
     """
-    return parse_whole_number(F.replace(_col(c), F.lit(marker), F.lit("")), "", "int")
+    text = strip_ws(F.replace(_col(c), F.lit(marker), F.lit("")))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))

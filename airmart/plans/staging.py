@@ -34,6 +34,8 @@ from airmart.schemas import SHEET_COLUMNS, TABLE_SCHEMAS
 # Row id of a raw row: its source file's ordinal << 32 | its row in the file.
 # Ordered like (source_file, source_row), so "earliest copy" is its minimum.
 LINEAGE = "_lineage"
+# Date key of a traffic row's period, read once for all that use it.
+PERIOD_KEY = "_period_key"
 
 
 def with_lineage(raw: DataFrame) -> DataFrame:
@@ -42,20 +44,22 @@ def with_lineage(raw: DataFrame) -> DataFrame:
 
 
 def distinct_raw(raw: DataFrame, source: str) -> DataFrame:
-    """One row per distinct raw record, with the row id of its earliest copy.
+    """One row per distinct raw record, with the row id of its earliest copy
+    and, for traffic, the date key of its period.
 
     Rows that this function has returned before pass unchanged, so a job can
     store them once and hand them to several readers.
     """
     if {LINEAGE, "_copies"} <= set(raw.columns):
         return raw
-    return distinct_rows(with_lineage(raw), SHEET_COLUMNS[source], LINEAGE)
+    rows = distinct_rows(with_lineage(raw), SHEET_COLUMNS[source], LINEAGE)
+    return with_period_key(rows, "period", PERIOD_KEY) if source == "movements" else rows
 
 
 def clean_movements(raw: DataFrame) -> DataFrame:
     """Traffic rows: one per distinct raw record whose period can be read."""
-    rows = with_period_key(distinct_raw(raw, "movements"), "period").select(
-        "date_key",
+    rows = distinct_raw(raw, "movements").select(
+        F.col(PERIOD_KEY).alias("date_key"),
         clean_text("airport_iata").alias("airport_iata"),
         parse_whole_number(clean_text("passengers"), PASSENGER_JUNK, "bigint").alias("passengers"),
         parse_whole_number(clean_text("aircraft_movements"), COUNT_JUNK, "int").alias("aircraft_movements"),

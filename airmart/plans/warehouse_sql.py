@@ -26,17 +26,21 @@ def _clean(x: str) -> str:
     return f"nullif(nullif({_strip(x)}, ''), 'nan')"
 
 
-def _whole(x: str, junk: str, typ: str) -> str:
+def _whole(x: str, junk: str, typ: str, fraction: str = "(\\.0*)?") -> str:
     deleted = x
     for ch in junk:
         deleted = f"replace({deleted}, '{ch}', '')"
     t = _strip(deleted)
     return (
-        f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0*)?') "
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+{fraction}') "
         f"THEN try_cast(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS {typ}) END)"
     )
 
 
+def _year(marker: str) -> str:
+    return _whole(f"replace(year, '{marker}', '')", "", "INTEGER", fraction="")
+
+
 def _period_key(x: str) -> str:
     t = _strip(x)
     formats = [
@@ -101,13 +105,13 @@ stg_movements AS (
 fin_dist AS (SELECT DISTINCT year, metric, value, notes FROM financials_raw),
 stg_financials AS (
   SELECT * FROM (
-    SELECT {_whole("replace(year, 'x', '')", "", "INTEGER")} AS year, {_clean("metric")} AS metric,
+    SELECT {_year('x')} AS year, {_clean("metric")} AS metric,
            {_FIN_VALUE} AS value, {_FIN_CURRENCY} AS currency, {_clean("notes")} AS notes
     FROM fin_dist) WHERE year IS NOT NULL AND value IS NOT NULL),
 ct_dist AS (SELECT DISTINCT year, country_name, country_code, passengers FROM country_traffic_raw),
 stg_country_traffic AS (
   SELECT * FROM (
-    SELECT {_whole("replace(year, 'a', '')", "", "INTEGER")} AS year, {_clean("country_name")} AS country_name,
+    SELECT {_year('a')} AS year, {_clean("country_name")} AS country_name,
            {_clean("country_code")} AS country_code, {_whole(_clean("passengers"), ",—", "BIGINT")} AS passengers
     FROM ct_dist) WHERE year IS NOT NULL),
 stg_aircraft AS (
@@ -222,8 +226,8 @@ PARSE_COUNT_VALUES_SQL = f"""
 SELECT passengers AS raw_passengers, {PASSENGER_COUNT_SQL} AS passengers_value, {PLAIN_COUNT_SQL} AS count_value
 FROM (SELECT DISTINCT passengers FROM movements_raw WHERE passengers IS NOT NULL)"""
 
-_FIN_YEAR = _whole("replace(year, 'x', '')", "", "INTEGER")
-_CT_YEAR = _whole("replace(year, 'a', '')", "", "INTEGER")
+_FIN_YEAR = _year('x')
+_CT_YEAR = _year('a')
 
 CLEANING_REJECTS_SQL = f"""
 SELECT source, reason, raw_text, count(*) AS rejected_rows FROM (

@@ -124,7 +124,7 @@ def test_parse_counts(spark):
 @pytest.mark.parametrize(
     "marker,cases",
     [
-        ("x", [("2021x", 2021), ("202x", 202), ("2021X", None), ("2021a", None), ("FY2021", None), (" 2000 ", 2000), ("", None)]),
+        ("x", [("2021x", 2021), ("202x", 202), ("2021X", None), ("2021a", None), ("FY2021", None), ("2021.0", None), ("+2021", 2021), (" 2000 ", 2000), ("", None)]),
         ("a", [("2021a", 2021), ("2021x", None), ("2021e", None), ("2021 (est)", None)]),
     ],
 )
