@@ -1,25 +1,30 @@
 """Main text of web pages, found with templates that pages of a host share.
 
-A site builds its pages from a template: the same elements, once each, around
-slots that change.  Such elements show up as an equivalence class: they occur
-equally often on every page.  Spark counts the elements of all pages, groups
-those of a host by their occurrence vectors, and keeps the class of elements
-that every page has once.  Nested in each other they form the template, and
-its innermost container with most of the text is the slot of the article.
-A host with few pages uses the template of all pages.
-
-Inside the slot, elements that never hold an article's text (menus, forms,
-notices, adverts, reader comments) are left out.
+A site builds its pages from a template: the same elements and words around
+slots that change.  What belongs together in the template occurs together, so
+its tokens form equivalence classes: they have the same occurrence vector, the
+number of times that they occur on each page.  A token is an element or a word
+of text, told apart by the elements around it, which nests the classes.
+
+The text of an element is fixed if all its words are in the element's own
+class or in that of the page.  Any other element holds a slot, and its text is
+kept whole, so no sentence loses a word that pages share by chance.  The main
+text is that of all slots, without elements that never hold an article's text
+(menus, forms, notices, adverts, reader comments).  Hosts with few pages share
+one template.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +37,7 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
+_STORIES = {"article", "main", "section"}
 _FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "noscript", "iframe", "svg", "template", "dialog", "menu", "head"}
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
@@ -46,128 +52,169 @@ def _names(attributes: str) -> str:
     return " ".join(filter(None, (m for found in _NAMED.findall(attributes) for m in found))) if "=" in attributes else ""
 
 
-def _furniture(tag: str, names: str, in_slot: bool) -> bool:
-    return tag in _FURNITURE or tag == "header" and not in_slot or bool(names) and bool(_FURNITURE_NAMES.search(names))
+@dataclass(eq=False)
+class _Element:
+    tag: str
+    names: str
+    parent: _Element | None
+    size: int = 0  # characters of text, with that of inner elements
+    titled: bool = False  # whether it holds a main heading
+    in_story: bool = False
+    dull: bool = False
+    place: int = 0  # the containers around it and itself, as a hash
 
 
-def _walk(page: str) -> Iterator[tuple[str, str, str]]:
-    """``open``, ``close`` or ``text``, with a tag and its names or the text."""
+def _furniture(e: _Element) -> bool:
+    if e.tag == "header" and not e.in_story and not e.titled:
+        return True
+    return e.tag in _FURNITURE or bool(e.names) and bool(_FURNITURE_NAMES.search(e.names))
+
+
+def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
+    """The elements of a page, outer ones first, and its texts, with None where a block begins or ends."""
+    top = _Element("", "", None)
+    elements, pieces = [top], []
     for token in _TOKEN.finditer(page):
         _, closing, tag, attributes, text = token.groups()
         if text is not None:
-            yield "text", "", text
-        elif tag is not None:
-            yield ("close", tag.lower(), "") if closing else ("open", tag.lower(), _names(attributes))
-
-
-def element_counts(page: str | None) -> dict[str, tuple[int, int]]:
-    """How often each container occurs, by tag and names, and how much text it holds outside furniture."""
-    found, size, stack, skipped = Counter(), Counter(), [], 0
-    for kind, tag, value in _walk(page or ""):
-        if kind == "text":
-            if not skipped:
-                for _, name, _ in stack:
-                    size[name] += len(value)
-        elif kind == "open" and tag not in _VOID and (tag in _CONTAINERS or _furniture(tag, value, False)):
-            dull = _furniture(tag, value, False)
-            name = f"{tag} {value}".strip()
-            stack.append((tag, name, dull))
-            skipped += dull
-            found[name] += not dull
-        elif kind == "close" and any(tag == t for t, *_ in stack):
-            while stack:
-                last, _, dull = stack.pop()
-                skipped -= dull
-                if last == tag:
-                    break
-    return {name: (n, size[name]) for name, n in found.items() if n}
-
-
-def main_text(page: str | None, slot: str | None) -> str:
-    """Text blocks of the slot, one a line; of the whole page where it lacks the slot.
+            pieces.append((top, text))
+            top.size += len(text)
+            continue
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if closing:
+            e = top
+            while e.parent and e.tag != tag:
+                e = e.parent
+            top = e.parent or top
+        elif tag not in _VOID:
+            top = _Element(tag, _names(attributes), top, titled=tag == "h1")
+            elements.append(top)
+        if tag == "br":
+            pieces.append((top, " "))
+        elif tag not in _INLINE:
+            pieces.append((top, None))
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+        e.parent.titled |= e.titled
+    for e in elements[1:]:
+        e.in_story = e.parent.in_story or e.tag in _STORIES
+        e.dull = e.parent.dull or _furniture(e)
+        e.place = e.parent.place
+        if e.tag in _CONTAINERS:
+            name = f"{e.place} {e.tag} {e.names}".encode()
+            e.place = zlib.crc32(name) << 31 | zlib.crc32(name[::-1]) >> 1
+    return elements, pieces
+
+
+def _places(page: str | None) -> dict[int, tuple[int, list[str]]]:
+    """For each place outside furniture how often it occurs, and its own texts."""
+    elements, pieces = _outline(page or "")
+    number = Counter(e.place for e in elements if e.tag in _CONTAINERS and not e.dull)
+    texts: dict[int, list[str]] = {place: [] for place in number}
+    for e, text in pieces:
+        if e.place in texts and not e.dull:
+            texts[e.place].append(text or " ")
+    return {place: (n, texts[place]) for place, n in number.items()}
+
+
+def _words(text: str, elements: int) -> dict[str, int]:
+    """How often each word occurs; one that each element holds k times is a token of its own, once in each."""
+    found = Counter(text.split()).items()
+    return dict((f"{word} {n // elements}", elements) if n % elements == 0 else (word, n) for word, n in found)
+
+
+def main_text(page: str | None, fixed: str | None) -> str:
+    """Text blocks outside furniture and ``fixed`` places, one a line; with those places where nothing else is left.
 
     Character references are decoded and white space in a block is one space.
     """
-    for wanted in (slot, None):
-        blocks, words, inside, skip, seen = [], [], wanted is None, [], wanted is None
-        depth = 0
-        for kind, tag, value in _walk(page or ""):
-            if kind == "text":
-                if inside and not skip:
-                    words.append(value)
-                continue
-            if kind == "open":
-                if skip:
-                    skip += [tag] if tag == skip[0] else []
-                elif inside and tag not in _VOID and _furniture(tag, value, wanted is not None):
-                    skip = [tag]
-                elif inside and wanted and tag == wanted.split(" ")[0]:
-                    depth += 1
-                elif not inside and f"{tag} {value}".strip() == wanted:
-                    inside, seen, depth = True, True, 1
-            elif skip:
-                skip = skip[1:] if tag == skip[0] else skip
-            elif inside and wanted and tag == wanted.split(" ")[0]:
-                depth -= 1
-                inside = depth > 0
-            if tag == "br":
-                words.append(" ")
-            elif tag not in _INLINE:
-                blocks.append("".join(words))
-                words = []
-        if seen:
-            blocks.append("".join(words))
-            clean = (" ".join(html.unescape(block).split()) for block in blocks)
-            return "\n".join(filter(None, clean))
+    _, pieces = _outline(page or "")
+    for left_out in ({int(place) for place in (fixed or "").split()}, set()):
+        blocks: list[list[str]] = [[]]
+        for e, text in pieces:
+            if text is None:
+                blocks.append([])
+            elif not e.dull and e.place not in left_out:
+                blocks[-1].append(text)
+        clean = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
+        if found := "\n".join(filter(None, clean)):
+            return found
     return ""
 
 
-def _classes(elements: DataFrame, keys: list[str]) -> DataFrame:
-    """For each element of a group of pages: on how many it is, how often at most, and its occurrence vector."""
-    vector = F.bit_xor(F.xxhash64("page_id", "n")).alias("vector")
-    return elements.groupBy(*keys, "element").agg(F.count("*").alias("n"), F.max("n").alias("most"), F.sum("size").alias("size"), vector)
-
+def _tokens(pages: DataFrame) -> DataFrame:
+    """How often each token occurs on each page: ``word`` is null for the element itself.
 
-def _best_slot(classes: DataFrame, keys: list[str]) -> DataFrame:
-    """The slot of each group of pages: of its template's containers the innermost with most of the text.
-
-    ``classes`` also has the group's number of ``pages`` and length of ``text``.
+    If two pages of a batch show different words in a place, it holds a slot.
+    One token that only one page has then says so, instead of all words.
     """
-    template = classes.where((F.col("n") >= 0.95 * F.col("pages")) & (F.col("most") == 1))
-    # Equal vectors are one equivalence class; the article's is on most pages.
-    named = F.col("element").rlike("^(article|main)")
-    share = F.col("size") / F.greatest(F.col("text"), F.lit(1))
-    rank = F.struct((named & (share >= 0.3)).alias("a"), (share >= 0.6).alias("b"), (-F.col("size")).alias("c"), "vector", "element")
-    return template.groupBy(*keys).agg(F.max(rank).getField("element").alias("slot"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, words, changing = [], {}, set()
+            for site, page_id, page in zip(batch["site"].to_pylist(), batch["page_id"].to_pylist(), batch["html"]):
+                for place, (n, texts) in _places(page.as_py()).items():
+                    rows.append((site, page_id, place, None, n))
+                    if (site, place) in changing:
+                        continue
+                    own = _words("".join(texts), n)
+                    known = words.setdefault((site, place), [(page_id, own)])
+                    if known[0][1].keys() != own.keys():
+                        changing.add((site, place))
+                        rows.append((site, page_id, place, "", 1))
+                        del words[site, place]
+                    elif known[0][1] is not own:
+                        known.append((page_id, own))
+            rows += [(*key, page_id, word, n) for key, found in words.items() for page_id, own in found for word, n in own.items()]
+            for first in range(0, len(rows), 10_000):
+                columns = zip(*rows[first : first + 10_000])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["site", "page_id", "place", "word", "n"])
+
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32()]
+    schema = "site bigint, page_id bigint, place bigint, word string, n int"
+    return pages.select("site", F.col("page_id").cast("bigint"), "html").mapInArrow(count, schema)
+
+
+def _fixed_places(pages: DataFrame, least_pages: int) -> DataFrame:
+    """For each ``site`` the places whose text belongs to its template, as ``fixed``."""
+    element = F.col("word").isNull()
+    vector = F.bit_xor(F.xxhash64("page_id", "n"))
+    tokens = _tokens(pages).groupBy("site", "place", "word").agg(
+        vector.alias("vector"),
+        F.bit_xor(F.when(element, F.xxhash64("page_id", F.lit(1)))).alias("once"),
+        F.count(F.when(element, 1)).alias("n"),
+    )
+    # Tokens of a place with equal vectors are one class.
+    classes = tokens.groupBy("site", "place", "vector").agg(
+        F.max(F.when(element, F.col("once"))).alias("once"), F.max("n").alias("n"), F.max(element).alias("element")
+    )
+    own = F.max(F.when(F.col("element"), F.col("vector"))).alias("own")
+    places = classes.groupBy("site", "place").agg(
+        own, F.max("once").alias("once"), F.max("n").alias("n"), F.min("vector").alias("a"), F.max("vector").alias("b"), F.count("*").alias("classes")
+    )
+    nested = (F.col("classes") <= 2) & F.col("a").isin(F.col("own"), F.col("once")) & F.col("b").isin(F.col("own"), F.col("once"))
+    sizes = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    common = places.where(nested & (F.col("n") >= least_pages)).join(sizes, "site").where(F.col("n") >= 0.95 * F.col("pages"))
+    return common.groupBy("site").agg(F.concat_ws(" ", F.collect_list(F.col("place").cast("string"))).alias("fixed"))
 
 
 def extract(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page.
 
     ``pages`` needs ``page_id`` (unique), ``url`` and ``html``.  A null or empty
-    page has an empty text; pages without a url are a host of their own.
+    page has an empty text; pages without a url are a host of their own.  Hosts
+    with fewer than ``least_pages`` pages are taken together.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]+://([^/?#]*)", 1)), F.lit(""))
-
-    @F.pandas_udf("array<struct<element: string, n: int, size: bigint>>")
-    def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda p: [{"element": e, "n": n, "size": s} for e, (n, s) in element_counts(p).items()])
-
-    found = stored(pages.select("page_id", host.alias("host"), counted("html").alias("elements")), "page-elements")
-    elements = found.select("page_id", "host", F.inline("elements"))
-    text = F.coalesce(F.array_max(F.transform("elements", lambda e: e["size"])), F.lit(0))
-    sizes = [F.count("*").alias("pages"), F.sum(text).alias("text")]
-    by_host = _classes(elements, ["host"]).join(found.groupBy("host").agg(*sizes).where(F.col("pages") >= least_pages), "host")
-    total = found.agg(*sizes).first()
-    every = _classes(elements, []).withColumns({"pages": F.lit(total["pages"]), "text": F.lit(total["text"])})
-    overall = _best_slot(every, []).first()
-    slots = stored(_best_slot(by_host, ["host"]), "slots")
+    host = F.xxhash64(F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]+://([^/?#]*)", 1)), F.lit("")))
+    large = pages.groupBy(host.alias("site")).count().where(F.col("count") >= least_pages).select("site", F.lit(True).alias("large"))
+    sited = join_known(pages.select("page_id", "url", "html", host.alias("site")), stored(large, "large-hosts"), "left", "site")
+    sited = sited.withColumn("site", F.when(F.col("large"), F.col("site")).otherwise(F.lit(0))).drop("large")
+    fixed = stored(_fixed_places(sited, least_pages), "fixed-places")
 
     @F.pandas_udf("string")
-    def extracted(texts: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, s) for p, s in zip(texts, slot)], dtype=object)
+    def extracted(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([main_text(p, f) for p, f in zip(texts, places)], dtype=object)
 
-    slot = F.coalesce("slot", F.lit(overall["slot"] if overall else None).cast("string"))
-    joined = pages.select("page_id", "url", "html", host.alias("host"))
-    joined = join_known(joined, slots, "left", "host")
-    return joined.select("page_id", "url", extracted("html", slot).alias("text"))
+    return join_known(sited, fixed, "left", "site").select("page_id", "url", extracted("html", "fixed").alias("text"))

@@ -31,3 +31,23 @@ def test_articles_and_templates(spark):
 
 def test_no_rows(spark):
     assert _extract(spark, []) == {}
+
+
+def test_text_of_all_slots_is_kept(spark):
+    story = (
+        '<body><div class="top">Our site, our readers</div><div class="story"><h1>Title {n}</h1><div class="lead">Lead {n}</div>'
+        '<div class="text">{long}</div><div class="end">Closing {n}</div></div><div class="legal">All our rights</div></body>'
+    )
+    main = "<body><main><h1>Title {n}</h1><article>{long}</article></main></body>"
+    pages = [
+        (10 * k + i, f"https://{k}.example/{i}", page.format(n=f"n{i}", long=f"body{i} " * 50)) for k, page in enumerate((story, main)) for i in range(6)
+    ]
+    found = _extract(spark, pages)
+    for i in range(6):
+        body = " ".join([f"body{i}"] * 50)
+        assert found[i] == f"Title n{i}\nLead n{i}\n{body}\nClosing n{i}"
+        assert found[10 + i] == f"Title n{i}\n{body}"
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    assert set(_extract(spark, [(i, "https://a.example/", "<body><div>Same text</div></body>") for i in range(8)]).values()) == {"Same text"}
