@@ -38,16 +38,32 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 _STORIES = {"article", "main", "section"}
-_FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "noscript", "iframe", "svg", "template", "dialog", "menu", "head"}
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|site-header|page-header|comments?|replies|disqus|share|sharing|social|related)(?:$|[\s_-])",
-    re.I,
+_HIDDEN = {"button", "select", "noscript", "iframe", "svg", "template", "head"}
+_FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+# A class, id or role names furniture if it is made of these words alone, the second ones only beside a first.
+_FURNITURE_WORDS = set(
+    "ad ads advert adverts advertisement banner sponsored promo cookie cookies consent notice alert popup modal newsletter subscribe nav navbar navigation"
+    " menu breadcrumb breadcrumbs sidebar footer comment comments replies disqus share sharing social related".split()
 )
+_NEUTRAL_WORDS = set("area bar block box buttons container header inner links list main section site page slot top bottom left right widget wrapper".split())
+_FURNITURE_NAMES = {"site-header", "page-header"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 
 
+# Elements whose end tag may be missing: what begins next to them ends them, up to the element that holds them.
+_ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
+    "option": ({"option"}, {"select"}),
+    "body": ({"head"}, {"html"}),
+}
+_IN_HEAD = {"base", "link", "meta", "noscript", "template"}
+
+
 def _names(attributes: str) -> str:
     return " ".join(filter(None, (m for found in _NAMED.findall(attributes) for m in found))) if "=" in attributes else ""
 
@@ -59,15 +75,59 @@ class _Element:
     parent: _Element | None
     size: int = 0  # characters of text, with that of inner elements
     titled: bool = False  # whether it holds a main heading
+    stories: int = 0  # articles and main parts in it, with itself
     in_story: bool = False
     dull: bool = False
     place: int = 0  # the containers around it and itself, as a hash
 
 
-def _furniture(e: _Element) -> bool:
+def _names_furniture(name: str) -> bool:
+    words = set(re.split("[-_]+", name))
+    return name in _FURNITURE_NAMES or bool(words & _FURNITURE_WORDS) and words <= _FURNITURE_WORDS | _NEUTRAL_WORDS
+
+
+def _furniture(e: _Element, page: _Element) -> bool:
+    """Whether an element never holds an article's text.
+
+    One with most of the page's text does, whatever its name, unless an
+    article stands outside it: an advert can be longer than a short article.
+    """
+    if e.tag in _HIDDEN:
+        return True
+    if e.tag in ("html", "body"):
+        return False
     if e.tag == "header" and not e.in_story and not e.titled:
         return True
-    return e.tag in _FURNITURE or bool(e.names) and bool(_FURNITURE_NAMES.search(e.names))
+    named = e.tag in _FURNITURE or any(map(_names_furniture, e.names.lower().split()))
+    return named and (2 * e.size <= page.size or e.stories < page.stories)
+
+
+def _ended(top: _Element, tag: str) -> _Element:
+    """The element that a new one goes into, once those are closed that it ends."""
+    if top.tag == "head" and tag not in _IN_HEAD:
+        return top.parent or top
+    if tag not in _INLINE:  # a block ends an open paragraph
+        e = top
+        while e.parent and e.tag in _INLINE:
+            e = e.parent
+        top = e.parent if e.tag == "p" and e.parent else top
+    ended, limits = _ENDED_BY.get(tag, ((), ()))
+    e = top
+    while ended and e.parent and e.tag not in limits:
+        if e.tag in ended:
+            return e.parent
+        e = e.parent
+    return top
+
+
+def _closed(top: _Element, tag: str) -> _Element:
+    """The element that goes on after an end tag; one without a beginning changes nothing."""
+    e = top
+    while e.parent and e.tag != tag:
+        if tag in _INLINE and e.tag not in _INLINE:
+            return top
+        e = e.parent
+    return e.parent or top
 
 
 def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
@@ -84,12 +144,11 @@ def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None
             continue
         tag = tag.lower()
         if closing:
-            e = top
-            while e.parent and e.tag != tag:
-                e = e.parent
-            top = e.parent or top
-        elif tag not in _VOID:
-            top = _Element(tag, _names(attributes), top, titled=tag == "h1")
+            top = _closed(top, tag)
+        else:
+            top = _ended(top, tag)
+        if not closing and tag not in _VOID:
+            top = _Element(tag, _names(attributes), top, titled=tag == "h1", stories=int(tag in ("article", "main")))
             elements.append(top)
         if tag == "br":
             pieces.append((top, " "))
@@ -98,9 +157,10 @@ def _outline(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None
     for e in reversed(elements[1:]):
         e.parent.size += e.size
         e.parent.titled |= e.titled
+        e.parent.stories += e.stories
     for e in elements[1:]:
         e.in_story = e.parent.in_story or e.tag in _STORIES
-        e.dull = e.parent.dull or _furniture(e)
+        e.dull = e.parent.dull or _furniture(e, elements[0])
         e.place = e.parent.place
         if e.tag in _CONTAINERS:
             name = f"{e.place} {e.tag} {e.names}".encode()

@@ -51,3 +51,20 @@ def test_text_of_all_slots_is_kept(spark):
 
 def test_copies_of_one_page_keep_their_text(spark):
     assert set(_extract(spark, [(i, "https://a.example/", "<body><div>Same text</div></body>") for i in range(8)]).values()) == {"Same text"}
+
+
+def test_names_and_open_elements_do_not_hide_the_story():
+    story = "<p>" + "Long story. " * 20
+    text = ("Long story. " * 20).strip()
+    for page in (
+        f"<body class='has-sidebar'>{story}</body>",
+        f"<body class='single comments-open'><div class='share-buttons'>Share</div><article>{story}</article></body>",
+        f"<body><article class='post has-comments'>{story}</article><div class='comments'>Nice</div></body>",
+        f"<body><div class='related'>{story}</div></body>",
+        f"<body><div><p class='notice'>Read this{story}</div></body>",
+        f"<body><div><p class='notice'>Read this</div>{story}</body>",
+        f"<body><ul><li class='ad'>Buy<li>{story}</ul></body>",
+        f"<head><title>T</title><body><div class='cookie-banner'>Cookies</div>{story}",
+    ):
+        assert html_text.main_text(page, None) == text, page
+    assert html_text.main_text("<div class='ad'>A long advert</div><article>Short</article>", None) == "Short"
