@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmart.llm.components import components
@@ -27,6 +27,7 @@ from airmart.llm.scratch import stored
 from airmart.llm.shingles import mix
 
 THRESHOLD = 0.9
+_VISITORS = 8  # a cell has about as many visitors for each vector at home
 
 
 def _shortest() -> np.ndarray:
@@ -76,8 +77,10 @@ def cells(vectors: np.ndarray, tables: int, probes: int, scale: float) -> np.nda
     return keys
 
 
-def _unit(vectors: pa.Array) -> np.ndarray:
-    x = np.array(vectors.to_pylist(), np.float64)
+def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length, at least one of them, as rows of length 1."""
+    flat = pa.concat_arrays([c.flatten() for c in getattr(vectors, "chunks", [vectors])])
+    x = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt(np.square(x).sum(axis=1, keepdims=True))
 
@@ -100,6 +103,30 @@ def _meetings(nodes: DataFrame, tables: int, probes: int, scale: float) -> DataF
     return nodes.mapInArrow(visit, "cell bigint, table int, home boolean, node bigint, copies bigint, vector array<float>")
 
 
+def _blocks(visits: DataFrame, most: int) -> DataFrame:
+    """Visits dealt to pairs of blocks: of the vectors at home in a cell, and of all that visit it.
+
+    ``i`` and ``j`` number the blocks of a pair, which has about ``most`` vectors
+    at home and ``_VISITORS`` times as many visitors at most.  ``home`` and
+    ``visits`` say on which side of the pair a row is; it can be on both.
+    """
+    at_home = F.count(F.when(F.col("home"), 1))
+    parts = {"home_parts": F.ceil(at_home / most), "visit_parts": F.ceil(F.count("*") / (_VISITORS * most))}
+    sizes = visits.groupBy("cell").agg(*(n.cast("int").alias(name) for name, n in parts.items())).where("home_parts > 0")
+    own = {"own_i": F.pmod(F.xxhash64("node"), "home_parts"), "own_j": F.pmod(F.xxhash64("node", F.lit(1)), "visit_parts")}
+    rows = visits.join(sizes, "cell").withColumns({name: n.cast("int") for name, n in own.items()})
+
+    def pair(i: Column, j: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"))
+
+    visited = F.transform(F.sequence(F.lit(0), F.col("home_parts") - 1), lambda i: pair(i, F.col("own_j")))
+    others = F.filter(F.sequence(F.lit(0), F.col("visit_parts") - 1), lambda j: j != F.col("own_j"))
+    met = F.when(F.col("home"), F.concat(visited, F.transform(others, lambda j: pair(F.col("own_i"), j)))).otherwise(visited)
+    dealt = rows.withColumn("pair", F.explode(met)).select("*", "pair.i", "pair.j")
+    sides = {"home": F.col("home") & (F.col("i") == F.col("own_i")), "visits": F.col("j") == F.col("own_j")}
+    return dealt.withColumns(sides).select("cell", "i", "j", "table", "home", "visits", "node", "copies", "vector")
+
+
 def link_vectors(vectors: DataFrame, tables: int = 6, probes: int = 6, scale: float = 0.25, most: int = 1000) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every vector.
 
@@ -112,27 +139,24 @@ def link_vectors(vectors: DataFrame, tables: int = 6, probes: int = 6, scale: fl
     Equal vectors are one node.  More ``tables`` or ``probes`` find more of the
     pairs near the threshold.  ``scale`` is the size of a cell, which can be
     smaller the more vectors there are.  Cells with more than ``most`` nodes are
-    compared in parts.
+    compared in pairs of blocks, so no task holds a whole cell.
     """
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select("vec_id", "embedding").where(good & F.exists("embedding", lambda x: x != 0))
     nodes = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(nodes.select("node", "copies", F.col("embedding").cast("array<float>").alias("vector"), "embedding"), "vectors")
     visits = _meetings(nodes.drop("embedding"), tables, probes, scale)
-    sizes = visits.where("home").groupBy("cell").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    parted = visits.join(sizes, "cell").withColumn("own", own).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    parted = parted.withColumn("home", F.col("home") & (F.col("own") == F.col("part")))
 
     def compare(group: pa.Table) -> pa.Table:
-        node, copies, home = (group[c].to_numpy() for c in ("node", "copies", "home"))
+        node, copies, home, visits = (group[c].to_numpy() for c in ("node", "copies", "home", "visits"))
         x, table = _unit(group["vector"]), group["table"][0].as_py()
-        homes = np.flatnonzero(home)
+        homes, visitors = np.flatnonzero(home), np.flatnonzero(visits)
         links, group_of, joined = np.zeros(len(node), np.int64), np.arange(len(node)), []
         keys = None
-        for first in range(0, len(node), 1000):
-            a, b = np.nonzero(x[first : first + 1000] @ x[homes].T >= THRESHOLD)
-            a, b = a + first, homes[b]
+        for first in range(0, len(visitors), 100):
+            some = visitors[first : first + 100]
+            a, b = np.nonzero(x[some] @ x[homes].T >= THRESHOLD)
+            a, b = some[a], homes[b]
             a, b = a[node[a] != node[b]], b[node[a] != node[b]]
             if not len(a):
                 continue
@@ -157,8 +181,8 @@ def link_vectors(vectors: DataFrame, tables: int = 6, probes: int = 6, scale: fl
             }
         )
 
-    columns = ("table", "home", "node", "copies", "vector")
-    found = stored(parted.select("cell", "part", *columns).groupBy("cell", "part").applyInArrow(compare, "a bigint, b bigint, n bigint"), "vector-links")
+    pairs = _blocks(visits, most).groupBy("cell", "i", "j")
+    found = stored(pairs.applyInArrow(compare, "a bigint, b bigint, n bigint"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     groups = components(found.select("a", "b"))
     about = nodes.join(counts, "node", "left").join(groups, "node", "left").select(

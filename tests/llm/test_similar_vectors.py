@@ -41,3 +41,12 @@ def test_nearest_point_of_the_lattice():
 
 def test_no_rows(spark):
     assert similar_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_no_group_holds_a_whole_cell(spark):
+    rows = [(1, 0, i < 100, i, 1, [1.0]) for i in range(600)]
+    visits = spark.createDataFrame(rows, "cell long, table int, home boolean, node long, copies long, vector array<float>")
+    dealt = similar_vectors._blocks(visits, 10).toPandas()
+    assert dealt.groupby(["i", "j"]).size().max() < 200
+    met = dealt[dealt.visits].merge(dealt[dealt.home], on=["i", "j"])
+    assert len(met) == 600 * 100 and len(met[["node_x", "node_y"]].drop_duplicates()) == len(met)
