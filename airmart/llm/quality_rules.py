@@ -6,7 +6,11 @@ a rate (symbols per character, repeated words per word, ...), and its limit
 is an upper fence above the quartiles of that rate among documents of the
 same language and source:
 
-    limit = max(least, q3 + spread * (q3 - q1))
+    limit = max(least, min(q3 + spread * (q3 - q1), q2 + (1 + 2 * spread) * (q2 - q1)))
+
+Both fences are the same where a rate spreads evenly around its median q2.
+Where more than a quarter of the documents are bad in the same way, they set
+q3; the second fence holds until they are half of all.
 
 The quartiles come from KLL sketches, one per language, source and rate.
 Sketches are built inside the tasks that read the text and then merged, so a
@@ -73,8 +77,9 @@ def limits(rated: DataFrame, spread: float, least_rows: int) -> DataFrame:
         )
 
     def limit(rate: str) -> Column:
-        q1, q3 = (F.kll_sketch_get_quantile_double(F.col(rate), F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(RATES[rate]), q3 + F.lit(spread) * (q3 - q1)).alias(f"max_{rate}")
+        q1, q2, q3 = (F.kll_sketch_get_quantile_double(F.col(rate), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        fence = F.least(q3 + F.lit(spread) * (q3 - q1), q2 + F.lit(1 + 2 * spread) * (q2 - q1))
+        return F.greatest(F.lit(RATES[rate]), fence).alias(f"max_{rate}")
 
     return (
         sketches.alias("s")

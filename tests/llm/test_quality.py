@@ -93,3 +93,11 @@ def test_rules_keep_every_row(spark):
     assert len(judged) == len(rows)
     assert all(r.n_words >= 0 and r.base_failed and r.kept is False for r in judged)
     assert quality_rules.apply_rules(docs.where("false")).count() == 0
+
+
+def test_many_bad_documents_do_not_set_the_limit(spark):
+    rng = random.Random(5)
+    rows = [(i, _marked(rng, 0 if i % 10 < 7 else 1), "en", "mixed") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality_rules.apply_rules(docs, least_rows=50).collect()
+    assert all(r.kept == (r.doc_id % 10 < 7) for r in judged)
