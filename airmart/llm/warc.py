@@ -18,11 +18,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airmart.llm.scratch import join_known, stored
 
 _END = "\r\n"
-_RECORD = "record_id string, type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, headers map<string,string>, block binary"
+_RECORD = "record_id string, type string, concurrent_to array<string>, refers_to string, target_uri string, payload_digest string, headers map<string,string>, block binary"
 
 
 def _record(kind: str, record_id: Column, fields: list[tuple[str, Column]], block: Column) -> Column:
@@ -78,16 +79,18 @@ def _parse(data: bytes) -> Iterator[tuple]:
     while (start := data.find(b"WARC/", at)) >= 0:
         end = data.index(b"\r\n\r\n", start)
         lines = data[start:end].decode("utf-8", "replace").split(_END)[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+        fields = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
+        headers = dict(fields)
         at = end + 4 + int(headers["content-length"])
-        named = (headers.get(f"warc-{k}") for k in ("record-id", "type", "concurrent-to", "refers-to", "target-uri", "payload-digest"))
-        yield (*named, list(headers.items()), data[end + 4 : at])
+        concurrent = [v for k, v in fields if k == "warc-concurrent-to"]  # the one field that may repeat
+        record_id, kind, *named = (headers.get(f"warc-{k}") for k in ("record-id", "type", "refers-to", "target-uri", "payload-digest"))
+        yield (record_id, kind, concurrent, *named, list(headers.items()), data[end + 4 : at])
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives in a folder, plain or compressed by gzip, with their blocks."""
     names = [column.split()[0] for column in _RECORD.split(", ")]
-    kinds = [*[pa.string()] * 6, pa.map_(pa.string(), pa.string()), pa.binary()]
+    kinds = [*[pa.string()] * 2, pa.list_(pa.string()), *[pa.string()] * 3, pa.map_(pa.string(), pa.string()), pa.binary()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(rows: list[tuple]) -> pa.RecordBatch:
@@ -132,15 +135,20 @@ def captures(records: DataFrame) -> DataFrame:
 
     A request or metadata record belongs to the capture that it names, or to
     the one that the record it names belongs to; a capture may also name its
-    request.  ``others`` holds them as structs of type, id, headers and block,
+    request and metadata.  ``concurrent_to`` is one id or an array of them.
+    ``others`` holds them as structs of type, id, headers and block,
     and is empty where there are none.  Records without a capture are left out.
     """
     main = records.where(F.col("type").isin("response", "revisit", "resource"))
     side = records.where(F.col("type").isin("request", "metadata"))
-    named = main.where("concurrent_to is not null").select(F.col("concurrent_to").alias("id"), F.col("record_id").alias("to"))
-    ties = side.where("concurrent_to is not null").select(F.col("record_id").alias("id"), F.col("concurrent_to").alias("to")).union(named)
+    several = isinstance(records.schema["concurrent_to"].dataType, ArrayType)
+    named = F.explode("concurrent_to" if several else F.array("concurrent_to"))
+    from_side = side.select(F.col("record_id").alias("id"), named.alias("to"))
+    from_main = main.select(named.alias("id"), F.col("record_id").alias("to"))
+    ties = from_side.union(from_main).where("id is not null and to is not null")
     further = ties.toDF("to", "last")
-    owner = ties.join(further, "to", "left").select("id", F.coalesce("last", "to").alias("capture"))
+    # Records that name each other are tied more than once.
+    owner = ties.join(further, "to", "left").select("id", F.explode(F.array("to", "last")).alias("capture")).distinct()
     parts = side.select(F.col("record_id").alias("id"), F.struct("type", "record_id", "headers", "block").alias("part"))
     others = owner.join(parts, "id").groupBy("capture").agg(F.collect_list("part").alias("others"))
     joined = main.join(others, F.col("record_id") == F.col("capture"), "left").drop("capture")

@@ -38,3 +38,16 @@ def test_ties_over_another_record(spark):
     df = df.withColumn("headers", F.create_map().cast("map<string,string>")).withColumn("block", F.lit(None).cast("binary"))
     found = {r["record_id"]: sorted(o["record_id"] for o in r["others"]) for r in warc.captures(df).collect()}
     assert found == {"r": ["m", "q"], "alone": []}
+
+
+def test_a_record_names_several_others(spark, scratch):
+    # An archive made up for the test.
+    fields = {"r": ("response", "q", "m"), "q": ("request",), "m": ("metadata",), "s": ("response", "p"), "p": ("request", "s")}
+    records = [
+        f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n" + "".join(f"WARC-Concurrent-To: {t}\r\n" for t in ties) + "Content-Length: 0\r\n\r\n\r\n\r\n"
+        for name, (kind, *ties) in fields.items()
+    ]
+    with open(f"{scratch}/several.warc", "w", newline="") as file:
+        file.write("".join(records))
+    rows = warc.captures(warc.read_records(spark, scratch)).collect()
+    assert {r["record_id"]: sorted(o["record_id"] for o in r["others"]) for r in rows} == {"r": ["m", "q"], "s": ["p"]}
