@@ -58,6 +58,14 @@ def test_each_window_shows_the_target_mixture(spark, ranks):
     _check(rows, _packed(spark, rows, ranks, window=64, block=8, weights={"small": 3, "big": 1}), ranks, 64)
 
 
+def test_many_sources_keep_their_own_queues(spark, ranks):
+    rows = [(i, f"word{i} " * (i * 7 % 90), f"s{i % 5}" if i % 11 else None, i) for i in range(200)]
+    for weights in (None, {"s0": 5, "s1": 1, "s2": 2, "s3": 1, "s4": 1}):
+        few, many = (sorted(_packed(spark, rows, ranks, window=64, block=16, weights=weights, max_queues=n)) for n in (256, 2))
+        assert few == many
+    _check(rows, many, ranks, 64)
+
+
 def test_no_rows(spark, ranks):
     assert _packed(spark, [], ranks) == []
 
