@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.llm import bpe, html_text, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets, similar_vectors, unigram, warc
-from airmart.llm.scratch import new_path, stored
+from airmart.llm.scratch import join_known, new_path, stored
 from airmart.llm.text_stats import with_counts
 
 
@@ -86,13 +86,27 @@ def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and describe each capture."""
     path = new_path(spark, "archive")
     warc.write_archive(_table(spark, sf_dir, "pages"), path)
+    return described_captures(warc.read_records(spark, path))
+
+
+def described_captures(records: DataFrame) -> DataFrame:
+    """Length and digest of each capture's payload as it was read; a revisit has those of the response that it names."""
+    full = F.col("type") == "response"
+    body = warc.payload(F.col("block"))
+    read = F.when(full, F.struct(F.octet_length(body).cast("bigint").alias("payload_bytes"), warc.digest_of(body).alias("payload_digest")))
+    # Payloads end here, in the task that reads them.
+    light = records.withColumn("read", read).withColumn("block", F.when(~full, F.col("block")))
     about = F.filter("others", lambda r: r["type"] == "metadata")[0]["block"].cast("string")
-    numbers = [F.regexp_extract(about, rf"(?m)^{name}: (-?\d+)", 1).cast("bigint") for name in ("page-id", "payload-length")]
+    page_id = F.regexp_extract(about, r"(?m)^page-id: (-?\d+)", 1).cast("bigint").alias("page_id")
+    found = stored(warc.captures(light).select(page_id, "record_id", "type", "refers_to", "read.*"), "captures")
+    named = found.where("type = 'revisit'").select(F.col("refers_to").alias("record_id")).distinct()
+    earlier = found.where(full).join(named, "record_id", "left_semi")
+    earlier = earlier.select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("digest"))
     response = F.regexp_extract("refers_to", r"capture:(-?\d+):", 1)
-    return warc.captures(warc.read_records(spark, path)).select(
-        numbers[0].alias("page_id"),
-        numbers[1].alias("payload_bytes"),
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+    return join_known(found, stored(earlier, "revisited"), "left", "refers_to").select(
+        "page_id",
+        F.coalesce("payload_bytes", "n").alias("payload_bytes"),
+        F.coalesce("payload_digest", "digest").alias("payload_digest"),
         F.col("type").alias("record_type"),
         F.when(F.col("type") == "revisit", response.cast("bigint")).alias("refers_to"),
     )

@@ -7,7 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from airmart.llm import warc
+from airmart.llm import queries, warc
 
 
 def test_round_trip(spark, scratch):
@@ -51,3 +51,14 @@ def test_a_record_names_several_others(spark, scratch):
         file.write("".join(records))
     rows = warc.captures(warc.read_records(spark, scratch)).collect()
     assert {r["record_id"]: sorted(o["record_id"] for o in r["others"]) for r in rows} == {"r": ["m", "q"], "s": ["p"]}
+
+
+def test_damaged_payloads_are_described_as_read(spark, scratch):
+    pages = [(1, "u", "same"), (2, "u", "same"), (3, "u", "other")]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive")
+    records = warc.read_records(spark, f"{scratch}/archive")
+    # A payload cut on purpose for the test: "same" loses its last byte.
+    cut = F.when(F.col("record_id").contains(":2:response"), F.expr("substring(block, 1, length(block) - 1)")).otherwise(F.col("block"))
+    found = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in queries.described_captures(records.withColumn("block", cut)).collect()}
+    wanted = {1: b"sam", 2: b"sam", 3: b"other"}
+    assert found == {i: (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for i, data in wanted.items()}
