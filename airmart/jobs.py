@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airmart.operators.materialize import temporary_copies
-from airmart.plans import loader, quality
+from airmart.plans import deliveries, loader, quality
 from airmart.plans.model import Warehouse
 from airmart.plans.reports.catalog import available_reports
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
@@ -107,6 +109,28 @@ def warehouse_load(spark, folder, root=None):
     return result.table_counts(spark)
 
 
+def incremental_warehouse_load(spark, folder, root=None):
+    """Load the traffic rows year by year of arrival (UTC), each year as one
+    delivery on top of the warehouse that the earlier ones left; one row of
+    counts per delivery."""
+    root = root or loader.warehouse_root(spark, "warehouse")
+    raw = read_sources(spark, folder, ["movements", "airports"])
+    prior = read_prior_dimensions(spark, folder).get("dim_airport")
+    arrived = F.floor(F.unix_seconds("received_at") / 86400)
+    years = raw["movements"].select(F.year(F.date_from_unix_date(arrived.cast("int"))).alias("y")).distinct()
+    rows = []
+    for year in sorted(r.y for r in years.collect()):
+        # Bounds on the column itself, which reach the Parquet scan.
+        start, end = (int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp()) for y in (year, year + 1))
+        received = F.col("received_at")
+        delivery = raw["movements"].where(
+            (received >= F.timestamp_seconds(F.lit(start))) & (received < F.timestamp_seconds(F.lit(end)))
+        )
+        counts = deliveries.append_traffic(spark, root, f"traffic of {year}", delivery, raw["airports"], prior)
+        rows.append((year, *counts))
+    return spark.createDataFrame(rows, f"arrival_year int, {deliveries.COUNTS}")
+
+
 def load_audit(spark, folder, root=None):
     """Load the six staging tables and report rows read per source and rows
     written per staging table, counted during the writes."""

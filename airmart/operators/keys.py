@@ -91,15 +91,17 @@ def number_bounded(
     return df.withColumn(id_col, (start_col + rank).cast("bigint"))
 
 
-def source_row_ids(df: DataFrame, file_col: str, row_col: str, id_col: str) -> DataFrame:
+def source_row_ids(df: DataFrame, file_col: str, row_col: str, id_col: str, files_before: int = 0) -> DataFrame:
     """Add ``id_col`` = (ordinal of ``file_col`` << 32) | ``row_col``.
 
     Distinct over ``(file_col, row_col)`` pairs, stable across runs on the
-    same files, and independent of partitioning.  Row numbers must lie in
-    ``[0, 2**32)``; a row outside it fails the job rather than risk a clash.
+    same files, and independent of partitioning.  Ordinals start above
+    ``files_before``, so rows that arrive later get ids of their own.  Row
+    numbers must lie in ``[0, 2**32)``; a row outside it fails the job rather
+    than risk a clash.
     """
     files = df.select(F.col(file_col).alias("_file")).distinct()
-    numbered = materialize(number_bounded(files, ["_file"], "_file_no"))
+    numbered = materialize(number_bounded(files, ["_file"], "_file_no", start=files_before))
     row = F.col(row_col).cast("bigint")
     checked = F.when(
         row.between(0, 2**ROW_BITS - 1), row

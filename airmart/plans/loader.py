@@ -17,7 +17,9 @@ The order is the one a warehouse needs:
    or the prior dimension state) and written;
 4. the three facts are rebuilt from the written staging and dimension
    tables; a row whose metric or country does not resolve fails the load;
-5. all new versions become current together.
+5. the declared keys of the written dimensions and facts are checked, and a
+   broken one fails the load;
+6. all new versions become current together.
 
 A second run on the same input writes the same content (dimension keys and
 row ids included; only ``load_timestamp`` records the new run).
@@ -29,22 +31,27 @@ import uuid
 from contextvars import copy_context
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airmart.operators.materialize import materialize, temporary_copies
 from airmart.plans.model import Warehouse
-from airmart.plans.quality import rejected_rows
+from airmart.plans.quality import rejected_rows, require_keys
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, distinct_raw, staging_table
-from airmart.schemas import DIMENSION_TABLES, FACT_TABLES, TABLE_SCHEMAS
+from airmart.schemas import DIMENSION_TABLES, FACT_TABLES, SHEET_COLUMNS, TABLE_SCHEMAS
 from airmart.sources.manifest import SourceSpec, extract_sources
 
 
 # Raw rows that cleaning drops, with their source columns and the reason.
 QUARANTINE_TABLE = "quarantine_rows"
+# Every raw traffic record in the warehouse, as delivered, and the deliveries
+# appended since the last full load (``airmart.plans.deliveries``).
+RECORDS_TABLE = "loaded_records"
+DELIVERIES_TABLE = "deliveries"
 
 CATALOG_SCHEMA = "table_name string, version string"
 
@@ -52,19 +59,20 @@ CATALOG_SCHEMA = "table_name string, version string"
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
-    ``write`` adds a version that only this store sees.  ``publish`` makes all
-    versions written so far current in one step: it adds a catalog, a small
-    table that names the version of every table, and readers use the newest
-    complete catalog.  A crash at any moment leaves the last one in force.
+    ``write`` replaces a table and ``append`` extends it by a part, both seen by
+    this store only.  ``publish`` makes everything written so far current in one
+    step: it adds a catalog, a small table that names the parts of every table,
+    and readers use the newest complete catalog.  A crash at any moment leaves
+    the last one in force.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._number = 0
-        self._versions: dict[str, str] | None = None
+        self._versions: dict[str, list[str]] | None = None
 
-    def _current(self) -> dict[str, str]:
+    def _current(self) -> dict[str, list[str]]:
         if self._versions is None:
             jvm = self.spark.sparkContext._jvm
             path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_catalog")
@@ -76,25 +84,39 @@ class TableStore:
                 newest = max(complete, key=lambda p: p.getName())
                 self._number = int(newest.getName().partition("-")[0])
                 rows = self.spark.read.schema(CATALOG_SCHEMA).json(newest.toString()).collect()
-                self._versions = {r["table_name"]: r["version"] for r in rows}
+                for r in sorted(rows):
+                    self._versions.setdefault(r["table_name"], []).append(r["version"])
         return self._versions
 
     def exists(self, table: str) -> bool:
         return table in self._current()
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table as last published or written here; with its ``schema`` given, no file is opened yet."""
         if not self.exists(table):
             raise KeyError(f"table {table} has no version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{table}/{self._current()[table]}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*[f"{self.root}/{table}/{part}" for part in self._current()[table]])
 
     def write(self, table: str, df: DataFrame, run_id: str) -> None:
         """Write a new version of one table."""
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={run_id}")
-        self._current()[table] = f"v={run_id}"
+        self._current()[table] = [f"v={run_id}"]
+
+    def append(self, table: str, df: DataFrame, run_id: str) -> DataFrame:
+        """Add rows to a table, or create it, without touching the rows it has; returns the added rows."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={run_id}")
+        self._current().setdefault(table, []).append(f"v={run_id}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{table}/v={run_id}")
+
+    def forget(self, table: str) -> None:
+        """Leave a table out of the next catalog; its files stay for readers of earlier ones."""
+        self._current().pop(table, None)
 
     def publish(self) -> None:
-        """Make every version that this store has written current."""
-        rows = self.spark.createDataFrame(sorted(self._current().items()), CATALOG_SCHEMA)
+        """Make all that this store has written current."""
+        parts = [(table, part) for table, parts in sorted(self._current().items()) for part in parts]
+        rows = self.spark.createDataFrame(parts, CATALOG_SCHEMA)
         self._number += 1
         rows.coalesce(1).write.json(f"{self.root}/_catalog/{self._number:012d}-{uuid.uuid4().hex}")
 
@@ -155,10 +177,15 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
         if distinct:
             store.write(QUARANTINE_TABLE, rejected_rows(distinct), run_id)
 
+    def remember_records() -> None:
+        if "movements" in distinct:
+            store.write(RECORDS_TABLE, distinct["movements"].select(*SHEET_COLUMNS["movements"]), run_id)
+            store.forget(DELIVERIES_TABLE)
+
     # The sources and the quarantine are independent: their jobs run side by side.
     with temporary_copies(spark):
-        _in_parallel([(deduplicate, (s,)) for s in ("movements", "financials", "country_traffic") if s in raw])
-        _in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw] + [(quarantine, ())])
+        in_parallel([(deduplicate, (s,)) for s in ("movements", "financials", "country_traffic") if s in raw])
+        in_parallel([(stage, (s, t)) for s, t in STAGING_NAMES.items() if s in raw] + [(quarantine, ()), (remember_records, ())])
     result.read = {s: result.read[s] for s in STAGING_NAMES if s in result.read}
     result.written = {t: result.written[t] for t in STAGING_NAMES.values() if t in result.written}
     return result
@@ -193,24 +220,23 @@ def refresh_warehouse(
         counts[table] = int(obs.get["rows"])
 
     # Dimensions are independent of each other; facts read the written ones.
-    _in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in DIMENSION_TABLES])
+    in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in DIMENSION_TABLES])
     facts_from = Warehouse.from_cleaned(spark, staged, [], {})
     facts_from._built.update({d: store.read(d) for d in DIMENSION_TABLES})
     # Facts are written sorted by date within each file, so the Parquet
     # row-group statistics let date-range reports skip other periods.
-    _in_parallel([(lambda f=f: write(f, facts_from[f].sortWithinPartitions("date_key")), ()) for f in FACT_TABLES])
+    in_parallel([(lambda f=f: write(f, facts_from[f].sortWithinPartitions("date_key")), ()) for f in FACT_TABLES])
     for table in DIMENSION_TABLES + FACT_TABLES:
         result.written[table] = counts[table]
     return result
 
 
-def _in_parallel(calls) -> None:
-    """Run independent Spark jobs from a few driver threads; re-raise the
-    first failure after all have finished."""
+def in_parallel(calls: Sequence[tuple[Callable, tuple]]) -> list:
+    """Run independent Spark jobs from a few driver threads and return their
+    results; re-raises the first failure after all have finished."""
     with ThreadPoolExecutor(max_workers=max(1, min(6, len(calls)))) as pool:
         futures = [pool.submit(copy_context().run, fn, *args) for fn, args in calls]
-    for fut in futures:
-        fut.result()
+    return [fut.result() for fut in futures]
 
 
 def run_load(
@@ -220,13 +246,18 @@ def run_load(
     prior: Mapping[str, DataFrame] | None = None,
     run_id: str | None = None,
 ) -> LoadResult:
-    """The whole batch run: extract, stage, extend dimensions, rebuild facts."""
+    """The whole batch run: extract, stage, extend dimensions, rebuild facts, check keys.
+
+    Raises before readers see anything when a source is missing, a fact row
+    does not resolve or a declared key is broken (``quality.BrokenKeys``).
+    """
     run_id = run_id or uuid.uuid4().hex
     raw = extract_sources(spark, manifest)
     store = TableStore(spark, root)
     staged = load_staging(spark, raw, store, run_id)
     with temporary_copies(spark):
         result = refresh_warehouse(spark, store, run_id, prior, staged)
+    require_keys(Warehouse.from_tables(spark, {t: store.read(t) for t in DIMENSION_TABLES + FACT_TABLES}))
     store.publish()
     return result
 

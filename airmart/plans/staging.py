@@ -38,12 +38,12 @@ LINEAGE = "_lineage"
 PERIOD_KEY = "_period_key"
 
 
-def with_lineage(raw: DataFrame) -> DataFrame:
+def with_lineage(raw: DataFrame, files_before: int = 0) -> DataFrame:
     """Raw rows with the ``_lineage`` row id built from file and row."""
-    return source_row_ids(raw, "source_file", "source_row", LINEAGE)
+    return source_row_ids(raw, "source_file", "source_row", LINEAGE, files_before)
 
 
-def distinct_raw(raw: DataFrame, source: str) -> DataFrame:
+def distinct_raw(raw: DataFrame, source: str, files_before: int = 0) -> DataFrame:
     """One row per distinct raw record, with the row id of its earliest copy
     and, for traffic, the date key of its period.
 
@@ -52,7 +52,7 @@ def distinct_raw(raw: DataFrame, source: str) -> DataFrame:
     """
     if {LINEAGE, "_copies"} <= set(raw.columns):
         return raw
-    rows = distinct_rows(with_lineage(raw), SHEET_COLUMNS[source], LINEAGE)
+    rows = distinct_rows(with_lineage(raw, files_before), SHEET_COLUMNS[source], LINEAGE)
     return with_period_key(rows, "period", PERIOD_KEY) if source == "movements" else rows
 
 
