@@ -9,9 +9,9 @@ a total order, without moving all rows to one task.  Rows are range
 partitioned on the order, each partition numbers its rows after a local sort,
 and each partition's offset is the running total of the partition sizes.
 Only one small row per partition is broadcast back, so the work stays
-spread out however many rows there are.  The range exchange is planned once
-and reused by both branches, so counts and numbers always see the same
-partitions.
+spread out however many rows there are.  The numbered partitions are stored
+before they are counted: Spark finds the ranges by sampling, and a second
+sample may cut them elsewhere.
 
 ``number_bounded`` does the same with one ordered window in one task.  It
 is for small sets, such as the source files of a load, where it saves the
@@ -65,7 +65,7 @@ def number_in_order(
     )
     # monotonically_increasing_id() is (partition index << 33) + row index,
     # so the row index inside the sorted partition is the low 33 bits.
-    ranged = ranged.withColumn("_rn", (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)) + 1)
+    ranged = materialize(ranged.withColumn("_rn", (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)) + 1))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded, single-task running total.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,6 +28,7 @@ from airmart.functions.numbers import COUNT_JUNK, PASSENGER_JUNK, parse_whole_nu
 from airmart.functions.periods import with_period_key
 from airmart.functions.text import clean_text
 from airmart.operators.keys import number_in_order
+from airmart.operators.materialize import temporary_copies
 from airmart.schemas import RAW_SCHEMAS, SHEET_COLUMNS
 
 # Bits left for the row number inside one micro-batch.  Rows of a batch are
@@ -58,17 +59,18 @@ def arriving_movements(spark: SparkSession, source: str, files_per_batch: int |
 def _append_batch(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = clean_movement_rows(batch).persist(StorageLevel.DISK_ONLY)
-        numbered = number_in_order(rows, rows.columns, "_row")
-        out = numbered.select(
-            (F.lit(batch_id).cast("bigint") * F.lit(2**BATCH_ROW_BITS) + F.col("_row")).alias("movement_id"),
-            "date_key",
-            "airport_iata",
-            "passengers",
-            "aircraft_movements",
-            "country",
-            F.current_timestamp().alias("load_timestamp"),
-        )
-        out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        with temporary_copies(batch.sparkSession):
+            numbered = number_in_order(rows, rows.columns, "_row")
+            out = numbered.select(
+                (F.lit(batch_id).cast("bigint") * F.lit(2**BATCH_ROW_BITS) + F.col("_row")).alias("movement_id"),
+                "date_key",
+                "airport_iata",
+                "passengers",
+                "aircraft_movements",
+                "country",
+                F.current_timestamp().alias("load_timestamp"),
+            )
+            out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         rows.unpersist()
 
     return write

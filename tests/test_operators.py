@@ -25,6 +25,14 @@ def test_number_in_order_is_dense_and_ordered(spark):
     assert bounded == got
 
 
+def test_numbers_stay_unique_when_ranges_are_sampled(spark):
+    # More rows in one partition than Spark samples from it, and a column that counting doesn't need.
+    df = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.col("id").alias("n")).coalesce(1)
+    numbered = number_in_order(df, ["v"], "id", num_partitions=4)
+    found = numbered.agg(F.count_distinct("id"), F.min("id"), F.max("id"), F.max("n")).first()
+    assert found == (20_000, 1, 20_000, 19_999)
+
+
 def test_source_row_ids_are_unique_and_ordered(spark):
     rows = [("b.xlsx", 2), ("a.xlsx", 3), ("a.xlsx", 2), ("b.xlsx", 9)]
     df = spark.createDataFrame(rows, "f string, r long")
