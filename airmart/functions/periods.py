@@ -129,6 +129,12 @@ def parse_period(c: Column | str) -> Column:
     return F.date_format(parse_period_date(c), "yyyyMMdd").try_cast("int")
 
 
+def names_whole_month(c: Column | str) -> Column:
+    """Whether a readable period names a month and no day (``2021-03`` against ``2021-03-01``)."""
+    layouts = "|".join(layout for layout, _, _, day, _ in _LAYOUTS if day is None)
+    return _col(c).rlike(_anchored(f"(?:{layouts})"))
+
+
 def with_period_key(df: DataFrame, period: str, out: str = "date_key") -> DataFrame:
     """``df`` plus ``out``, the date key of column ``period``."""
     return df.withColumn(out, parse_period(F.col(period)))

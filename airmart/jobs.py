@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.operators.materialize import temporary_copies
-from airmart.plans import deliveries, loader, quality
+from airmart.plans import deliveries, history, loader, quality
+from airmart.plans.dimensions import empty_table
 from airmart.plans.model import Warehouse
 from airmart.plans.reports.catalog import available_reports
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
@@ -142,6 +143,22 @@ def load_audit(spark, folder, root=None):
     return audit
 
 
+def update_airport_history(spark, folder, root=None):
+    """Bring airport names and cities up to date from the reference list; every
+    version of every member.
+
+    Starts a warehouse from the folder's airport dimension where ``root`` has none.
+    """
+    store = loader.TableStore(spark, root or loader.warehouse_root(spark, "warehouse"))
+    run_id = uuid.uuid4().hex
+    if not store.exists("dim_airport"):
+        prior = read_prior_dimensions(spark, folder).get("dim_airport")
+        store.write("dim_airport", empty_table(spark, "dim_airport") if prior is None else prior, run_id)
+    with temporary_copies(spark):
+        store.write("stg_airports", CLEANERS["airports"](read_sources(spark, folder, ["airports"])["airports"]), run_id)
+    return history.update_airport_history(store)
+
+
 # Cleaning checks ---------------------------------------------------------------
 
 
@@ -157,6 +174,10 @@ def parse_count_values(spark, folder):
     return quality.parse_count_values(read_sources(spark, folder, ["movements"])["movements"])
 
 
+def reconcile_daily_monthly(spark, folder):
+    return quality.reconcile_daily_monthly(read_sources(spark, folder, ["movements"])["movements"])
+
+
 def cleaning_rejects(spark, folder, root=None):
     """Write the rejected raw rows, with their source columns, to a
     quarantine table under ``root`` (a fresh folder under the session's
@@ -186,3 +207,19 @@ def _over_folder(report: Callable[..., DataFrame]) -> Callable[[SparkSession, st
 
 # Each report of the library is a job of the same name.
 globals().update({name: _over_folder(report) for name, report in available_reports().items()})
+
+
+def _written_report(name: str, table: str) -> Callable[..., DataFrame]:
+    """A report whose result others read: it is kept as a table under ``root``."""
+    report = available_reports()[name]
+
+    def job(spark, folder, root=None):
+        with temporary_copies(spark):
+            return _written(spark, table, report(warehouse(spark, folder)), root)
+
+    job.__name__, job.__doc__ = name, report.__doc__
+    return job
+
+
+dashboard_traffic_extract = _written_report("dashboard_traffic_extract", "dashboard_traffic")
+route_reach = _written_report("route_reach", "route_reach")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from airmart.plans.reports import countries, cross, financials, listings, traffic
+from airmart.plans.reports import countries, cross, financials, listings, network, traffic
 
-REPORT_MODULES = (traffic, financials, countries, cross, listings)
+REPORT_MODULES = (traffic, financials, countries, cross, listings, network)
 
 
 def available_reports() -> dict:

@@ -307,3 +307,26 @@ LOAD_STAGING_AIRCRAFT_SQL = with_tables("SELECT * FROM stg_aircraft")
 LOAD_STAGING_ROUTES_SQL = with_tables("SELECT * FROM stg_routes")
 LOAD_STAGING_AIRPORTS_SQL = with_tables("SELECT iata_code, airport_name, city FROM stg_airports")
 BUILD_FACT_MOVEMENTS_SQL = with_tables("SELECT * FROM fact_passenger_movements")
+
+DASHBOARD_TRAFFIC_EXTRACT_SQL = with_tables(f"""
+, shown AS (SELECT {_fold("country")} AS same, min(country) AS country FROM dim_airport WHERE country IS NOT NULL GROUP BY 1),
+placed AS (
+  SELECT s.country, a.iata_code AS airport, f.date_key // 10000 AS year, f.date_key // 100 % 100 AS month, f.*
+  FROM fact_passenger_movements f LEFT JOIN dim_airport a USING (airport_key) LEFT JOIN shown s ON s.same = {_fold("a.country")})
+SELECT p.place_level, t.time_level, CASE WHEN p.place_level != 'all' THEN country END AS country,
+       CASE WHEN p.place_level = 'airport' THEN airport END AS airport,
+       CASE WHEN t.time_level != 'all' THEN year END AS year, CASE WHEN t.time_level = 'month' THEN month END AS month,
+       CAST(sum(passengers) AS BIGINT) AS total_passengers, CAST(sum(aircraft_movements) AS BIGINT) AS total_movements,
+       count(*) AS fact_rows
+FROM placed, (VALUES ('airport'), ('country'), ('all')) p(place_level), (VALUES ('month'), ('year'), ('all')) t(time_level)
+GROUP BY ALL""")
+
+FORECAST_AIRPORT_TRAFFIC_SQL = with_tables("""
+, history AS (
+  SELECT upper(airport_iata) AS airport, date_key // 100 AS year_month, sum(passengers) AS n FROM stg_movements
+  WHERE airport_iata IS NOT NULL AND date_key < 20240000 GROUP BY 1, 2 HAVING n IS NOT NULL),
+levels AS (SELECT airport, median(n) AS level FROM history GROUP BY 1),
+months AS (SELECT airport, year_month % 100 AS month, median(n) AS usual, count(*) AS years FROM history GROUP BY 1, 2)
+SELECT l.airport, 2024 AS year, m.month,
+       greatest(0.0, coalesce((h.usual * h.years + l.level * 12) / (h.years + 12), l.level)) AS forecast_passengers
+FROM levels l CROSS JOIN range(1, 13) m(month) LEFT JOIN months h ON h.airport = l.airport AND h.month = m.month""")

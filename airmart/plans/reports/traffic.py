@@ -20,7 +20,7 @@ from airmart.plans.reports.common import (
     same_code,
     scalar,
 )
-
+from airmart.streaming.monthly_totals import monthly_airport_totals
 
 
 def _facts(w) -> DataFrame:
@@ -345,3 +345,68 @@ def approx_top_airports(w, n: int = 10) -> DataFrame:
     return top.join(w["dim_airport"].select("airport_key", "iata_code"), "airport_key").select(
         F.col("iata_code").alias("airport"), F.col("estimated_passengers").cast("bigint").alias("estimated_passengers")
     )
+
+
+def dashboard_traffic_extract(w) -> DataFrame:
+    """Passengers and movements by place and period, with all subtotals.
+
+    ``place_level`` is airport, country or all and ``time_level`` month, year or
+    all; columns that a level doesn't tell apart are NULL.  Rows without an
+    airport are one place with a NULL airport and country, and join the
+    airports without a country at country level.  Spellings of a country that
+    differ in case or accents are one country, shown as the smallest of them.
+    """
+    month = F.floor(F.col("date_key") / 100).cast("int")
+    sums = _facts(w).groupBy("airport_key", month.alias("_month")).agg(
+        F.sum("passengers").alias("passengers"), F.sum("aircraft_movements").alias("movements"), F.count(F.lit(1)).alias("rows")
+    )
+    members = w["dim_airport"].select("airport_key", F.col("iata_code").alias("airport"), "country")
+    spellings = members.where(F.col("country").isNotNull()).groupBy(ci_ai("country").alias("_same")).agg(F.min("country").alias("_shown"))
+    members = members.join(spellings, ci_ai("country") == F.col("_same"), "left").select("airport_key", "airport", F.col("_shown").alias("country"))
+    placed = sums.join(members, "airport_key", "left").withColumns(
+        {"year": F.floor(F.col("_month") / 100).cast("int"), "month": F.col("_month") % 100}
+    )
+    # One row per airport and month goes into the nine pairs of levels, not every fact.
+    places, times = (["country", "airport"], ["country"], []), (["year", "month"], ["year"], [])
+    levels = [[F.col(c) for c in place + time] for place in places for time in times]
+    # A NULL value and a column left out look alike, so the level is read from grouping().
+    place_level = F.when(F.grouping("airport") == 0, "airport").when(F.grouping("country") == 0, "country").otherwise("all")
+    time_level = F.when(F.grouping("month") == 0, "month").when(F.grouping("year") == 0, "year").otherwise("all")
+    totals = placed.groupingSets(levels, "country", "airport", "year", "month").agg(
+        place_level.alias("place_level"),
+        time_level.alias("time_level"),
+        F.sum("passengers").cast("bigint").alias("total_passengers"),
+        F.sum("movements").cast("bigint").alias("total_movements"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
+    )
+    # The grand total of no facts is no row.
+    return totals.where("fact_rows > 0").select(
+        "place_level", "time_level", "country", "airport", "year", "month", "total_passengers", "total_movements", "fact_rows"
+    )
+
+
+# How many years of figures a month needs to count as much as all months of its airport together.
+SEASON_YEARS = 12
+
+
+def forecast_airport_traffic(w, year: int = 2024) -> DataFrame:
+    """Monthly passengers expected at each airport in ``year``, from the years before it.
+
+    An airport's month is expected to bring what that month usually brought,
+    drawn towards what any month brings there: the fewer years a month has been
+    reported, the more the airport's general level counts.  Both are medians,
+    which a single huge or misread figure doesn't move.  Never negative; an
+    airport without an earlier figure has no forecast.
+    """
+    rows = w["stg_movements"].where(F.col("date_key") < year * 10000)
+    history = monthly_airport_totals(rows).where(F.col("total_passengers").isNotNull())
+    levels = history.groupBy("airport").agg(F.median("total_passengers").alias("level"))
+    months = history.groupBy("airport", "month").agg(F.median("total_passengers").alias("usual"), F.count(F.lit(1)).alias("years"))
+    wanted = levels.select("airport", "level", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    drawn = (F.col("usual") * F.col("years") + F.col("level") * SEASON_YEARS) / (F.col("years") + SEASON_YEARS)
+    return wanted.join(months, ["airport", "month"], "left").select(
+        "airport",
+        F.lit(year).cast("int").alias("year"),
+        "month",
+        F.greatest(F.lit(0.0), F.coalesce(drawn, F.col("level"))).alias("forecast_passengers"),
+    )

@@ -80,6 +80,11 @@ _OK = "(NOT list_contains(g.codes, c.kc) AND (c.kn IS NULL OR NOT list_contains(
 _REF_VALUE, _ = _money("value", False)
 
 PERIOD_KEY_SQL = _period_key("period")
+# Whether a readable period names a day: one of the patterns with a day reads it.
+PERIOD_HAS_DAY_SQL = "(coalesce(" + ", ".join(
+    f"try_strptime({_strip('period')}, '{f}')"
+    for f in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%d-%b-%Y", "%Y%m%d")
+) + ") IS NOT NULL)"
 MONEY_VALUE_SQL = _FIN_VALUE
 MONEY_REFERENCE_SQL = _REF_VALUE
 MONEY_CURRENCY_SQL = _FIN_CURRENCY
@@ -244,3 +249,17 @@ SELECT source, reason, raw_text, count(*) AS rejected_rows FROM (
   FROM (SELECT DISTINCT year, country_name, country_code, passengers FROM country_traffic_raw)
   WHERE {_CT_YEAR} IS NULL)
 GROUP BY source, reason, raw_text"""
+
+RECONCILE_DAILY_MONTHLY_SQL = f"""
+WITH rows AS (
+  SELECT upper({_clean("airport_iata")}) AS airport, {PERIOD_KEY_SQL} AS date_key, NOT {PERIOD_HAS_DAY_SQL} AS monthly,
+         {_whole(_clean("passengers"), ",—N/A", "BIGINT")} AS passengers
+  FROM (SELECT DISTINCT period, airport_iata, passengers, aircraft_movements, country FROM movements_raw))
+SELECT airport, date_key // 10000 AS year, date_key // 100 % 100 AS month,
+       count(*) FILTER (monthly) AS monthly_rows, count(*) FILTER (NOT monthly) AS daily_rows,
+       count(DISTINCT date_key) FILTER (NOT monthly) AS days_reported,
+       CAST(sum(passengers) FILTER (monthly) AS BIGINT) AS monthly_passengers,
+       CAST(sum(passengers) FILTER (NOT monthly) AS BIGINT) AS daily_passengers,
+       monthly_passengers - daily_passengers AS difference
+FROM rows WHERE airport IS NOT NULL AND date_key IS NOT NULL
+GROUP BY ALL HAVING monthly_rows > 0 AND daily_rows > 0"""

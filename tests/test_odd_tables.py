@@ -18,6 +18,9 @@ CHECKS = {
     "parse_money_values": (jobs.parse_money_values, warehouse_sql.PARSE_MONEY_VALUES_SQL),
     "parse_period_values": (jobs.parse_period_values, warehouse_sql.PARSE_PERIOD_VALUES_SQL),
     "parse_count_values": (jobs.parse_count_values, warehouse_sql.PARSE_COUNT_VALUES_SQL),
+    "reconcile_daily_monthly": (jobs.reconcile_daily_monthly, warehouse_sql.RECONCILE_DAILY_MONTHLY_SQL),
+    "dashboard_traffic_extract": (jobs.dashboard_traffic_extract, report_sql.DASHBOARD_TRAFFIC_EXTRACT_SQL),
+    "forecast_airport_traffic": (jobs.forecast_airport_traffic, report_sql.FORECAST_AIRPORT_TRAFFIC_SQL),
     "load_staging_airports": (jobs.load_staging_airports, report_sql.LOAD_STAGING_AIRPORTS_SQL),
     "load_staging_routes": (jobs.load_staging_routes, report_sql.LOAD_STAGING_ROUTES_SQL),
     "build_dim_country": (jobs.build_dim_country, report_sql.BUILD_DIM_COUNTRY_SQL),

@@ -20,6 +20,7 @@ from airmart.plans.reports import countries, cross, financials, listings, report
 from airmart.schemas import ALL_TABLES
 from airmart.sources.folder import read_prior_dimensions
 from airmart.sources.manifest import folder_manifest
+from airmart.streaming.monthly_totals import monthly_airport_totals
 
 from tests.conftest import duck_over
 
@@ -29,7 +30,8 @@ REPORTS = {
         "passengers_per_movement", "airport_yoy_growth", "low_traffic_airports", "quarter_movements",
         "yearly_traffic", "airport_totals_by_name", "latest_year_monthly_traffic", "national_yoy_growth",
         "passengers_per_flight_by_name", "weekend_split", "weekend_split_by_airport", "busiest_days",
-        "peak_quarter", "traffic_date_range", "hub_share", "hub_share_all_years", "approx_top_airports")},
+        "peak_quarter", "traffic_date_range", "hub_share", "hub_share_all_years", "approx_top_airports",
+        "dashboard_traffic_extract", "forecast_airport_traffic")},
     **{n: getattr(financials, n) for n in (
         "metrics_for_years", "revenue_vs_loss", "revenue_vs_loss_in_currencies", "revenue_vs_loss_financial",
         "operational_metrics", "latest_operational_metrics", "financial_totals_in_currency", "rows_in_currency",
@@ -149,3 +151,27 @@ def test_regional_share_on_a_single_home_figure(loaded, duck):
     ).fetchall()
     got = [tuple(r) for r in countries.regional_share(loaded, year=year).collect()]
     assert same_rows(got, expected)
+
+
+def test_dashboard_levels_add_up(loaded):
+    rows = traffic.dashboard_traffic_extract(loaded).collect()
+    totals = {}
+    for r in rows:
+        own = totals.setdefault((r.place_level, r.time_level), [0, 0, 0])
+        for i, n in enumerate((r.total_passengers, r.total_movements, r.fact_rows)):
+            own[i] += n or 0
+    assert len(totals) == 9 and len(set(map(tuple, totals.values()))) == 1
+    keys = [(r.place_level, r.time_level, r.country, r.airport, r.year, r.month) for r in rows]
+    assert len(keys) == len(set(keys))
+
+
+def test_forecast_beats_last_year_and_ignores_later_rows(spark, loaded):
+    staged = loaded["stg_movements"]
+    forecast = {(r.airport, r.month): r.forecast_passengers for r in traffic.forecast_airport_traffic(loaded, 2024).collect()}
+    until = Warehouse.from_tables(spark, {"stg_movements": staged.where("date_key < 20240101")})
+    assert forecast == {(r.airport, r.month): r.forecast_passengers for r in traffic.forecast_airport_traffic(until, 2024).collect()}
+    months = {(r.airport, r.year, r.month): r.total_passengers for r in monthly_airport_totals(staged).collect()}
+    actual = {(a, m): n for (a, y, m), n in months.items() if y == 2024 and n is not None and (a, m) in forecast}
+    error = sum(abs(n - forecast[k]) for k, n in actual.items())
+    naive = sum(abs(n - (months.get((a, 2023, m)) or 0)) for (a, m), n in actual.items())
+    assert actual and error <= 0.9 * naive
