@@ -40,14 +40,19 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
-def encode(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """The ids of a whole text; none for null."""
+def encode(encoder: tiktoken.Encoding, text: str | None, special: bool = True) -> np.ndarray:
+    """The ids of a whole text; none for null.
+
+    The name of a special token in the text stands for that token, or, without
+    ``special``, for its own characters.
+    """
+    rules = {"allowed_special": "all" if special else set(), "disallowed_special": ()}
     try:
-        return encoder.encode_to_numpy(text or "", allowed_special="all")
+        return encoder.encode_to_numpy(text or "", **rules)
     except ValueError:
         parts = _LONG_SPACE.split(text)
         ids = [
-            encoder._encode_single_piece(part) if i % 2 else encoder.encode(part, allowed_special="all")
+            encoder._encode_single_piece(part) if i % 2 else encoder.encode(part, **rules)
             for i, part in enumerate(parts)
         ]
         return np.concatenate([np.array(own, np.uint32) for own in ids])

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm import bpe, html_text, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets, similar_vectors, unigram, warc
+from airmart.llm import alignment, best_fit, bpe, html_text, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets, similar_vectors, unigram, warc
 from airmart.llm.scratch import join_known, new_path, stored
 from airmart.llm.text_stats import with_counts
 
@@ -123,3 +123,14 @@ def unigram_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     vocabulary = unigram.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return unigram.encode_documents(docs, vocabulary).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "log_score", "decoded")
+
+
+def whole_document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, whole where they fit, in few sequences of 2048 tokens, with a checksum of each piece."""
+    pieces = best_fit.pack(_table(spark, sf_dir, "documents"), bpe.vocabulary())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    return alignment.align_documents(_table(spark, sf_dir, "documents"), bpe.vocabulary(), alignment.piece_model())
