@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm import alignment, best_fit, bpe, html_text, language_id, packing, quality_classifier, quality_rules, repeated_text, similar_sets, similar_vectors, unigram, warc
+from airmart.llm import alignment, best_fit, bpe, html_text, language_id, packing, phrases, quality_classifier, quality_rules, repeated_text, similar_sets, similar_vectors, unigram, warc
 from airmart.llm.scratch import join_known, new_path, stored
 from airmart.llm.text_stats import with_counts
 
@@ -134,3 +134,8 @@ def whole_document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
     return alignment.align_documents(_table(spark, sf_dir, "documents"), bpe.vocabulary(), alignment.piece_model())
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together best."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
