@@ -1,12 +1,16 @@
 """Command line: run the batch load, or a report over a loaded warehouse.
 
+    spark-submit -m airmart create --root /data/warehouse
     spark-submit -m airmart load   --sources /data/raw --root /data/warehouse
+    spark-submit -m airmart append --sources /data/new --root /data/warehouse --delivery 2024-W07
     spark-submit -m airmart report airport_totals --root /data/warehouse [--param airport=QZH]
     python -m airmart list
 
 ``--sources`` is a folder of ``<source>_raw.parquet`` tables (and optional
 ``prior_dim_*`` tables); ``--source movements='/landing/traffic/*.xlsx'`` takes
-one source from workbooks, JSON or another table instead.  Report parameters are passed as ``name=value``;
+one source from workbooks, JSON or another table instead; with all six named so,
+the folder can be left out.  ``append`` adds the traffic rows of one delivery to
+what is loaded and reads only movements and airports.  Report parameters are passed as ``name=value``;
 integers are converted, and comma-separated values become lists.
 """
 
@@ -27,17 +31,21 @@ def _value(text: str, default):
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="airmart")
     sub = parser.add_subparsers(dest="command", required=True)
+    sub.add_parser("create", help="create the tables that a warehouse root lacks").add_argument("--root", required=True)
     load = sub.add_parser("load", help="load sources into a warehouse root")
-    load.add_argument("--sources", required=True)
-    load.add_argument("--root", required=True)
-    load.add_argument(
-        "--source",
-        action="append",
-        default=[],
-        metavar="NAME=LOCATION",
-        help="read this source from elsewhere: .parquet, .json or .xlsx, also as a glob",
-    )
-    report =sub.add_parser("report", help="run a report over a loaded warehouse")
+    append = sub.add_parser("append", help="add one delivery of traffic rows to a warehouse")
+    append.add_argument("--delivery", required=True, help="its name; a delivery is loaded once")
+    for command in (load, append):
+        command.add_argument("--sources", help="a folder of <source>_raw.parquet tables")
+        command.add_argument("--root", required=True)
+        command.add_argument(
+            "--source",
+            action="append",
+            default=[],
+            metavar="NAME=LOCATION",
+            help="read this source from elsewhere: .parquet, .json or .xlsx, also as a glob",
+        )
+    report = sub.add_parser("report", help="run a report over a loaded warehouse")
     report.add_argument("name")
     report.add_argument("--root", required=True)
     report.add_argument("--param", action="append", default=[])
@@ -54,25 +62,43 @@ def main(argv=None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from airmart.plans import loader
+    from airmart.plans import deliveries, loader
     from airmart.plans.model import Warehouse
-    from airmart.schemas import ALL_TABLES
+    from airmart.schemas import ALL_TABLES, SHEET_COLUMNS
     from airmart.sources.folder import read_prior_dimensions
-    from airmart.sources.manifest import SourceSpec, folder_manifest
+    from airmart.sources.manifest import SourceSpec, extract_sources, folder_manifest
 
-    if args.command == "load":
-        manifest = folder_manifest(args.sources)
+    if args.command in ("load", "append"):
+        manifest = folder_manifest(args.sources) if args.sources else {}
         elsewhere = dict(s.partition("=")[::2] for s in args.source)
-        if unknown := sorted(set(elsewhere) - set(manifest)):
+        if unknown := sorted(set(elsewhere) - set(SHEET_COLUMNS)):
             print(f"unknown sources: {', '.join(unknown)}", file=sys.stderr)
             return 2
         manifest |= {name: SourceSpec(location) for name, location in elsewhere.items()}
+        needed = SHEET_COLUMNS if args.command == "load" else ("movements", "airports")
+        if missing := sorted(set(needed) - set(manifest)):
+            print(f"no location for: {', '.join(missing)}", file=sys.stderr)
+            return 2
+        manifest = {name: manifest[name] for name in needed}
     spark = SparkSession.builder.appName(f"airmart-{args.command}").getOrCreate()
+    if args.command == "create":
+        store = loader.TableStore(spark, args.root)
+        store.create_missing()
+        store.publish()
+        return 0
+    if args.command in ("load", "append"):
+        prior = read_prior_dimensions(spark, args.sources) if args.sources else {}
     if args.command == "load":
-        result = loader.run_load(spark, manifest, args.root, read_prior_dimensions(spark, args.sources))
+        result = loader.run_load(spark, manifest, args.root, prior)
         for table, rows in result.written.items():
             print(f"{table}\t{rows}")
         return 0
+    if args.command == "append":
+        raw = extract_sources(spark, manifest)
+        counts = deliveries.append_traffic(spark, args.root, args.delivery, raw["movements"], raw["airports"], prior.get("dim_airport"))
+        for name, rows in counts.asDict().items():
+            print(f"{name}\t{rows}")
+        return 0
     if args.name not in reports:
         print(f"unknown report {args.name}", file=sys.stderr)
         return 2

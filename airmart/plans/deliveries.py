@@ -58,7 +58,9 @@ def unseen_records(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def _or_empty(spark: SparkSession, store: TableStore, table: str, prior: DataFrame | None = None) -> DataFrame:
     if store.exists(table):
-        return store.read(table, TABLE_SCHEMAS[table])
+        rows = store.read(table, TABLE_SCHEMAS[table])
+        if prior is None or not rows.isEmpty():
+            return rows
     return empty_table(spark, table) if prior is None else prior
 
 
@@ -74,7 +76,7 @@ def append_traffic(
 
     ``movements`` holds the delivered rows and ``airports`` the reference list
     that names new airports, both as ``airmart.sources`` reads them.
-    ``prior_airports`` starts the airport dimension of a warehouse that has none.
+    ``prior_airports`` starts the airport dimension of a warehouse without airports.
 
     Returns the delivery's counts: ``received_rows``, of which ``repeated_rows``
     were there before or repeat another row, ``undated_rows`` have no readable
@@ -120,5 +122,6 @@ def append_traffic(
         (lambda: store.append(DELIVERIES_TABLE, log, run_id).drop("delivery").first(), ()),
         (require_keys, (Warehouse.from_tables(spark, tables),)),
     ])
+    store.create_missing()
     store.publish()
     return logged

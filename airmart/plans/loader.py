@@ -19,7 +19,8 @@ The order is the one a warehouse needs:
    tables; a row whose metric or country does not resolve fails the load;
 5. the declared keys of the written dimensions and facts are checked, and a
    broken one fails the load;
-6. all new versions become current together.
+6. tables that no source fills are created empty, with their declared types,
+   where they are missing, and all new versions become current together.
 
 A second run on the same input writes the same content (dimension keys and
 row ids included; only ``load_timestamp`` records the new run).
@@ -42,7 +43,7 @@ from airmart.operators.materialize import materialize, temporary_copies
 from airmart.plans.model import Warehouse
 from airmart.plans.quality import rejected_rows, require_keys
 from airmart.plans.staging import CLEANERS, STAGING_NAMES, distinct_raw, staging_table
-from airmart.schemas import DIMENSION_TABLES, FACT_TABLES, SHEET_COLUMNS, TABLE_SCHEMAS
+from airmart.schemas import ALL_TABLES, DIMENSION_TABLES, FACT_TABLES, SHEET_COLUMNS, TABLE_SCHEMAS
 from airmart.sources.manifest import SourceSpec, extract_sources
 
 
@@ -113,6 +114,12 @@ class TableStore:
         """Leave a table out of the next catalog; its files stay for readers of earlier ones."""
         self._current().pop(table, None)
 
+    def create_missing(self) -> None:
+        """Create every declared table that isn't there, empty and with its declared types."""
+        missing = [t for t in ALL_TABLES if not self.exists(t)]
+        empty = {t: self.spark.createDataFrame([], TABLE_SCHEMAS[t]).coalesce(1) for t in missing}
+        in_parallel([(self.write, (t, empty[t], uuid.uuid4().hex)) for t in missing])
+
     def publish(self) -> None:
         """Make all that this store has written current."""
         parts = [(table, part) for table, parts in sorted(self._current().items()) for part in parts]
@@ -201,12 +208,13 @@ def refresh_warehouse(
     """Extend the dimensions and rebuild the facts from written staging.
 
     A dimension's existing rows come from its current version, or from
-    ``prior`` on the first run.  Each dimension is written and read back
+    ``prior`` while it has no member.  Each dimension is written and read back
     before the facts are built from it.
     """
     result = result or LoadResult({}, {})
     prior = dict(prior or {})
-    existing = {d: store.read(d) if store.exists(d) else prior.get(d) for d in DIMENSION_TABLES}
+    started = {d for d in DIMENSION_TABLES if store.exists(d) and (d not in prior or not store.read(d).isEmpty())}
+    existing = {d: store.read(d) if d in started else prior.get(d) for d in DIMENSION_TABLES}
 
     def staged(source: str) -> DataFrame:
         return store.read(STAGING_NAMES[source])
@@ -258,6 +266,7 @@ def run_load(
     with temporary_copies(spark):
         result = refresh_warehouse(spark, store, run_id, prior, staged)
     require_keys(Warehouse.from_tables(spark, {t: store.read(t) for t in DIMENSION_TABLES + FACT_TABLES}))
+    store.create_missing()
     store.publish()
     return result
 

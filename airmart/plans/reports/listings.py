@@ -1,4 +1,4 @@
-"""Listings of the metric, country and aircraft dimensions."""
+"""Listings of the metric, country and aircraft dimensions, and the size of the facts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmart.functions.text import ci_ai
+from airmart.plans.reports.common import with_year
 
 
 def metric_catalog(w) -> DataFrame:
@@ -46,3 +47,14 @@ def fleet_by_manufacturer(w) -> DataFrame:
         .select("manufacturer", "total_aircraft", "avg_seat_capacity")
         .orderBy(F.col("total_aircraft").desc(), F.col("manufacturer").asc_nulls_first())
     )
+
+
+def fact_totals(w) -> DataFrame:
+    """Rows and total figure of each fact table by year: passengers, or the amount for financials."""
+    figures = {"fact_passenger_movements": "passengers", "fact_airline_financials": "value", "fact_world_transport_stats": "passengers"}
+    parts = [
+        with_year(w[fact]).groupBy("year").agg(F.count(F.lit(1)).alias("row_count"), F.sum(figure).cast("decimal(38,2)").alias("total"))
+        .select(F.lit(fact).alias("table_name"), "year", "row_count", "total")
+        for fact, figure in figures.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

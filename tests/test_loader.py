@@ -9,7 +9,7 @@ import pytest
 
 from airmart.__main__ import main
 from airmart.plans import loader
-from airmart.schemas import ALL_TABLES, SHEET_COLUMNS
+from airmart.schemas import ALL_TABLES, SHEET_COLUMNS, TABLE_SCHEMAS
 from airmart.sources.folder import read_prior_dimensions
 from airmart.sources.manifest import SourceError, SourceSpec, folder_manifest
 from tests.test_sources import _xlsx as workbook
@@ -102,3 +102,42 @@ def test_command_line_loads_workbooks_and_json(spark, sf_small, scratch):
     loaded = loader.TableStore(spark, root).read("fact_passenger_movements").collect()
     assert [(r.date_key, r.passengers) for r in loaded] == [(20210304, 120)]
     assert main(["load", "--sources", sf_small, "--root", root, "--source", "ships=x.json"]) == 2
+
+
+def _book(path, columns, values=()):
+    """A workbook with a header and, if given, one row."""
+    rows = [columns, values] if values else [columns]
+    cells = ["".join(f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in row) for row in rows]
+    with open(path, "wb") as fh:
+        fh.write(workbook([], "".join(f'<row r="{i}">{c}</row>' for i, c in enumerate(cells, 1))))
+
+
+def test_missing_header_or_broken_workbook_stops_before_any_write(spark, sf_small, scratch):
+    root, columns = f"{scratch}/wh", SHEET_COLUMNS["aircraft"]
+    _book(f"{scratch}/a.xlsx", columns, ["Made-up 100", "Maker", "12", "none"])
+    manifest = dict(folder_manifest(sf_small)) | {"aircraft": SourceSpec(f"{scratch}/*.xlsx")}
+    _book(f"{scratch}/b.xlsx", columns[:2])
+    with pytest.raises(SourceError, match="b.xlsx lacks the columns"):
+        loader.run_load(spark, manifest, root)
+    with open(f"{scratch}/b.xlsx", "wb") as fh:
+        fh.write(b"no workbook")
+    with pytest.raises(SourceError, match="aircraft"):
+        loader.run_load(spark, manifest, root)
+    assert not os.path.exists(root)
+
+
+def test_created_tables_have_declared_types_and_take_deliveries(spark, scratch):
+    root = f"{scratch}/wh"
+    assert main(["create", "--root", root]) == 0
+    store = loader.TableStore(spark, root)
+    for table in ALL_TABLES:
+        assert [(f.name, f.dataType) for f in store.read(table).schema] == [(f.name, f.dataType) for f in TABLE_SCHEMAS[table]]
+        assert store.read(table).isEmpty()
+    _book(f"{scratch}/traffic.xlsx", SHEET_COLUMNS["movements"], ["2021-03", "QZH", "120", "3", "Tavaria"])
+    with open(f"{scratch}/airports.json", "w", encoding="utf-8") as fh:
+        json.dump([{"iata": "QZH", "name": "Made-up Field", "city": "Nowhere"}], fh)
+    delivery = ["append", "--root", root, "--delivery", "first", "--source", f"movements={scratch}/traffic.xlsx"]
+    assert main(delivery) == 2  # the airport list is missing
+    assert main([*delivery, "--source", f"airports={scratch}/airports.json"]) == 0
+    assert main(["report", "airport_totals", "--root", root, "--output", f"{scratch}/out"]) == 0
+    assert [tuple(r) for r in spark.read.csv(f"{scratch}/out", header=True).collect()] == [("QZH", "Tavaria", "120", "3")]
