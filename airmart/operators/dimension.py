@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airmart.operators.keys import number_in_order
@@ -63,17 +63,22 @@ def greedy_unique_members(
         remaining = remaining.join(taken, k, "left_anti")
     remaining = materialize(remaining)
 
+    # Rows without a key have no rivals for it, so each stays by itself instead
+    # of in one group of all.
+    def sharing(k: str) -> WindowSpec:
+        return Window.partitionBy(k, F.when(F.col(k).isNull(), F.col(order)))
+
     accepted_parts: list[DataFrame] = []
     while not remaining.isEmpty():
         # First among the candidates sharing each of its keys?
         first = F.lit(True)
         for k in match_keys:
-            first = first & (F.col(k).isNull() | (F.min(order).over(Window.partitionBy(k)) == F.col(order)))
+            first = first & (F.col(k).isNull() | (F.min(order).over(sharing(k)) == F.col(order)))
         flagged = remaining.withColumn("_accept", first)
         # Rivals of an accepted candidate share a key with it and come later.
         rival = F.lit(False)
         for k in match_keys:
-            rival = rival | (F.col(k).isNotNull() & F.max("_accept").over(Window.partitionBy(k)))
+            rival = rival | (F.col(k).isNotNull() & F.max("_accept").over(sharing(k)))
         status = flagged.withColumn(
             "_status", F.when(F.col("_accept"), F.lit("accepted")).when(rival, F.lit("rejected")).otherwise(F.lit("pending"))
         ).drop("_accept")

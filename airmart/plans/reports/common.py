@@ -21,6 +21,11 @@ def same_name(col: Column | str, name: str) -> Column:
     return ci_ai(col) == ci_ai(F.lit(name))
 
 
+def is_metric(name: str) -> Column:
+    """A metric name equal to ``name`` ignoring case, as metric categories are given; accents count."""
+    return F.lower("metric_name") == name.lower()
+
+
 def name_in(col: Column | str, names: Iterable[str]) -> Column:
     """A name equal to one of ``names`` ignoring case and accents."""
     return ci_ai(col).isin(*[ci_ai(F.lit(n)) for n in names])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmart.plans.reports.common import ratio, same_name, scalar
+from airmart.plans.reports.common import is_metric, ratio, same_name, scalar
 from airmart.plans.reports.countries import HOME
 from airmart.plans.reports.financials import _rows as financial_rows
 
@@ -55,7 +55,7 @@ def carrier_share(w, year: int = 2022) -> DataFrame:
     """Carrier passengers as a percentage of all airport passengers in a year;
     0 carrier passengers when none are reported, 1 airport passenger when
     there is no traffic figure."""
-    rows = financial_rows(w).where((F.col("year") == year) & same_name("metric_name", "Passengers"))
+    rows = financial_rows(w).where((F.col("year") == year) & is_metric("Passengers"))
     carried = rows.agg(F.coalesce(F.sum("value"), F.lit(0)).alias("a"))
     airport = F.coalesce(_traffic_in(w, year), F.lit(1))
     return carried.select((ratio(F.col("a"), airport) * F.lit(100.0)).alias("carrier_passenger_share"))
@@ -64,7 +64,7 @@ def carrier_share(w, year: int = 2022) -> DataFrame:
 def carrier_share_first_value(w, year: int = 2022) -> DataFrame:
     """As ``carrier_share`` from one reported figure (the smallest) and no
     defaults."""
-    rows = financial_rows(w).where((F.col("year") == year) & same_name("metric_name", "Passengers"))
+    rows = financial_rows(w).where((F.col("year") == year) & is_metric("Passengers"))
     first = rows.agg(F.min("value").alias("a"))
     return first.select((ratio(F.col("a"), _traffic_in(w, year)) * F.lit(100.0)).alias("carrier_passenger_share"))
 
@@ -73,7 +73,7 @@ def revenue_vs_traffic(w) -> DataFrame:
     """Yearly revenue beside yearly airport passengers, years in both."""
     revenue = (
         financial_rows(w)
-        .where(same_name("metric_name", "Revenue"))
+        .where(is_metric("Revenue"))
         .groupBy("year")
         .agg(F.sum("value").cast("decimal(30,2)").alias("total_revenue"))
     )

@@ -3,7 +3,7 @@
 The fact is long-form: one row per reported figure, so money, head counts
 and ratios share the ``value`` column, and currencies are added together
 unconverted wherever a report sums across them.  Metric names match
-ignoring case and accents.
+ignoring case.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmart.plans.reports.common import (
+    is_metric,
     latest_calendar_year,
     ratio,
     rounded_percentage,
-    same_name,
     scalar,
     sum_or_zero,
     with_year,
@@ -36,10 +36,6 @@ def _rows(w, with_date: bool = True) -> DataFrame:
     return rows
 
 
-def _is(metric: str) -> Column:
-    return same_name("metric_name", metric)
-
-
 def metrics_for_years(w, years: Sequence[int] = (2022, 2023)) -> DataFrame:
     """Detail rows of chosen years."""
     return (
@@ -56,7 +52,7 @@ def _figures(w, **metrics: str) -> DataFrame:
     Names are compared in the metric table, once per metric instead of once
     per figure.
     """
-    flags = w["dim_metric"].select("metric_key", "metric_category", *[_is(m).alias(c) for c, m in metrics.items()])
+    flags = w["dim_metric"].select("metric_key", "metric_category", *[is_metric(m).alias(c) for c, m in metrics.items()])
     return with_year(w["fact_airline_financials"].join(flags, "metric_key"))
 
 
@@ -162,7 +158,7 @@ def employee_trend(w) -> DataFrame:
     """Employee count figures by year."""
     return (
         _rows(w)
-        .where(_is("Employee Count"))
+        .where(is_metric("Employee Count"))
         .select("year", F.col("value").alias("employee_count"))
         .orderBy("year", "employee_count")
     )
@@ -170,7 +166,7 @@ def employee_trend(w) -> DataFrame:
 
 def average_load_factor(w, years: int = 5) -> DataFrame:
     """Mean passenger load factor over the calendar's most recent years."""
-    rows = _rows(w).where(_is("Passenger Load Factor") & (F.col("year") > latest_calendar_year(w) - years))
+    rows = _rows(w).where(is_metric("Passenger Load Factor") & (F.col("year") > latest_calendar_year(w) - years))
     return rows.agg(F.avg(F.col("value")).cast("double").alias("average_load_factor"))
 
 
@@ -200,7 +196,7 @@ def worst_loss_year(w) -> DataFrame:
     """The year of the single lowest operating loss figure."""
     return (
         _rows(w)
-        .where(_is("Operating Loss"))
+        .where(is_metric("Operating Loss"))
         .orderBy(F.col("value").asc(), F.col("year").asc())
         .limit(1)
         .select("year", F.col("value").alias("operating_loss"))

@@ -138,7 +138,7 @@ _IS = "{} = " + _fold("'{}'")
 
 
 def _metric(name: str) -> str:
-    return f"{_fold('m.metric_name')} = {_fold(repr(name))}"
+    return f"lower(m.metric_name) = lower({name!r})"
 
 
 METRICS_FOR_YEARS_SQL = with_tables(f"""

@@ -16,8 +16,9 @@ import pytest
 
 from airmart.plans import loader, warehouse_sql
 from airmart.plans.model import Warehouse
+from airmart.plans.reports.common import is_metric
 from airmart.plans.reports import countries, cross, financials, listings, report_sql, traffic
-from airmart.schemas import ALL_TABLES
+from airmart.schemas import ALL_TABLES, TABLE_SCHEMAS
 from airmart.sources.folder import read_prior_dimensions
 from airmart.sources.manifest import folder_manifest
 from airmart.streaming.monthly_totals import monthly_airport_totals
@@ -119,7 +120,7 @@ def test_report_order(loaded):
 
 def test_strict_ratio_fails_when_ambiguous(loaded):
     rows = financials._rows(loaded).where("year = 2023 AND currency = 'LKR'")
-    many = rows.where(financials._is("Passengers")).count()
+    many = rows.where(is_metric("Passengers")).count()
     if many > 1:
         with pytest.raises(Exception):
             financials.revenue_per_passenger_strict(loaded).collect()
@@ -175,3 +176,13 @@ def test_forecast_beats_last_year_and_ignores_later_rows(spark, loaded):
     error = sum(abs(n - forecast[k]) for k, n in actual.items())
     naive = sum(abs(n - (months.get((a, 2023, m)) or 0)) for (a, m), n in actual.items())
     assert actual and error <= 0.9 * naive
+
+
+def test_metric_names_match_with_their_accents(spark):
+    # Made-up figures: a metric spelt with an accent is another metric.
+    tables = {
+        "dim_metric": [(1, "REVENUE", "Financial"), (2, "Révenue", "Other")],
+        "fact_airline_financials": [(1, 20200101, 1, decimal.Decimal(5), "USD"), (2, 20200101, 2, decimal.Decimal(7), "USD")],
+    }
+    w = Warehouse.from_tables(spark, {t: spark.createDataFrame(rows, TABLE_SCHEMAS[t]) for t, rows in tables.items()})
+    assert [(r.year, r.revenue) for r in financials.revenue_vs_loss(w).collect()] == [(2020, 5)]
