@@ -6,9 +6,9 @@ their bytes, in which one array look-up follows one byte.  A character that no
 piece covers is written as its UTF-8 bytes.  Spaces become the marker U+2581,
 and a text gets one in front, which decoding takes away again.
 
-No piece runs across the start of a word, so each distinct word of a batch is
-encoded once.  All words go through the trie and the Viterbi steps together,
-as array operations.
+No piece runs across the start of a word, so a task encodes each distinct word
+once and keeps its pieces for the texts that follow.  New words go through the
+trie and the Viterbi steps together, as array operations.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,18 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
     return Trie(base, check, piece)
 
 
+class Words:
+    """The pieces of the words seen so far, one word after the other."""
+
+    def __init__(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.starts, self.scores = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0)
+
+    def add(self, ids: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, ends + len(self.ids)])
+        self.ids, self.scores = np.concatenate([self.ids, ids.astype(np.int32)]), np.concatenate([self.scores, scores])
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by number: their bytes, log scores and trie; ``byte_ids`` are the pieces of single bytes."""
@@ -143,15 +156,17 @@ class Vocabulary:
         ids = np.where(ids >= 0, ids, self.byte_ids[data[inside]])
         return ids, np.searchsorted(inside, starts[1:]), np.where(np.diff(starts) > 0, best[starts[1:]], 0.0)
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, float]]:
-        """The pieces of each text and their summed log score."""
-        number: dict[str, int] = {}
+    def encode(self, texts: list[str | None], known: Words | None = None) -> list[tuple[np.ndarray, float]]:
+        """The pieces of each text and their summed log score; ``known`` keeps the words for the next call."""
+        known = known or Words()
+        number, before = known.number, len(known.number)
         rows = [
             [number.setdefault(w, len(number)) for w in _WORD.findall(MARKER + t.replace(" ", MARKER))] if t else []
             for t in texts
         ]
-        ids, ends, scores = self.encode_words(list(number))
-        starts = np.append(0, ends)
+        if len(number) > before:
+            known.add(*self.encode_words(list(islice(number, before, None))))
+        ids, starts, scores = known.ids, known.starts, known.scores
         found = []
         for row in rows:
             size = starts[1:][row] - starts[row] if row else np.zeros(0, np.int64)
@@ -192,22 +207,26 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, scores, byte_ids, build_trie(known))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, most_words: int = 200_000) -> DataFrame:
     """``doc_id``, ``ids``, ``log_score`` and ``decoded`` for every document.
 
     ``docs`` needs ``doc_id`` and ``text``.  A null or empty text has no pieces
     and decodes to an empty one.  A marker character in a text decodes to a
-    space.  Repeated rows are encoded as often as they occur.
+    space.  Repeated rows are encoded as often as they occur.  A task forgets its
+    words when it knows more than ``most_words``.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Words()
         for batch in batches:
-            # Larger groups repeat more words; this bounds what one of them holds.
-            group = np.cumsum([len(t or "") for t in batch["text"].to_pylist()]) // 6_000_000
+            # Small groups bound what the Viterbi steps hold.
+            group = np.cumsum([len(t or "") for t in batch["text"].to_pylist()]) // 500_000
             for own in np.unique(group).tolist():
                 first, end = np.searchsorted(group, [own, own + 1]).tolist()
                 rows = batch.slice(first, end - first)
-                found = vocabulary.encode(rows["text"].to_pylist())
+                if len(known.number) > most_words:
+                    known = Words()
+                found = vocabulary.encode(rows["text"].to_pylist(), known)
                 ends = np.cumsum([0, *(len(ids) for ids, _ in found)])
                 ids = pa.array(np.concatenate([ids for ids, _ in found]).astype(np.int32))
                 decoded = pa.array([vocabulary.decode(ids) for ids, _ in found], pa.string())

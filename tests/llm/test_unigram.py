@@ -48,4 +48,7 @@ def test_documents(spark, vocabulary):
     rows = [(1, None, 5), (2, "", 5), (3, "a b", 5), (3, "a b", 5)]
     found = unigram.encode_documents(spark.createDataFrame(rows, "doc_id long, text string, ids int"), vocabulary).collect()
     assert sorted((r["doc_id"], len(r["ids"]), r["decoded"]) for r in found) == [(1, 0, ""), (2, 0, ""), (3, 2, "a b"), (3, 2, "a b")]
+    many = spark.createDataFrame([(i, f"{t} {i}") for i, t in enumerate(TEXTS * 3)], "doc_id long, text string").coalesce(1)
+    kept, forgotten = (sorted(unigram.encode_documents(many, vocabulary, most_words=n).collect()) for n in (200_000, 0))
+    assert kept == forgotten and [r["decoded"] for r in kept] == [f"{t} {i}" for i, t in enumerate(TEXTS * 3)]
     assert unigram.encode_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).collect() == []
