@@ -130,7 +130,7 @@ def _phrase_bits(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, sample: int = 16, table_bits: int = 1 << 26, block: int = 16 << 20) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, sample: int = 16, table_bits: int = 1 << 26, block: int = 6 << 20) -> DataFrame:
     """``lang``, ``phrase`` and exact ``n`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
     ``docs`` needs ``text`` and ``lang``; languages are counted apart, a null one
