@@ -31,6 +31,7 @@ from __future__ import annotations
 import uuid
 from contextvars import copy_context
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from datetime import datetime, timezone
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -72,23 +73,31 @@ class TableStore:
         self.root = root.rstrip("/")
         self._number = 0
         self._versions: dict[str, list[str]] | None = None
+        self._reading = Lock()
 
     def _current(self) -> dict[str, list[str]]:
-        if self._versions is None:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_catalog")
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            entries = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
-            complete = [p for p in entries if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-            self._versions = {}
-            if complete:
-                newest = max(complete, key=lambda p: p.getName())
-                self._number = int(newest.getName().partition("-")[0])
-                rows = self.spark.read.schema(CATALOG_SCHEMA).json(newest.toString()).collect()
-                for r in sorted(rows):
-                    self._versions.setdefault(r["table_name"], []).append(r["version"])
+        # Jobs write side by side: the first to come reads the catalog, and no
+        # other may add a version before that is done.
+        with self._reading:
+            if self._versions is None:
+                self._versions = self._published()
         return self._versions
 
+    def _published(self) -> dict[str, list[str]]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_catalog")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        entries = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+        complete = [p for p in entries if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        versions: dict[str, list[str]] = {}
+        if complete:
+            newest = max(complete, key=lambda p: p.getName())
+            self._number = int(newest.getName().partition("-")[0])
+            rows = self.spark.read.schema(CATALOG_SCHEMA).json(newest.toString()).collect()
+            for r in sorted(rows):
+                versions.setdefault(r["table_name"], []).append(r["version"])
+        return versions
+
     def exists(self, table: str) -> bool:
         return table in self._current()
 
@@ -204,9 +213,14 @@ def refresh_warehouse(
     run_id: str,
     prior: Mapping[str, DataFrame] | None = None,
     result: LoadResult | None = None,
+    staged: Callable[[str], DataFrame] | None = None,
+    unresolved: str = "fail",
 ) -> LoadResult:
     """Extend the dimensions and rebuild the facts from written staging.
 
+    ``staged(source)`` gives a source's rows where not all of its staging table
+    count; ``unresolved`` is that of ``Warehouse.from_cleaned``.
+
     A dimension's existing rows come from its current version, or from
     ``prior`` while it has no member.  Each dimension is written and read back
     before the facts are built from it.
@@ -216,9 +230,7 @@ def refresh_warehouse(
     started = {d for d in DIMENSION_TABLES if store.exists(d) and (d not in prior or not store.read(d).isEmpty())}
     existing = {d: store.read(d) if d in started else prior.get(d) for d in DIMENSION_TABLES}
 
-    def staged(source: str) -> DataFrame:
-        return store.read(STAGING_NAMES[source])
-
+    staged = staged or (lambda source: store.read(STAGING_NAMES[source]))
     planned = Warehouse.from_cleaned(spark, staged, [], existing, materialize_dimensions=False)
     counts: dict[str, int] = {}
 
@@ -229,7 +241,7 @@ def refresh_warehouse(
 
     # Dimensions are independent of each other; facts read the written ones.
     in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in DIMENSION_TABLES])
-    facts_from = Warehouse.from_cleaned(spark, staged, [], {})
+    facts_from = Warehouse.from_cleaned(spark, staged, [], {}, unresolved=unresolved)
     facts_from._built.update({d: store.read(d) for d in DIMENSION_TABLES})
     # Facts are written sorted by date within each file, so the Parquet
     # row-group statistics let date-range reports skip other periods.

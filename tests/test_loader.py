@@ -141,3 +141,14 @@ def test_created_tables_have_declared_types_and_take_deliveries(spark, scratch):
     assert main([*delivery, "--source", f"airports={scratch}/airports.json"]) == 0
     assert main(["report", "airport_totals", "--root", root, "--output", f"{scratch}/out"]) == 0
     assert [tuple(r) for r in spark.read.csv(f"{scratch}/out", header=True).collect()] == [("QZH", "Tavaria", "120", "3")]
+
+
+def test_tables_replaced_side_by_side_keep_no_old_part(spark, scratch):
+    first = loader.TableStore(spark, scratch)
+    tables = [f"t{i}" for i in range(6)]
+    for t in tables:
+        first.write(t, spark.range(1), "old")
+    first.publish()
+    second = loader.TableStore(spark, scratch)
+    loader.in_parallel([(second.write, (t, spark.range(2), "new")) for t in tables])
+    assert [second.read(t).count() for t in tables] == [2] * 6
