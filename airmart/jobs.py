@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.operators.materialize import temporary_copies
-from airmart.plans import deliveries, history, loader, quality
+from airmart.plans import arrivals, deliveries, estimates, history, loader, quality, quarantine
 from airmart.plans.dimensions import empty_table
 from airmart.plans.model import Warehouse
 from airmart.plans.reports.catalog import available_reports
@@ -110,6 +110,13 @@ def warehouse_load(spark, folder, root=None):
     return result.table_counts(spark)
 
 
+def load_with_quarantine(spark, folder, root=None):
+    """Run the whole batch load, setting aside the rows that break a declared
+    rule; rows per staging table and rule."""
+    root = root or loader.warehouse_root(spark, "warehouse")
+    return quarantine.load_with_quarantine(spark, folder_manifest(folder), root, read_prior_dimensions(spark, folder))
+
+
 def incremental_warehouse_load(spark, folder, root=None):
     """Load the traffic rows year by year of arrival (UTC), each year as one
     delivery on top of the warehouse that the earlier ones left; one row of
@@ -159,6 +166,21 @@ def update_airport_history(spark, folder, root=None):
     return history.update_airport_history(store)
 
 
+def traffic_figure_history(spark, folder, root=None):
+    """Write all versions of all airport traffic figures and return them."""
+    raw = read_sources(spark, folder, ["movements"])["movements"]
+    return _written(spark, "traffic_figure_history", arrivals.traffic_figure_history(raw), root)
+
+
+def fill_missing_passengers(spark, folder, root=None):
+    """Write the traffic records with missing passengers filled in and marked;
+    every record with the passengers expected for it."""
+    raw = read_sources(spark, folder, ["movements"])["movements"]
+    with temporary_copies(spark):
+        filled = _written(spark, "filled_traffic", estimates.passenger_estimates(raw), root)
+    return filled.drop("filled_passengers", "is_estimate")
+
+
 # Cleaning checks ---------------------------------------------------------------
 
 
@@ -178,6 +200,10 @@ def reconcile_daily_monthly(spark, folder):
     return quality.reconcile_daily_monthly(read_sources(spark, folder, ["movements"])["movements"])
 
 
+def reporting_completeness(spark, folder):
+    return arrivals.reporting_completeness(read_sources(spark, folder, ["movements"])["movements"])
+
+
 def cleaning_rejects(spark, folder, root=None):
     """Write the rejected raw rows, with their source columns, to a
     quarantine table under ``root`` (a fresh folder under the session's

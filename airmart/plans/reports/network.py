@@ -41,3 +41,26 @@ def route_reach(w, origin: str = "QZH") -> DataFrame:
             )
         )
     return known.select("airport", "flights", "distance_km")
+
+
+def one_stop_connections(w) -> DataFrame:
+    """Airport pairs without a direct route that one change of plane connects.
+
+    A route is flown in its listed direction.  ``connections`` counts the
+    airports at which one can change; ``distance_km`` and ``via`` describe the
+    shortest way, by code where several are equal.  A route without a distance
+    or with a negative one makes a connection but no shortest way.
+    """
+    listed = w["stg_routes"].where("origin_iata IS NOT NULL AND destination_iata IS NOT NULL AND origin_iata != destination_iata")
+    length = F.min(F.when(F.col("distance_km") >= 0, F.col("distance_km").cast("bigint")))
+    # One row per pair of airports, however often its route is listed.
+    legs = materialize(listed.groupBy(F.col("origin_iata").alias("origin"), F.col("destination_iata").alias("destination")).agg(length.alias("km")))
+    first = legs.select("origin", F.col("destination").alias("via"), F.col("km").alias("km_to"))
+    second = legs.select(F.col("origin").alias("via"), "destination", F.col("km").alias("km_from"))
+    ways = first.join(second, "via").where("origin != destination")
+    total = F.col("km_to") + F.col("km_from")
+    shortest = F.min(F.when(total.isNotNull(), F.struct(total.alias("km"), "via")))
+    pairs = ways.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("connections"), shortest.alias("best"))
+    return pairs.join(legs, ["origin", "destination"], "left_anti").select(
+        "origin", "destination", "connections", F.col("best.km").alias("distance_km"), F.col("best.via").alias("via")
+    )

@@ -330,3 +330,12 @@ months AS (SELECT airport, year_month % 100 AS month, median(n) AS usual, count(
 SELECT l.airport, 2024 AS year, m.month,
        greatest(0.0, coalesce((h.usual * h.years + l.level * 12) / (h.years + 12), l.level)) AS forecast_passengers
 FROM levels l CROSS JOIN range(1, 13) m(month) LEFT JOIN months h ON h.airport = l.airport AND h.month = m.month""")
+
+ONE_STOP_CONNECTIONS_SQL = with_tables("""
+, legs AS (
+  SELECT origin_iata AS o, destination_iata AS d, min(CAST(distance_km AS BIGINT)) FILTER (distance_km >= 0) AS km
+  FROM stg_routes WHERE origin_iata <> destination_iata GROUP BY o, d)
+SELECT a.o AS origin, b.d AS destination, count(*) AS connections, min(a.km + b.km) AS distance_km,
+       arg_min(a.d, (a.km + b.km, a.d)) FILTER (a.km + b.km IS NOT NULL) AS via
+FROM legs a JOIN legs b ON a.d = b.o
+WHERE a.o <> b.d AND NOT EXISTS (SELECT 1 FROM legs c WHERE c.o = a.o AND c.d = b.d) GROUP BY a.o, b.d""")

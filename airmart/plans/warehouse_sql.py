@@ -263,3 +263,33 @@ SELECT airport, date_key // 10000 AS year, date_key // 100 % 100 AS month,
        monthly_passengers - daily_passengers AS difference
 FROM rows WHERE airport IS NOT NULL AND date_key IS NOT NULL
 GROUP BY ALL HAVING monthly_rows > 0 AND daily_rows > 0"""
+
+_ARRIVALS = f"""
+WITH arrivals AS (
+  SELECT upper({_clean("airport_iata")}) AS airport, {PERIOD_KEY_SQL} AS date_key,
+         CASE WHEN {PERIOD_HAS_DAY_SQL} THEN 'day' ELSE 'month' END AS grain,
+         {_whole(_clean("passengers"), ",—N/A", "BIGINT")} AS passengers,
+         {_whole(_clean("aircraft_movements"), ",—", "INTEGER")} AS aircraft_movements, received_at, source_file, source_row
+  FROM movements_raw
+  QUALIFY row_number() OVER (PARTITION BY period, airport_iata, movements_raw.passengers, movements_raw.aircraft_movements, country
+                             ORDER BY received_at, source_file, source_row) = 1)"""
+
+TRAFFIC_FIGURE_HISTORY_SQL = f"""{_ARRIVALS},
+numbered AS (
+  SELECT *, row_number() OVER figure AS n, lag(passengers) OVER figure AS p, lag(aircraft_movements) OVER figure AS m
+  FROM arrivals WHERE airport IS NOT NULL AND date_key IS NOT NULL
+  WINDOW figure AS (PARTITION BY airport, date_key, grain ORDER BY received_at, source_file, source_row))
+SELECT airport, date_key, grain, CAST(row_number() OVER figure AS INTEGER) AS version, passengers, aircraft_movements,
+       received_at AS valid_from, lead(received_at) OVER figure AS valid_to
+FROM numbered WHERE n = 1 OR p IS DISTINCT FROM passengers OR m IS DISTINCT FROM aircraft_movements
+WINDOW figure AS (PARTITION BY airport, date_key, grain ORDER BY n)"""
+
+REPORTING_COMPLETENESS_SQL = f"""{_ARRIVALS},
+delayed AS (
+  SELECT date_key // 10000 AS year, date_key // 100 % 100 AS month, passengers,
+         greatest(0, (year(received_at) - year) * 12 + month(received_at) - month) AS delay
+  FROM arrivals WHERE passengers IS NOT NULL AND date_key IS NOT NULL),
+months AS (SELECT year, month, sum(passengers) AS total, unnest(range(max(delay) + 1)) AS delay_months FROM delayed GROUP BY year, month)
+SELECT year, month, delay_months, CAST(coalesce(sum(passengers) FILTER (delay <= delay_months), 0) AS BIGINT) AS arrived_passengers,
+       arrived_passengers / nullif(total, 0) AS completeness
+FROM months JOIN delayed USING (year, month) GROUP BY year, month, delay_months, total"""
