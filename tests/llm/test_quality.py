@@ -101,3 +101,26 @@ def test_many_bad_documents_do_not_set_the_limit(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     judged = quality_rules.apply_rules(docs, least_rows=50).collect()
     assert all(r.kept == (r.doc_id % 10 < 7) for r in judged)
+
+
+def test_limits_follow_exact_quartiles(spark):
+    rng = random.Random(6)
+    # Two sources that differ in how often they use symbols, both below any usual cutoff.
+    texts = [(i, _marked(rng, rng.uniform(0, 0.02 if i % 2 else 0.1)) + " w" * (i % 9), "en", f"source {i % 2}") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    judged = quality_rules.apply_rules(docs, spread=2.0).toPandas()
+    assert judged.groupby("source").max_symbol_rate.nunique().eq(1).all() and judged.max_symbol_rate.nunique() == 2
+    for _, group in judged.groupby("source"):
+        base = group[~group.base_failed]
+        q1, q2, q3 = ((base.n_symbols + 3) / (base.word_chars + 3)).quantile([0.25, 0.5, 0.75])
+        exact = min(q3 + 2 * (q3 - q1), q2 + 5 * (q2 - q1))
+        assert group.max_symbol_rate.iloc[0] == pytest.approx(exact, rel=0.1)
+        over = group.n_symbols / group.word_chars > group.max_symbol_rate
+        assert (over == group.failed_rules.map(lambda rules: "symbol_rate" in rules)).all()
+
+
+def test_equal_texts_set_no_limit(spark):
+    text = " ".join(_words(random.Random(7), 80))
+    rows = [(i, text + "##" * (i == 0), "en", "same") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert all(r.kept for r in quality_rules.apply_rules(docs).collect())
