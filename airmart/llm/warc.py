@@ -13,6 +13,7 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow as pa
@@ -58,17 +59,21 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, records_per
         return F.concat(F.lit("<urn:capture:"), page.cast("string"), F.lit(f":{kind}>"))
 
     page = F.col("page_id")
-    target = [("WARC-Target-URI", F.col("url"))]
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    target = [("WARC-Date", F.lit(written)), ("WARC-Target-URI", F.col("url"))]
+    sent, received, listed = (
+        ("Content-Type", F.lit(t)) for t in ("application/http;msgtype=request", "application/http;msgtype=response", "application/warc-fields")
+    )
     concurrent = [("WARC-Concurrent-To", name(page, "response"))]
     size = F.octet_length("html").cast("string")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "), size, F.lit(_END * 2))
-    full = _record("response", name(page, "response"), [*target, ("WARC-Payload-Digest", digest)], F.concat(http, "html"))
+    full = _record("response", name(page, "response"), [*target, received, ("WARC-Payload-Digest", digest)], F.concat(http, "html"))
     profile = F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     earlier = ("WARC-Refers-To", name(F.col("refers_to"), "response"))
-    again = _record("revisit", name(page, "response"), [*target, ("WARC-Payload-Digest", digest), ("WARC-Profile", profile), earlier], http)
-    request = _record("request", name(page, "request"), [*target, *concurrent], F.lit(f"GET / HTTP/1.1{_END * 2}"))
+    again = _record("revisit", name(page, "response"), [*target, received, ("WARC-Payload-Digest", digest), ("WARC-Profile", profile), earlier], http)
+    request = _record("request", name(page, "request"), [*target, sent, *concurrent], F.lit(f"GET / HTTP/1.1{_END * 2}"))
     fields = F.concat(F.lit("page-id: "), page.cast("string"), F.lit(f"{_END}payload-length: "), size, F.lit(_END))
-    metadata = _record("metadata", name(page, "metadata"), [*target, *concurrent], fields)
+    metadata = _record("metadata", name(page, "metadata"), [*target, listed, *concurrent], fields)
     response = F.when(F.col("refers_to").isNull(), full).otherwise(again)
     text = rows.select(F.concat_ws(_END * 2, request, response, metadata).alias("value"))
     text.write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)

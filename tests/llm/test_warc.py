@@ -62,3 +62,13 @@ def test_damaged_payloads_are_described_as_read(spark, scratch):
     found = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in queries.described_captures(records.withColumn("block", cut)).collect()}
     wanted = {1: b"sam", 2: b"sam", 3: b"other"}
     assert found == {i: (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for i, data in wanted.items()}
+
+
+def test_every_record_has_the_fields_that_the_format_demands(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "x"), (2, None, "x"), (3, "http://c/", None)], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{tmp_path}/archive")
+    records = warc.read_records(spark, f"{tmp_path}/archive").collect()
+    assert len(records) == 9
+    for r in records:
+        assert {"warc-date", "warc-type", "warc-record-id", "content-type", "content-length"} <= set(r.headers)
+        assert r.headers["warc-date"].endswith("Z")
