@@ -17,7 +17,7 @@ import pytest
 from airmart.plans import loader, warehouse_sql
 from airmart.plans.model import Warehouse
 from airmart.plans.reports.common import is_metric
-from airmart.plans.reports import countries, cross, financials, listings, report_sql, traffic
+from airmart.plans.reports import countries, cross, financials, listings, network, report_sql, traffic
 from airmart.schemas import ALL_TABLES, TABLE_SCHEMAS
 from airmart.sources.folder import read_prior_dimensions
 from airmart.sources.manifest import folder_manifest
@@ -45,6 +45,7 @@ REPORTS = {
         "reconcile_sources", "carrier_share", "carrier_share_first_value", "revenue_vs_traffic",
         "revenue_traffic_correlation")},
     **{n: getattr(listings, n) for n in ("metric_catalog", "country_count", "fleet_listing", "fleet_by_manufacturer")},
+    "one_stop_connections": network.one_stop_connections,
 }
 
 
