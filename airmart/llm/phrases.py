@@ -71,8 +71,10 @@ def count_phrases(lang: str, data: bytes, known: list[np.ndarray], longest: int)
     """Phrases of a block, with their numbers and hashes, that no earlier pass has counted.
 
     ``known`` has the bits of each pass so far, this one's last.  A phrase is
-    counted in the first pass that knows its two longest parts; single words in
-    the first one, which also gives the number of all words as an empty phrase.
+    counted in the first pass that reaches its two longest parts and knows both;
+    single words in the first one, which also gives the number of all words as an
+    empty phrase.  Bits alone don't tell what an earlier pass has counted: a part
+    can share its bit with a known phrase though that pass never reached it.
     """
     tokens = pa.array(data.translate(_LOWER).replace(b".", b" . ").split(), pa.binary()).dictionary_encode()
     words, ids = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
@@ -85,6 +87,7 @@ def count_phrases(lang: str, data: bytes, known: list[np.ndarray], longest: int)
         yield pa.array([b""], pa.binary()), np.array([counts.sum()]), np.zeros(1, np.uint64)
         at = np.flatnonzero(counts)
         yield words.take(pa.array(at)), counts[at], hashes[at]
+    reached = np.zeros(len(hashes), np.int8)  # the first pass that counts each phrase
     for length in range(2, longest + 1):
         if not len(hashes):
             return
@@ -94,17 +97,19 @@ def count_phrases(lang: str, data: bytes, known: list[np.ndarray], longest: int)
         at = np.flatnonzero((left >= 0) & (right >= 0))
         both = inside[:, left[at]] & inside[:, right[at]]
         goes_on = both.any(axis=0)
-        at, both = at[goes_on], both[:, goes_on]
+        at, knows = at[goes_on], both[:, goes_on].argmax(axis=0)
         found = pa.array(left[at] * len(names) + ids[at + length - 1]).dictionary_encode()
         place = found.indices.to_numpy()
         first = np.zeros(len(found.dictionary), np.int64)
         first[place[::-1]] = np.arange(len(place))[::-1]
         counts = np.bincount(place, minlength=len(first))
         hashes = _longer(hashes[left[at[first]]], own[ids[at[first] + length - 1]])
-        new = np.flatnonzero(both[-1, first] & ~both[:-1, first].any(axis=0))
+        parts = np.maximum(reached[left[at[first]]], reached[right[at[first]]])
+        reached = np.maximum(parts, knows[first]).astype(np.int8)
+        new = np.flatnonzero(reached == len(known) - 1)
         if len(new):
-            parts = [words.take(pa.array(ids[at[first[new]] + k])) for k in range(length)]
-            yield pc.binary_join_element_wise(*parts, b" "), counts[new], hashes[new]
+            spelled = [words.take(pa.array(ids[at[first[new]] + k])) for k in range(length)]
+            yield pc.binary_join_element_wise(*spelled, b" "), counts[new], hashes[new]
         label = np.full(len(label) - 1, -1)
         label[at] = place
 
@@ -130,7 +135,7 @@ def _phrase_bits(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, sample: int = 16, table_bits: int = 1 << 26, block: int = 6 << 20) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, sample: int = 16, table_bits: int = 1 << 26, block: int = 2 << 20) -> DataFrame:
     """``lang``, ``phrase`` and exact ``n`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
     ``docs`` needs ``text`` and ``lang``; languages are counted apart, a null one

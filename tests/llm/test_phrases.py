@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from airmart.llm import phrases
@@ -51,5 +52,21 @@ def test_against_counting_everything(spark, sample):
         assert sorted(map(tuple, got)) == _brute(rows, least, 4, most)
 
 
+def test_part_that_shares_its_bit_with_a_known_phrase():
+    everything = np.full(1 << 12, 255, np.uint8)
+    hashes = {p: h for phrase, _, own in phrases.count_phrases("en", b"a b c", [everything], 3) for p, h in zip(phrase.to_pylist(), own)}
+
+    def table(*known):
+        bits = np.zeros(1 << 12, np.uint8)
+        for at in (phrases._bit(hashes[p], len(bits) * 8) for p in known):
+            bits[at >> 3] |= 1 << (at & 7)
+        return bits
+
+    # The first pass doesn't know "c", so it never reaches "b c", though its bit is set.
+    first, second = table(b"a", b"b", b"a b", b"b c"), table(b"a", b"b", b"c", b"a b", b"b c")
+    passes = [[p for phrase, _, _ in phrases.count_phrases("en", b"a b c", known, 3) for p in phrase.to_pylist()] for known in ([first], [first, second])]
+    assert passes == [[b"", b"a", b"b", b"c", b"a b"], [b"b c", b"a b c"]]
+
+
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
