@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
-from airmart.llm import similar_sets
+from airmart.llm import scratch, similar_sets
 from airmart.llm.components import components
 
 
@@ -67,3 +68,15 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 800), (5, 5)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
     assert found == {i: 0 for i in range(301)} | {800: 800, 900: 800}
+
+
+def test_large_tables_go_once_links_are_stored(spark):
+    before = set(os.listdir(_shared_folder(spark)))
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "x")], "doc_id long, text string")
+    assert sorted(r.component_id for r in similar_sets.similar_documents(docs).collect()) == [1, 1, 3]
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(_shared_folder(spark))) - before}
+    assert "shared-keys" in left and not left & {"set-index", "near-sets"}
+
+
+def _shared_folder(spark) -> str:
+    return scratch.folder(spark).removeprefix("file:")
