@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airmart.operators.materialize import materialize
 from airmart.plans import dimensions as dims
 from airmart.plans import facts
-from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table
+from airmart.plans.staging import CLEANERS, STAGING_NAMES, staging_table, traffic_dates
 from airmart.schemas import ALL_TABLES
 
 
@@ -68,7 +68,13 @@ class Warehouse:
                 cleaned[source] = materialize(CLEANERS[source](raw[source]))
             return cleaned[source]
 
-        return cls.from_cleaned(spark, clean, [s for s in STAGING_NAMES if s in raw], prior, unresolved=unresolved)
+        def dates() -> DataFrame:
+            # A report that reads the calendar only needs no cleaned traffic rows.
+            return cleaned["movements"] if "movements" in cleaned else traffic_dates(raw["movements"])
+
+        return cls.from_cleaned(
+            spark, clean, [s for s in STAGING_NAMES if s in raw], prior, unresolved=unresolved, dates=dates
+        )
 
     @classmethod
     def from_cleaned(
@@ -79,6 +85,7 @@ class Warehouse:
         prior: Mapping[str, DataFrame] | None = None,
         materialize_dimensions: bool = True,
         unresolved: str = "fail",
+        dates: Callable[[], DataFrame] | None = None,
     ) -> "Warehouse":
         """Plan staging, dimensions and facts from cleaned sources.
 
@@ -87,8 +94,10 @@ class Warehouse:
         dimension is stored before any fact or report reads it.  A financial
         or country row that does not resolve its dimension fails the fact, is
         left out or is kept with a NULL key, as ``unresolved`` says: "fail",
-        "drop" or "keep".
+        "drop" or "keep".  ``dates`` gives the traffic rows' ``date_key`` where
+        that takes less than their cleaned rows.
         """
+        dates = dates or (lambda: clean("movements"))
         prior = dict(prior or {})
         w = cls(spark, {})
         b: dict[str, Callable[[], DataFrame]] = {}
@@ -97,7 +106,7 @@ class Warehouse:
             table = STAGING_NAMES[source]
             b[table] = lambda s=source, t=table: staging_table(clean(s), t)
         b["dim_date"] = lambda: keep(
-            dims.build_dim_date(clean("movements"), clean("financials"), clean("country_traffic"), prior.get("dim_date"))
+            dims.build_dim_date(dates(), clean("financials"), clean("country_traffic"), prior.get("dim_date"))
         )
         b["dim_airport"] = lambda: keep(
             dims.build_dim_airport(clean("movements"), clean("airports"), prior.get("dim_airport"))

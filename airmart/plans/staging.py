@@ -74,6 +74,17 @@ def clean_movements(raw: DataFrame) -> DataFrame:
     return rows.where(kept).drop("_copies")
 
 
+def traffic_dates(raw: DataFrame) -> DataFrame:
+    """``date_key`` of each distinct readable period, all that the calendar needs of traffic rows.
+
+    The key names an aggregate output, so periods are read after they were
+    made distinct, as in ``clean_movements``.
+    """
+    periods = with_period_key(distinct_rows(raw, ["period"]), "period", PERIOD_KEY)
+    dates = periods.select(F.when(F.col("_copies") > 0, F.col(PERIOD_KEY)).alias("date_key"))
+    return dates.where(F.col("date_key").isNotNull())
+
+
 def financial_fields(df: DataFrame, keep_decimal_point: bool = True) -> DataFrame:
     """Parsed year, metric, amount, currency and notes of raw report lines.
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 from airmart.jobs import warehouse
+from airmart.plans.model import Warehouse
 from airmart.plans.reports import traffic
+from airmart.plans.staging import CLEANERS
+from airmart.schemas import SHEET_COLUMNS
 
 
 def _plan(df) -> str:
@@ -34,5 +37,25 @@ def test_fact_is_aggregated_before_the_dimension_join(spark, sf_small):
     assert plan.find("Aggregate [date_key", join_at) > join_at
 
 
+def test_calendar_needs_no_cleaned_traffic_rows(spark, monkeypatch):
+    def rows(source, *values):
+        columns = ", ".join(f"{c} string" for c in SHEET_COLUMNS[source])
+        data = [tuple(v.get(c) for c in SHEET_COLUMNS[source]) + ("made-up.xlsx", i) for i, v in enumerate(values)]
+        return spark.createDataFrame(data, f"{columns}, source_file string, source_row bigint")
+
+    raw = {
+        "movements": rows("movements", *({"period": p} for p in ("2021-03", "3/2021", "2020-02-30", None, "5/17/2022"))),
+        "financials": rows("financials", {"year": "2019x", "metric": "Revenue", "value": "5"}),
+        "country_traffic": rows("country_traffic", {"year": "2018a"}),
+    }
+
+    def cleaned(_):
+        raise AssertionError("the calendar cleaned all traffic rows")
+
+    monkeypatch.setitem(CLEANERS, "movements", cleaned)
+    dates = Warehouse.from_sources(spark, raw)["dim_date"]
+    assert sorted(r.date_key for r in dates.collect()) == [20180101, 20190101, 20210301, 20220517]
+
+
 def test_testdata_folder_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
