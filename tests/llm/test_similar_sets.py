@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+
 from airmart.llm import scratch, similar_sets
 from airmart.llm.components import components
 
@@ -80,3 +82,17 @@ def test_large_tables_go_once_links_are_stored(spark):
 
 def _shared_folder(spark) -> str:
     return scratch.folder(spark).removeprefix("file:")
+
+
+def test_sets_move_once_to_be_compared_in_their_family(spark):
+    rows = [(n, n % 2, 9, bytearray(np.arange(9, dtype=np.uint64).tobytes())) for n in range(4)]
+    members = spark.createDataFrame(rows, "node bigint, family bigint, n_shingles bigint, elements binary")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large tables: Spark sends none of them to all tasks by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = similar_sets._family_links(members)
+        assert "SortMergeJoin" not in links._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(sorted(r)) for r in links.collect()} == {(0, 2), (1, 3)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
