@@ -9,15 +9,13 @@ not fit the target type.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airmart.functions.text import strip_ws, _col
 
 # Signed digits with an optional all-zero fraction.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
 
 # Junk characters deleted before parsing airport passenger counts.
 PASSENGER_JUNK = ",—N/A"
@@ -26,9 +24,7 @@ COUNT_JUNK = ",—"
 
 
 def _delete_chars(c: Column, chars: str) -> Column:
-    if not chars:
-        return c
-    return F.regexp_replace(c, "[" + re.escape(chars) + "]", "")
+    return F.translate(c, chars, "") if chars else c
 
 
 def parse_whole_number(c: Column | str, junk: str = "", to: str = "bigint") -> Column:
@@ -38,8 +34,8 @@ def parse_whole_number(c: Column | str, junk: str = "", to: str = "bigint") -> C
     so an out-of-range value is NULL rather than an error.
     """
     text = strip_ws(_delete_chars(_col(c), junk))
-    integral = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), integral.try_cast(to))
+    # Other texts give '', which is no number either.
+    return F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1).try_cast(to)
 
 
 def parse_marked_year(c: Column | str, marker: str) -> Column:

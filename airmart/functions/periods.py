@@ -6,12 +6,13 @@ first pattern of ``PERIOD_FORMATS`` that consumes the whole text, stripped of
 outer white space, as a real calendar date.  Month names are English in any
 case, and forms without a day mean the first of the month.
 
-The text is rewritten to a numeric ``year-month-day`` string by the first
+The stripped text is rewritten to a numeric ``year-month-day`` string by the first
 anchored regular expression that matches its layout (one CASE; month names
 become numbers inside the matching branch), and that string is read by a
-single date parse with one fixed format.  Only a month-first text that names
-no real date is tried again day-first.  The cost per row is one layout match
-and one parse, and the expression stays small enough for whole-stage code
+single cast to a date, which gives NULL for no real date without raising an
+error inside.  Only a month-first text that names no real date is tried again
+day-first.  The cost per row is one layout match
+and one cast, and the expression stays small enough for whole-stage code
 generation.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airmart.functions.text import WHITE_SPACE_CLASS, _col
+from airmart.functions.text import strip_ws
 
 # Accepted period patterns, tried in this order (month before day).
 PERIOD_FORMATS = (
@@ -39,7 +40,6 @@ PERIOD_FORMATS = (
     "yyyyMMdd",
 )
 
-_WS = WHITE_SPACE_CLASS
 _Y = "([0-9]{4})"
 _N = "([0-9]{1,2})"
 _NN = "([0-9]{2})"
@@ -84,23 +84,22 @@ def _month_map(kind: str) -> Column:
 
 
 def _anchored(layout: str) -> str:
-    return f"^{_WS}*{layout}{_WS}*$"
+    return f"^{layout}$"
 
 
 def _numeric(text: Column, layout: str, gy: int, gm: int, gd, kind: str) -> Column:
     """``year-month-day`` text of one layout's groups (month names mapped)."""
     regex = _anchored(layout)
     if kind == "num":
-        month = F.regexp_extract(text, regex, gm)
-    else:
-        month = F.try_element_at(_month_map(kind), F.lower(F.regexp_extract(text, regex, gm)))
+        return F.regexp_replace(text, regex, f"${gy}-${gm}-" + (f"${gd}" if gd else "1"))
+    month = F.try_element_at(_month_map(kind), F.lower(F.regexp_extract(text, regex, gm)))
     day = F.regexp_extract(text, regex, gd) if gd else F.lit("1")
     return F.concat_ws("-", F.regexp_extract(text, regex, gy), month, day)
 
 
 def canonical_period(c: Column | str) -> Column:
     """``year-month-day`` text by the first accepted layout, else NULL."""
-    text = _col(c)
+    text = strip_ws(c)
     out = None
     for layout, gy, gm, gd, kind in _LAYOUTS:
         branch = _numeric(text, layout, gy, gm, gd, kind)
@@ -111,7 +110,7 @@ def canonical_period(c: Column | str) -> Column:
 
 
 def _day_first(c: Column | str) -> Column:
-    text = _col(c)
+    text = strip_ws(c)
     layout, gy, gm, gd, kind = _DAY_FIRST
     return F.when(text.rlike(_anchored(layout)), _numeric(text, layout, gy, gm, gd, kind))
 
@@ -119,20 +118,20 @@ def _day_first(c: Column | str) -> Column:
 def parse_period_date(c: Column | str) -> Column:
     """The date a period names, or NULL."""
     return F.coalesce(
-        F.try_to_date(canonical_period(c), "yyyy-M-d"),
-        F.try_to_date(_day_first(c), "yyyy-M-d"),
+        canonical_period(c).try_cast("date"),
+        _day_first(c).try_cast("date"),
     )
 
 
 def parse_period(c: Column | str) -> Column:
     """The ``yyyyMMdd`` integer date key of a period, or NULL."""
-    return F.date_format(parse_period_date(c), "yyyyMMdd").try_cast("int")
+    return F.replace(parse_period_date(c).cast("string"), F.lit("-"), F.lit("")).try_cast("int")
 
 
 def names_whole_month(c: Column | str) -> Column:
     """Whether a readable period names a month and no day (``2021-03`` against ``2021-03-01``)."""
     layouts = "|".join(layout for layout, _, _, day, _ in _LAYOUTS if day is None)
-    return _col(c).rlike(_anchored(f"(?:{layouts})"))
+    return strip_ws(c).rlike(_anchored(f"(?:{layouts})"))
 
 
 def with_period_key(df: DataFrame, period: str, out: str = "date_key") -> DataFrame:

@@ -1,10 +1,10 @@
 """Text normalisation.
 
 Sources arrive padded with spaces, tabs and no-break spaces, and use ``''``
-or ``'nan'`` for a missing value.  ``trim`` only removes ASCII spaces, so the
-outer white space is removed with a regular expression over the full set of
-Unicode white-space characters (the same set Python's ``str.isspace``
-accepts).
+or ``'nan'`` for a missing value.  Without a character list ``trim`` only removes
+ASCII spaces, so it is given the full set of Unicode white-space characters (the
+same set Python's ``str.isspace`` accepts).  That takes a small part of the time
+of a regular expression.
 """
 
 from __future__ import annotations
@@ -12,17 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character Python's str.isspace() accepts, as a Java regex class.
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\u000B\\f\\r\\u001C-\\u001F \\u0085\\u00A0\\u1680"
-    "\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
+# Every character Python's str.isspace() accepts.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+# The same as a Java regex class.
+WHITE_SPACE_CLASS = f"[{WHITE_SPACE}]"
 
 # Values that mean "missing" once a string has been stripped.
 BLANK_MARKERS = ("", "nan")
 
-_OUTER_WS = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-
 # Case- and accent-insensitive comparison, as the warehouse's natural keys use.
 CI_AI = "UNICODE_CI_AI"
 # Case-insensitive (lower-case) comparison.
@@ -35,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_if_blank(c: Column | str) -> Column:

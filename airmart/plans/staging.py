@@ -29,6 +29,7 @@ from airmart.functions.periods import with_period_key
 from airmart.functions.text import clean_text, null_if_blank, strip_ws
 from airmart.operators.dedup import distinct_rows, first_per_group
 from airmart.operators.keys import source_row_ids
+from airmart.operators.materialize import materialize
 from airmart.schemas import SHEET_COLUMNS, TABLE_SCHEMAS
 
 # Row id of a raw row: its source file's ordinal << 32 | its row in the file.
@@ -53,7 +54,12 @@ def distinct_raw(raw: DataFrame, source: str, files_before: int = 0) -> DataFram
     if {LINEAGE, "_copies"} <= set(raw.columns):
         return raw
     rows = distinct_rows(with_lineage(raw, files_before), SHEET_COLUMNS[source], LINEAGE)
-    return with_period_key(rows, "period", PERIOD_KEY) if source == "movements" else rows
+    if source != "movements":
+        return rows
+    # Traffic rows share few ways to write a period: each is read once, not once per row.
+    periods = materialize(with_period_key(distinct_rows(raw, ["period"]), "period", PERIOD_KEY))
+    periods = periods.select(F.col("period").alias("_period"), PERIOD_KEY)
+    return rows.join(periods, F.col("period") == F.col("_period"), "left").drop("_period")
 
 
 def clean_movements(raw: DataFrame) -> DataFrame:
@@ -61,24 +67,19 @@ def clean_movements(raw: DataFrame) -> DataFrame:
     rows = distinct_raw(raw, "movements").select(
         F.col(PERIOD_KEY).alias("date_key"),
         clean_text("airport_iata").alias("airport_iata"),
-        parse_whole_number(clean_text("passengers"), PASSENGER_JUNK, "bigint").alias("passengers"),
-        parse_whole_number(clean_text("aircraft_movements"), COUNT_JUNK, "int").alias("aircraft_movements"),
+        parse_whole_number("passengers", PASSENGER_JUNK, "bigint").alias("passengers"),
+        parse_whole_number("aircraft_movements", COUNT_JUNK, "int").alias("aircraft_movements"),
         clean_text("country").alias("country"),
         F.col(LINEAGE).alias("movement_id"),
-        "_copies",
     )
-    # The filter names an aggregate output, so it stays above the
-    # de-duplication: each distinct record's period is read once, after the
-    # shuffle, instead of every raw copy's in the scan.
-    kept = F.when(F.col("_copies") > 0, F.col("date_key")).isNotNull()
-    return rows.where(kept).drop("_copies")
+    return rows.where(F.col("date_key").isNotNull())
 
 
 def traffic_dates(raw: DataFrame) -> DataFrame:
     """``date_key`` of each distinct readable period, all that the calendar needs of traffic rows.
 
     The key names an aggregate output, so periods are read after they were
-    made distinct, as in ``clean_movements``.
+    made distinct.
     """
     periods = with_period_key(distinct_rows(raw, ["period"]), "period", PERIOD_KEY)
     dates = periods.select(F.when(F.col("_copies") > 0, F.col(PERIOD_KEY)).alias("date_key"))

@@ -41,8 +41,8 @@ def clean_movement_rows(raw: DataFrame) -> DataFrame:
     return with_period_key(raw, "period").select(
         "date_key",
         clean_text("airport_iata").alias("airport_iata"),
-        parse_whole_number(clean_text("passengers"), PASSENGER_JUNK, "bigint").alias("passengers"),
-        parse_whole_number(clean_text("aircraft_movements"), COUNT_JUNK, "int").alias("aircraft_movements"),
+        parse_whole_number("passengers", PASSENGER_JUNK, "bigint").alias("passengers"),
+        parse_whole_number("aircraft_movements", COUNT_JUNK, "int").alias("aircraft_movements"),
         clean_text("country").alias("country"),
     ).where(F.col("date_key").isNotNull())
 

@@ -59,3 +59,13 @@ def test_calendar_needs_no_cleaned_traffic_rows(spark, monkeypatch):
 
 def test_testdata_folder_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_periods_are_read_once_per_spelling_and_not_per_traffic_row(spark):
+    cols = SHEET_COLUMNS["movements"]
+    periods = ["2021-03-04", " 4/3/2021", "13/2/2021", "Mar 2021", "soon", None]
+    rows = [("f", i, *[{"period": p, "passengers": str(i)}.get(c, "x") for c in cols]) for i, p in enumerate(periods * 2)]
+    schema = "source_file string, source_row bigint, " + ", ".join(f"{c} string" for c in cols)
+    cleaned = CLEANERS["movements"](spark.createDataFrame(rows, schema))
+    assert "RLIKE" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.date_key for r in cleaned.collect()) == sorted([20210304, 20210403, 20210213, 20210301] * 2)
