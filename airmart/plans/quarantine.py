@@ -73,9 +73,9 @@ def load_with_quarantine(
     checked; a broken key raises ``quality.BrokenKeys`` and leaves the old ones.
     """
     run_id = uuid.uuid4().hex
-    raw = extract_sources(spark, manifest)
     store = TableStore(spark, root)
-    load_staging(spark, raw, store, run_id)
+    with temporary_copies(spark):
+        load_staging(spark, extract_sources(spark, manifest), store, run_id)
     staged = {table: store.read(table) for table in STAGING_NAMES.values()}
     fitting = {source: staged[table].where(~too_long(table)) for source, table in STAGING_NAMES.items()}
     with temporary_copies(spark):
