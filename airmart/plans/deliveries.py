@@ -15,8 +15,8 @@ some of them were delivered before.
   checked.  A delivery that fails leaves no trace and can be repeated; one that
   has been loaded under the same name is not read again.
 
-The cost follows the delivery: its records are sent to the stored ones where
-Spark measures them as small enough, so the history is scanned, not shuffled.
+The cost follows the delivery: of the history, only hashes are moved to find the
+records that were delivered again, and none where the delivery is small.
 """
 
 from __future__ import annotations
@@ -49,10 +49,14 @@ def _same_record(a: str, b: str) -> Column:
 def unseen_records(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
     """The delivered records that are not among the loaded ones.
 
-    The loaded records are first reduced to those delivered again, which the
-    delivery bounds, so Spark can leave the long side in place in both joins.
+    Records are compared by a hash first, so one number per loaded record is all
+    that moves.  The hashes found on both sides are few and stored, so Spark can
+    send them to the loaded records; those left are compared in full.
     """
-    again = loaded.alias("old").join(delivered.alias("new"), _same_record("old", "new"), "left_semi")
+    record_hash = F.xxhash64(*_RECORD).alias("_hash")
+    delivered_hashes = delivered.select(record_hash)
+    hashes = materialize(loaded.select(record_hash).join(delivered_hashes, "_hash", "left_semi").distinct())
+    again = loaded.select(*_RECORD, record_hash).join(hashes, "_hash", "left_semi")
     return delivered.alias("new").join(again.alias("old"), _same_record("new", "old"), "left_anti")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from airmart.plans import deliveries, loader
-from airmart.schemas import RAW_SCHEMAS
+from airmart.schemas import RAW_SCHEMAS, SHEET_COLUMNS
 from airmart.sources.folder import read_prior_dimensions, read_sources
 from airmart.sources.manifest import folder_manifest
 
@@ -92,3 +93,21 @@ def test_deliveries_extend_a_full_load(spark, sf_small, scratch):
     store = loader.TableStore(spark, root)
     ids = store.read("fact_passenger_movements").select("movement_id")
     assert ids.count() == ids.distinct().count() == facts + 2
+
+
+def test_loaded_records_stay_in_place_when_a_delivery_is_large(spark, scratch):
+    def stored(name, numbers):
+        columns = [F.concat(F.lit(c), F.col("id").cast("string")).alias(c) for c in SHEET_COLUMNS["movements"]]
+        numbers.select(*columns).write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    loaded, delivered = stored("loaded", spark.range(20_000)), stored("delivered", spark.range(19_990, 30_000))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        new = deliveries.unseen_records(delivered, loaded)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
+        assert new.count() == 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
