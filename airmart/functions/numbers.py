@@ -28,14 +28,17 @@ def _delete_chars(c: Column, chars: str) -> Column:
 
 
 def parse_whole_number(c: Column | str, junk: str = "", to: str = "bigint") -> Column:
-    """Delete each character of ``junk``, strip, and parse a whole number.
+    """Delete each character of ``junk`` (no digits), strip, and parse a whole number.
 
     The digits before the decimal point are cast to ``to`` with ``try_cast``,
     so an out-of-range value is NULL rather than an error.
     """
-    text = strip_ws(_delete_chars(_col(c), junk))
+    raw = _col(c)
+    text = strip_ws(_delete_chars(raw, junk))
     # Other texts give '', which is no number either.
-    return F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1).try_cast(to)
+    cleaned = F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1)
+    # Most counts are digits alone and need no cleaning.
+    return F.when(_delete_chars(raw, "0123456789") == "", raw).otherwise(cleaned).try_cast(to)
 
 
 def parse_marked_year(c: Column | str, marker: str) -> Column:

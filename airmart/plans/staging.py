@@ -64,15 +64,17 @@ def distinct_raw(raw: DataFrame, source: str, files_before: int = 0) -> DataFram
 
 def clean_movements(raw: DataFrame) -> DataFrame:
     """Traffic rows: one per distinct raw record whose period can be read."""
-    rows = distinct_raw(raw, "movements").select(
+    dated = distinct_raw(raw, "movements").where(F.col(PERIOD_KEY).isNotNull())
+    # Texts are stripped in a step of their own, as the test for blanks reads them twice.
+    stripped = dated.withColumns({c: strip_ws(c) for c in ("airport_iata", "country")})
+    return stripped.select(
         F.col(PERIOD_KEY).alias("date_key"),
-        clean_text("airport_iata").alias("airport_iata"),
+        null_if_blank("airport_iata").alias("airport_iata"),
         parse_whole_number("passengers", PASSENGER_JUNK, "bigint").alias("passengers"),
         parse_whole_number("aircraft_movements", COUNT_JUNK, "int").alias("aircraft_movements"),
-        clean_text("country").alias("country"),
+        null_if_blank("country").alias("country"),
         F.col(LINEAGE).alias("movement_id"),
     )
-    return rows.where(F.col("date_key").isNotNull())
 
 
 def traffic_dates(raw: DataFrame) -> DataFrame:

@@ -106,6 +106,9 @@ COUNT_CASES = [
     ("12.5", None, None),
     ("1e3", None, None),
     ("99999999999999999999", None, None),
+    ("0042", 42, 42),
+    ("42\u2028", 42, 42),
+    ("٤٢", None, None),
 ]
 
 

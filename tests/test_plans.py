@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from airmart.jobs import warehouse
 from airmart.plans.model import Warehouse
@@ -69,3 +70,13 @@ def test_periods_are_read_once_per_spelling_and_not_per_traffic_row(spark):
     cleaned = CLEANERS["movements"](spark.createDataFrame(rows, schema))
     assert "RLIKE" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r.date_key for r in cleaned.collect()) == sorted([20210304, 20210403, 20210213, 20210301] * 2)
+
+
+def test_traffic_texts_are_stripped_once(spark):
+    cols = SHEET_COLUMNS["movements"]
+    schema = "source_file string, source_row bigint, " + ", ".join(f"{c} string" for c in cols)
+    rows = [("f", i, "2021-03", code, "1", "1", " Tavaria ") for i, code in enumerate((" QZH", "nan ", " "))]
+    cleaned = CLEANERS["movements"](spark.createDataFrame(rows, schema))
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert [len(re.findall(rf"trim\((?:BOTH .*? FROM )?{c}#", plan)) for c in ("airport_iata", "country")] == [1, 1]
+    assert sorted((r.airport_iata or "", r.country) for r in cleaned.collect()) == [("", "Tavaria")] * 2 + [("QZH", "Tavaria")]
