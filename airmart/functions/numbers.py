@@ -35,10 +35,11 @@ def parse_whole_number(c: Column | str, junk: str = "", to: str = "bigint") -> C
     """
     raw = _col(c)
     text = strip_ws(_delete_chars(raw, junk))
-    # Other texts give '', which is no number either.
-    cleaned = F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1)
+    # Other texts give '', which is no number.  It becomes NULL before the cast, as one that fails raises inside.
+    cleaned = F.nullif(F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1), F.lit(""))
     # Most counts are digits alone and need no cleaning.
-    return F.when(_delete_chars(raw, "0123456789") == "", raw).otherwise(cleaned).try_cast(to)
+    digits = _delete_chars(raw, "0123456789") == ""
+    return F.when(digits & (raw != ""), raw).when(raw != "", cleaned).try_cast(to)
 
 
 def parse_marked_year(c: Column | str, marker: str) -> Column:

@@ -20,6 +20,7 @@ from airmart.functions.calendar import annual_date_key, calendar_columns
 from airmart.functions.text import ci_ai
 from airmart.operators.dedup import first_per_group
 from airmart.operators.dimension import append_new_members, greedy_unique_members
+from airmart.operators.materialize import materialize
 from airmart.schemas import TABLE_SCHEMAS
 
 # Metric categories, by metric name compared ignoring case.
@@ -60,6 +61,21 @@ def build_dim_date(
     return existing.unionByName(rows.select(*_columns("dim_date")))
 
 
+def first_seen(movements: DataFrame, existing: DataFrame) -> DataFrame:
+    """The earliest traffic row of every airport code that isn't in the dimension yet.
+
+    A hash aggregate finds one row id per code (ids follow source file and row
+    order).  These few ids are stored, so Spark knows their size and sends them
+    to the traffic rows instead of shuffling those.
+    """
+    seen = movements.where(F.col("airport_iata").isNotNull()).select(
+        F.lower("airport_iata").alias("_code"), "movement_id", "airport_iata", "country"
+    )
+    known = existing.select(F.lower("iata_code").alias("_code"))
+    earliest = seen.groupBy("_code").agg(F.min("movement_id").alias("movement_id")).join(known, "_code", "left_anti")
+    return seen.join(materialize(earliest), ["_code", "movement_id"], "left_semi")
+
+
 def build_dim_airport(movements: DataFrame, airports: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Airports: every code seen in traffic rows, once, ignoring case.
 
@@ -70,15 +86,7 @@ def build_dim_airport(movements: DataFrame, airports: DataFrame, existing: DataF
     """
     spark = movements.sparkSession
     existing = _existing(spark, existing, "dim_airport")
-    seen = movements.where(F.col("airport_iata").isNotNull()).select(
-        F.lower("airport_iata").alias("_code"), "movement_id", "airport_iata", "country"
-    )
-    # Earliest row per code: a hash aggregate of one id per code, then a
-    # semi-join back to the rows (ids follow source file and row order).
-    earliest = seen.groupBy("_code").agg(F.min("movement_id").alias("movement_id"))
-    first_seen = seen.join(earliest, ["_code", "movement_id"], "left_semi")
-    known = existing.select(F.lower("iata_code").alias("_code"))
-    new = first_seen.join(known, "_code", "left_anti")
+    new = first_seen(movements, existing)
     listed = first_per_group(
         airports.where(F.col("iata_code").isNotNull()),
         [F.lower("iata_code")],

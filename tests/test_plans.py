@@ -6,6 +6,7 @@ import os
 import re
 
 from airmart.jobs import warehouse
+from airmart.plans.dimensions import first_seen
 from airmart.plans.model import Warehouse
 from airmart.plans.reports import traffic
 from airmart.plans.staging import CLEANERS
@@ -80,3 +81,13 @@ def test_traffic_texts_are_stripped_once(spark):
     plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
     assert [len(re.findall(rf"trim\((?:BOTH .*? FROM )?{c}#", plan)) for c in ("airport_iata", "country")] == [1, 1]
     assert sorted((r.airport_iata or "", r.country) for r in cleaned.collect()) == [("", "Tavaria")] * 2 + [("QZH", "Tavaria")]
+
+
+def test_traffic_rows_stay_in_place_while_new_airports_are_found(spark, scratch):
+    # Made-up rows, read from files as a load does.
+    rows = [(2, "abc", "X"), (1, "ABC", "Y"), (3, "QZH", "Z"), (4, None, "Z")]
+    spark.createDataFrame(rows, "movement_id long, airport_iata string, country string").write.parquet(f"{scratch}/rows")
+    known = spark.createDataFrame([("qzh",)], "iata_code string")
+    found = first_seen(spark.read.parquet(f"{scratch}/rows"), known)
+    assert "hashpartitioning" not in _plan(found)
+    assert [(r.airport_iata, r.country) for r in found.collect()] == [("ABC", "Y")]
