@@ -5,7 +5,9 @@ to a new version folder (``<root>/<table>/v=<run>``).  Only when all tables of
 a load are written do readers see any of them (``TableStore.publish``), so an
 interrupted or failed load changes nothing, and a restart simply runs again.
 
-The order is the one a warehouse needs:
+Steps 2 to 4 run for all other sources first and for traffic after them.
+Traffic holds most rows, so a load that a metric or country fails ends before
+any traffic row is cleaned.  The order is the one a warehouse needs:
 
 1. every source is located and opened (``extract_sources``) before any
    write, so a missing source stops the run with nothing written;
@@ -55,6 +57,9 @@ QUARANTINE_TABLE = "quarantine_rows"
 RECORDS_TABLE = "loaded_records"
 DELIVERIES_TABLE = "deliveries"
 
+# Dimensions and facts that traffic rows have a part in.
+TRAFFIC_TABLES = ("dim_date", "dim_airport", "fact_passenger_movements")
+
 CATALOG_SCHEMA = "table_name string, version string"
 
 
@@ -158,16 +163,24 @@ def _read_counting(df: DataFrame, source: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableStore, run_id: str) -> LoadResult:
+def load_staging(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    store: TableStore,
+    run_id: str,
+    load_time: datetime | None = None,
+    more: bool = False,
+) -> LoadResult:
     """Clean each source and replace its staging table, counting as it goes.
 
     Rows read are counted on the raw scan and rows written on the staged
     rows, by observations attached to the write job itself.  A source whose
     rows cleaning can reject is de-duplicated once, for its staging table and
-    the quarantine.
+    the quarantine.  With ``more`` the quarantine keeps the rows that an earlier
+    part of the same load has set aside.
     """
     result = LoadResult({}, {})
-    load_ts = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    load_ts = F.lit(load_time or datetime.now(timezone.utc)).cast("timestamp")
     distinct: dict[str, DataFrame] = {}
 
     def deduplicate(source: str) -> None:
@@ -191,7 +204,7 @@ def load_staging(spark: SparkSession, raw: Mapping[str, DataFrame], store: Table
 
     def quarantine() -> None:
         if distinct:
-            store.write(QUARANTINE_TABLE, rejected_rows(distinct), run_id)
+            (store.append if more else store.write)(QUARANTINE_TABLE, rejected_rows(distinct), run_id)
 
     def remember_records() -> None:
         if "movements" in distinct:
@@ -215,9 +228,13 @@ def refresh_warehouse(
     result: LoadResult | None = None,
     staged: Callable[[str], DataFrame] | None = None,
     unresolved: str = "fail",
+    tables: Sequence[str] = DIMENSION_TABLES + FACT_TABLES,
 ) -> LoadResult:
     """Extend the dimensions and rebuild the facts from written staging.
 
+    ``tables`` names those to write; a fact needs its dimension written before
+    or with it.
+
     ``staged(source)`` gives a source's rows where not all of its staging table
     count; ``unresolved`` is that of ``Warehouse.from_cleaned``.
 
@@ -227,8 +244,9 @@ def refresh_warehouse(
     """
     result = result or LoadResult({}, {})
     prior = dict(prior or {})
-    started = {d for d in DIMENSION_TABLES if store.exists(d) and (d not in prior or not store.read(d).isEmpty())}
-    existing = {d: store.read(d) if d in started else prior.get(d) for d in DIMENSION_TABLES}
+    dimensions, fact_tables = ([t for t in kind if t in tables] for kind in (DIMENSION_TABLES, FACT_TABLES))
+    started = {d for d in dimensions if store.exists(d) and (d not in prior or not store.read(d).isEmpty())}
+    existing = {d: store.read(d) if d in started else prior.get(d) for d in dimensions}
 
     staged = staged or (lambda source: store.read(STAGING_NAMES[source]))
     planned = Warehouse.from_cleaned(spark, staged, [], existing, materialize_dimensions=False)
@@ -240,13 +258,13 @@ def refresh_warehouse(
         counts[table] = int(obs.get["rows"])
 
     # Dimensions are independent of each other; facts read the written ones.
-    in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in DIMENSION_TABLES])
+    in_parallel([(lambda d=d: write(d, planned[d]), ()) for d in dimensions])
     facts_from = Warehouse.from_cleaned(spark, staged, [], {}, unresolved=unresolved)
-    facts_from._built.update({d: store.read(d) for d in DIMENSION_TABLES})
+    facts_from._built.update({d: store.read(d) for d in DIMENSION_TABLES if store.exists(d)})
     # Facts are written sorted by date within each file, so the Parquet
     # row-group statistics let date-range reports skip other periods.
-    in_parallel([(lambda f=f: write(f, facts_from[f].sortWithinPartitions("date_key")), ()) for f in FACT_TABLES])
-    for table in DIMENSION_TABLES + FACT_TABLES:
+    in_parallel([(lambda f=f: write(f, facts_from[f].sortWithinPartitions("date_key")), ()) for f in fact_tables])
+    for table in dimensions + fact_tables:
         result.written[table] = counts[table]
     return result
 
@@ -273,10 +291,23 @@ def run_load(
     """
     run_id = run_id or uuid.uuid4().hex
     store = TableStore(spark, root)
+    now = datetime.now(timezone.utc)
+    result = LoadResult({}, {})
+
+    def load(raw: Mapping[str, DataFrame], tables: Sequence[str], more: bool) -> None:
+        staged = load_staging(spark, raw, store, run_id + "-traffic" * more, now, more)
+        result.read.update(staged.read)
+        result.written.update(staged.written)
+        with temporary_copies(spark):
+            refresh_warehouse(spark, store, run_id, prior, result, tables=tables)
+
     with temporary_copies(spark):
-        staged = load_staging(spark, extract_sources(spark, manifest), store, run_id)
-    with temporary_copies(spark):
-        result = refresh_warehouse(spark, store, run_id, prior, staged)
+        raw = extract_sources(spark, manifest)
+        others = [t for t in DIMENSION_TABLES + FACT_TABLES if t not in TRAFFIC_TABLES]
+        load({s: df for s, df in raw.items() if s != "movements"}, others, more=False)
+        load({s: df for s, df in raw.items() if s == "movements"}, TRAFFIC_TABLES, more=True)
+    result.read = {s: result.read[s] for s in STAGING_NAMES if s in result.read}
+    result.written = {t: result.written[t] for t in ALL_TABLES if t in result.written}
     require_keys(Warehouse.from_tables(spark, {t: store.read(t) for t in DIMENSION_TABLES + FACT_TABLES}))
     store.create_missing()
     store.publish()

@@ -62,6 +62,8 @@ def test_failed_fact_refresh_keeps_old_facts(spark, sf_small, scratch):
     manifest["country_traffic"] = SourceSpec(bad_path)
     with pytest.raises(Exception):
         loader.run_load(spark, manifest, root, prior)
+    # Only the first load has cleaned traffic rows.
+    assert len([v for v in os.listdir(f"{root}/stg_movements") if v.startswith("v=")]) == 1
     after = loader.TableStore(spark, root)
     assert sorted(map(tuple, after.read("fact_world_transport_stats").collect())) == old_facts
     assert sorted(map(tuple, after.read("dim_country").collect()), key=str) == old_keys
